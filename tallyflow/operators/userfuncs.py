@@ -1,8 +1,9 @@
 """Runners for user-written Python functions: row mappers, partition mappers, reducers, combiners.
 
 They cover what a map-and-reduce program expresses, on Spark's own partitioning and
-shuffles. Rows cross into Python as Arrow batches through ``mapInPandas``; user
-functions see plain Python tuples.
+shuffles. Rows cross into Python as Arrow record batches through ``mapInArrow``;
+user functions see plain Python tuples with exact values (ints stay ints, decimals
+stay decimals, nulls are None).
 
 * ``flat_map``       - a function from one row to zero or more rows.
 * ``partition_map``  - a function from (partition index, iterator of rows) to rows.
@@ -22,12 +23,12 @@ Chaining steps needs no runner: ``df.transform(step1).transform(step2)``.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
 
 import tallyflow
@@ -39,30 +40,27 @@ cloudpickle.register_pickle_by_value(tallyflow)
 OUT_BATCH_ROWS = 8192
 
 
-def _plain(v):
-    """Pandas cell to a plain Python value: missing values become None."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
+def _rows(batches: Iterable[pa.RecordBatch], cols: Sequence[str]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*[batch.column(c).to_pylist() for c in cols])
 
 
-def _rows(batches: Iterable[pd.DataFrame], cols: Sequence[str]) -> Iterator[tuple]:
-    for pdf in batches:
-        for rec in pdf[list(cols)].itertuples(index=False, name=None):
-            yield tuple(_plain(v) for v in rec)
+def _batched(records: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    arrow = to_arrow_schema(schema)
+    width = len(arrow)
 
+    def make(buf):
+        cols = list(zip(*buf)) if buf else [[] for _ in range(width)]
+        return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow)], schema=arrow)
 
-def _batched(records: Iterable[tuple], columns: Sequence[str]) -> Iterator[pd.DataFrame]:
     buf = []
     for rec in records:
         buf.append(tuple(rec))
         if len(buf) >= OUT_BATCH_ROWS:
-            yield pd.DataFrame.from_records(buf, columns=list(columns))
+            yield make(buf)
             buf = []
     if buf:
-        yield pd.DataFrame.from_records(buf, columns=list(columns))
+        yield make(buf)
 
 
 def _schema(schema: StructType | str, df: DataFrame) -> StructType:
@@ -76,12 +74,11 @@ def flat_map(df: DataFrame, fn: Callable[[tuple], Iterable[tuple]], schema: Stru
     """``fn(row)`` yields zero or more output tuples per input row (of ``columns``)."""
     cols = list(columns or df.columns)
     out = _schema(schema, df)
-    names = out.fieldNames()
 
     def run(batches):
-        return _batched((rec for row in _rows(batches, cols) for rec in fn(row)), names)
+        return _batched((rec for row in _rows(batches, cols) for rec in fn(row)), out)
 
-    return df.select(*cols).mapInPandas(run, out)
+    return df.select(*cols).mapInArrow(run, out)
 
 
 def partition_map(df: DataFrame, fn: Callable[[int, Iterator[tuple]], Iterable[tuple]],
@@ -89,15 +86,14 @@ def partition_map(df: DataFrame, fn: Callable[[int, Iterator[tuple]], Iterable[t
     """``fn(partition_index, rows)`` consumes its partition's rows as an iterator."""
     cols = list(columns or df.columns)
     out = _schema(schema, df)
-    names = out.fieldNames()
 
     def run(batches):
         from pyspark import TaskContext
 
         index = TaskContext.get().partitionId()
-        return _batched(fn(index, _rows(batches, cols)), names)
+        return _batched(fn(index, _rows(batches, cols)), out)
 
-    return df.select(*cols).mapInPandas(run, out)
+    return df.select(*cols).mapInArrow(run, out)
 
 
 def _reduce_sorted(rows: Iterator[tuple], nkeys: int, reducer: Callable, single_key: bool,
@@ -137,11 +133,10 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], values: Sequence[str],
 
         def run(batches):
             return _batched(_reduce_sorted(_rows(batches, keys + values), nkeys, reducer,
-                                           single_key, single_value), names)
+                                           single_key, single_value), out)
 
-        return arranged.mapInPandas(run, out)
+        return arranged.mapInArrow(run, out)
 
-    part_names = [*names, "_part"]
     part_schema = StructType([*out.fields]).add("_part", IntegerType())
     arranged = (data.repartitionByRange(*([partitions] if partitions else []), *keys, *values)
                 .sortWithinPartitions(*keys, *values))
@@ -151,9 +146,9 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], values: Sequence[str],
 
         index = TaskContext.get().partitionId()
         reduced = _reduce_sorted(_rows(batches, keys + values), nkeys, reducer, single_key, single_value)
-        return _batched(((*rec, index) for rec in reduced), part_names)
+        return _batched(((*rec, index) for rec in reduced), part_schema)
 
-    partials = arranged.mapInPandas(run_parts, part_schema)
+    partials = arranged.mapInArrow(run_parts, part_schema)
     body = [c for c in names if c not in keys]
     # At most one partial per key and task; sorted by task index they follow value order.
     return reduce_groups(partials, keys, ["_part", *body],
@@ -181,9 +176,9 @@ def combine_reduce(df: DataFrame, keys: Sequence[str], value: str, fn: Callable[
                 continue
             k = row[:nkeys]
             acc[k] = fn(acc[k], v) if k in acc else v
-        return _batched(((*k, v) for k, v in acc.items()), names)
+        return _batched(((*k, v) for k, v in acc.items()), out)
 
-    partials = df.select(*keys, value).mapInPandas(combine, out)
+    partials = df.select(*keys, value).mapInArrow(combine, out)
 
     def fold(key, vals):
         it = iter(vals)
