@@ -13,18 +13,23 @@ def _within(point: Column, low: Column, high: Column) -> Column:
     return (low.isNull() | (low <= point)) & (high.isNull() | (point <= high))
 
 
+# Bucket of the sides matched on their keys alone; real buckets are never negative.
+WIDE_BUCKET = -1
+
+
 def side_range_join(facts: DataFrame, sides: DataFrame, keys: Sequence[str], point: str = "parts",
                     low: str = "low", high: str = "high", bucket_width: int = 100,
                     max_buckets: int = 64) -> DataFrame:
     """Pair each fact with every side of equal ``keys`` whose range holds the fact's point.
 
-    Points and bounds are arrays of integers compared element by element. A plain
-    equi-join on ``keys`` would compare every fact of a long street with every side
-    of it, so the first element is bucketed as well: a closed side is repeated once
-    per bucket of width ``bucket_width`` that its range covers, and a fact meets only
-    the sides of its own bucket. Sides with an open bound, or covering more than
-    ``max_buckets`` buckets, are few; they are matched on ``keys`` alone. Both paths
-    are exact, and a side appears in only one of them.
+    Points and bounds are arrays of non-negative integers compared element by
+    element. A plain equi-join on ``keys`` would compare every fact of a long street
+    with every side of it, so the first element is bucketed as well: a closed side is
+    repeated once per bucket of width ``bucket_width`` that its range covers, and a
+    fact meets only the sides of its own bucket. Sides with an open bound, or covering
+    more than ``max_buckets`` buckets, are few; they go to one extra bucket per key,
+    which every fact also visits. So there is one join and one pass over the facts;
+    each side sits in exactly one bucket path, so each matching pair appears once.
     Returns the fact columns plus the side columns, for every matching pair.
     """
     lo0 = F.get(F.col(low), 0)
@@ -35,18 +40,16 @@ def side_range_join(facts: DataFrame, sides: DataFrame, keys: Sequence[str], poi
     # Inverted ranges can hold no point.
     usable = sides.filter(~closed | (F.col(low) <= F.col(high)))
     narrow_cond = closed & (hi_b - lo_b < max_buckets)
-    narrow = usable.filter(narrow_cond).withColumn("_bucket", F.explode(F.sequence(lo_b, hi_b)))
-    wide = usable.filter(~narrow_cond)
+    buckets = F.when(narrow_cond, F.sequence(lo_b, hi_b)).otherwise(F.array(F.lit(WIDE_BUCKET).cast("bigint")))
+    bucketed_sides = usable.withColumn("_bucket", F.explode(buckets))
 
     side_cols = [c for c in sides.columns if c not in keys]
-    fact_cols = facts.columns
+    own = F.floor(F.get(F.col(point), 0) / bucket_width).cast("bigint")
+    visits = F.array(own, F.lit(WIDE_BUCKET).cast("bigint"))
+    facts_b = facts.withColumn("_bucket", F.explode(visits))
     cond = _within(F.col(point), F.col(low), F.col(high))
-
-    facts_b = facts.withColumn("_bucket", F.floor(F.get(F.col(point), 0) / bucket_width).cast("bigint"))
-    by_bucket = facts_b.join(narrow, [*keys, "_bucket"], "inner").filter(cond)
-    by_key = facts.join(wide, list(keys), "inner").filter(cond)
-    cols = [*fact_cols, *side_cols]
-    return by_bucket.select(*cols).unionByName(by_key.select(*cols))
+    joined = facts_b.join(bucketed_sides, [*keys, "_bucket"], "inner").filter(cond)
+    return joined.select(*facts.columns, *side_cols)
 
 
 def yearly_columns(counts: DataFrame, id_cols: Sequence[str], years: Sequence[int],
