@@ -19,7 +19,7 @@ COUNTY_TO_BOROCODE = {
     "R": 5, "ST": 5, "SI": 5, "RICHMOND": 5,
 }
 
-# The same map as the original ticket script typed it: K to 33 and BKLYN to 4.
+# The as-coded variant of the map, with two typos kept: K to 33 and BKLYN to 4.
 COUNTY_TO_BOROCODE_AS_CODED = {**COUNTY_TO_BOROCODE, "K": 33, "BKLYN": 4}
 
 # Bike-share gender codes.

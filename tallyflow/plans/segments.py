@@ -64,7 +64,7 @@ def centerline_sides(centerline: DataFrame, bounds: str = "all", dedupe: bool =
     ``bounds='open'``: each side stands alone; a NULL or '-' bound leaves that end
     open (NULL), a malformed bound disables only its side.
     ``dedupe=False`` keeps one row per stored centerline row and name, as the
-    original script listed them (equal names twice, repeated rows repeated).
+    as-coded trend lists them (equal names twice, repeated rows repeated).
     """
     named = (centerline.filter(F.col("physical_id").isNotNull())
              .select("physical_id", "borocode", *BOUNDS, F.explode(_names(dedupe)).alias("street")))
@@ -159,7 +159,7 @@ def segment_trend_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_violation_trend_coded(violations: DataFrame, centerline: DataFrame,
                                   years: Sequence[int] = YEARS) -> DataFrame:
-    """The trend as the original script computed it.
+    """The trend under the as-coded counting rules.
 
     Its county map sends K to 33 and BKLYN to 4; tickets collapse to distinct
     (street, borough, year, stored house number); a ticket counts for every matching
@@ -190,7 +190,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("centerline", help="centerline file")
     parser.add_argument("out", help="output folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    parser.add_argument("--coded", action="store_true", help="reproduce the original script's counting")
+    parser.add_argument("--coded", action="store_true", help="use the as-coded counting rules")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("segment-trend").getOrCreate()
     tickets = read_folder(spark, args.tickets, args.format)
