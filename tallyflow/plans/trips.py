@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.functions.times import utc_date, utc_hour, utc_weekday
 from tallyflow.operators.sequences import first_per_group, interval_peak, running_peak
 from tallyflow.sources.tables import read_table
 
@@ -18,8 +19,8 @@ DOCK_DELTAS = {"undock": 1, "dock": -1}
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
-    """Trips per hour of day (session time zone, UTC by default) of their start."""
-    return trips.groupBy(F.hour("starttime").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+    """Trips per UTC hour of day of their start."""
+    return trips.groupBy(utc_hour("starttime").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def trips_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def trips_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_by_weekday_hour(trips: DataFrame) -> DataFrame:
     """Trips per weekday (0 Monday .. 6 Sunday) and hour of their start."""
-    return trips.groupBy(F.weekday("starttime").cast("int").alias("weekday"),
-                         F.hour("starttime").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+    return trips.groupBy(utc_weekday("starttime").alias("weekday"),
+                         utc_hour("starttime").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def trips_by_weekday_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +38,8 @@ def trips_by_weekday_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_trip_per_day(trips: DataFrame) -> DataFrame:
-    """The complete record of the earliest-starting trip of each calendar day."""
-    return first_per_group(trips.select(*TRIP_COLUMNS), F.to_date("starttime"), "day", FIRST_TRIP_ORDER)
+    """The complete record of the earliest-starting trip of each UTC calendar day."""
+    return first_per_group(trips.select(*TRIP_COLUMNS), utc_date("starttime"), "day", FIRST_TRIP_ORDER)
 
 
 def first_trip_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:

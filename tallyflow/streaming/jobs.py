@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyflow.functions.times import utc_date, utc_hour
 from tallyflow.operators.sequences import interval_deltas, running_peak
 from tallyflow.plans.trips import FIRST_TRIP_ORDER, TRIP_COLUMNS, dock_delta
 from tallyflow.streaming.runner import latest_rows, read_log, run_to_log, stream_folders, table_stream
@@ -52,7 +53,7 @@ def sales_summary_stream(purchases: DataFrame, log_dir: str, checkpoint_dir: str
 
 
 def trips_by_hour_stream(trips: DataFrame, log_dir: str, checkpoint_dir: str) -> DataFrame:
-    counts = trips.groupBy(F.hour("starttime").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+    counts = trips.groupBy(utc_hour("starttime").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
     return _logged(counts, log_dir, checkpoint_dir, ["hour"])
 
 
@@ -66,7 +67,7 @@ def first_trip_per_day_stream(trips: DataFrame, log_dir: str, checkpoint_dir: st
               .agg(F.min(packed).alias("_row"))
               .select(F.col("w.start").alias("w"), "_row"))
     current = _logged(firsts, log_dir, checkpoint_dir, ["w"])
-    return current.select(F.to_date("w").alias("day"), *[F.col(f"_row.{c}").alias(c) for c in TRIP_COLUMNS])
+    return current.select(utc_date("w").alias("day"), *[F.col(f"_row.{c}").alias(c) for c in TRIP_COLUMNS])
 
 
 def peak_active_bikes_stream(events: DataFrame, log_dir: str, checkpoint_dir: str,
