@@ -23,6 +23,11 @@ def digits_or_null(c: str | Column, type_: str = "bigint") -> Column:
     return F.when(is_ascii_digits(c), col_(c).try_cast(type_))
 
 
+def number_label(c: str | Column) -> Column:
+    """'Number' when the text is a natural number or zero in ASCII digits, else 'Not a number'."""
+    return F.when(is_ascii_digits(c), F.lit("Number")).otherwise(F.lit("Not a number"))
+
+
 def iso_date(c: str | Column) -> Column:
     """A real calendar date written year-month-day with hyphens; leading zeros optional."""
     return F.when(col_(c).rlike(ISO_DATE_LAYOUT), F.try_to_date(col_(c), "yyyy-M-d"))
