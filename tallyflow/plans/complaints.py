@@ -106,15 +106,15 @@ def write_complaint_report(report: DataFrame, path: str) -> None:
 
 def write_raw_case_report(report: DataFrame, path: str) -> None:
     """Comma-joined lines under a short header, the product always quoted."""
-    quoted = report.select(
-        F.concat(F.lit('"'), F.replace(F.col("product_upper"), F.lit('"'), F.lit('""')), F.lit('"'))
-        .alias("p"), *[F.col(c).cast("string") for c in report.columns[1:]])
-    lines = quoted.select(F.concat_ws(",", *quoted.columns).alias("value"),
-                          F.col("p").alias("_p"), F.col("year").alias("_y"))
-    out = lines.orderBy("_p", F.col("_y").cast("int")).select("value").coalesce(1)
-    spark = report.sparkSession
-    header = spark.createDataFrame([(RAW_CASE_HEADER,)], "value string")
-    header.unionAll(out).coalesce(1).write.mode("overwrite").text(path)
+    fields = [F.concat(F.lit('"'), F.replace(F.col("product_upper"), F.lit('"'), F.lit('""')), F.lit('"')),
+              *[F.col(c).cast("string") for c in report.columns[1:]]]
+    lines = report.select(F.lit(1).alias("_k"), F.col("product_upper").alias("_p"),
+                          F.col("year").cast("int").alias("_y"), F.concat_ws(",", *fields).alias("value"))
+    header = report.sparkSession.createDataFrame([(0, None, None, RAW_CASE_HEADER)],
+                                                 "_k int, _p string, _y int, value string")
+    # The header sorts first; one task writes the sorted lines into one file.
+    out = header.unionByName(lines).repartition(1).sortWithinPartitions("_k", "_p", "_y")
+    out.select("value").write.mode("overwrite").text(path)
 
 
 # Kept complaints: a real hyphenated year-month-day date, non-null product and company.

@@ -18,36 +18,46 @@ def write_csv_report(df: DataFrame, path: str, header: Sequence[str] | None = No
                      mode: str = "overwrite", quote_all: bool = False) -> None:
     """Write a report as CSV: values holding a comma or quote are quoted.
 
-    ``header`` renames the columns for the header line. With ``single_file`` the
-    rows are range-sorted on the cluster and the sorted partitions are then written
-    by one task into one part file, in order; use it for report-sized results.
+    ``header`` renames the columns for the header line. With ``single_file`` all
+    rows go to one task, which sorts them (spilling to disk if needed) and writes one
+    part file in order; use it for report-sized results. Without it each partition
+    is sorted and written on its own.
     """
     out = df
     if header is not None:
         out = out.toDF(*header)
-    if order_by:
-        out = out.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
+    out = _ordered(out, order_by, single_file)
     writer = _csv_writer(out, True, mode)
     if quote_all:
         writer = writer.option("quoteAll", True)
     writer.csv(path)
 
 
+def _ordered(df: DataFrame, order_by: Sequence[str | Column] | None, single_file: bool) -> DataFrame:
+    """One partition sorted by ``order_by`` (single file), or a total sort over partitions.
+
+    A coalesce after a sort may merge partitions out of order; one partition sorted
+    in place keeps the order whatever the partition layout.
+    """
+    if single_file:
+        out = df.repartition(1)
+        return out.sortWithinPartitions(*order_by) if order_by else out
+    return df.orderBy(*order_by) if order_by else df
+
+
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str | Column],
                      header: bool = False, mode: str = "overwrite") -> None:
     """Merge a result into one ordered CSV file (no header by default)."""
-    _csv_writer(df.orderBy(*order_by).coalesce(1), header, mode).csv(path)
+    _csv_writer(_ordered(df, order_by, True), header, mode).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, header: str | None = None,
                 order_by: Sequence[str | Column] | None = None, mode: str = "overwrite") -> None:
     """Write comma-joined lines through the CSV writer, optionally under one header line."""
-    out = df.orderBy(*order_by) if order_by else df
+    out = _ordered(df, order_by, bool(order_by))
     if header is not None:
         out = out.toDF(*header.split(","))
-    _csv_writer(out.coalesce(1) if order_by else out, header is not None, mode).csv(path)
+    _csv_writer(out, header is not None, mode).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
