@@ -71,6 +71,19 @@ def yearly_columns(counts: DataFrame, id_cols: Sequence[str], years: Sequence[in
     return long.groupBy(*id_cols).agg(*aggs)
 
 
+def year_count_columns(rows: DataFrame, id_cols: Sequence[str], years: Sequence[int],
+                       year_col: str = "year", prefix: str = "c") -> DataFrame:
+    """Rows per key counted into one bigint column per year, in a single aggregation.
+
+    Each year is a conditional count, so the partial counts are combined per
+    partition before the one shuffle on the key, and a hot key ships one row per
+    partition. Keys without rows in any listed year still get a row of zeros when
+    they have rows in other years.
+    """
+    aggs = [F.count_if(F.col(year_col) == y).cast("bigint").alias(f"{prefix}{y}") for y in years]
+    return rows.groupBy(*id_cols).agg(*aggs)
+
+
 def dense_years(counts: DataFrame, id_cols: Sequence[str], years: Sequence[int], all_ids: DataFrame,
                 year_col: str = "year", count_col: str = "n", alias: str = "n") -> DataFrame:
     """Long counts with every key of ``all_ids`` given every year, zero when unmatched."""

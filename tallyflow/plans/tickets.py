@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.codes import COUNTY_TO_BOROCODE, map_codes
 from tallyflow.functions.parse import house_number_parts, is_house_number, side_of, slash_year
 from tallyflow.functions.text import normalize_name
-from tallyflow.operators.ranges import trend_slope, yearly_columns
+from tallyflow.operators.ranges import trend_slope, year_count_columns
 from tallyflow.sources.sinks import write_quarantined
 from tallyflow.sources.tables import read_folder, read_table
 
@@ -109,8 +109,7 @@ def year_columns(years: Sequence[int] = YEARS) -> list[str]:
 def street_year_trend(violations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Kept tickets per normalised street and borough, one column per year, plus the trend slope."""
     kept = violations_clean(violations, years)
-    counts = kept.groupBy("street", "borocode", "year").agg(F.count(F.lit(1)).alias("n"))
-    wide = yearly_columns(counts, ["street", "borocode"], years)
+    wide = year_count_columns(kept, ["street", "borocode"], years)
     return wide.withColumn("slope", trend_slope(year_columns(years), years))
 
 
@@ -121,8 +120,7 @@ def street_year_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_year_pivot(violations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Kept tickets per borough code, one column per year, and their total."""
     kept = violations_clean(violations, years)
-    counts = kept.groupBy("borocode", "year").agg(F.count(F.lit(1)).alias("n"))
-    wide = yearly_columns(counts, ["borocode"], years)
+    wide = year_count_columns(kept, ["borocode"], years)
     total = sum((F.col(c) for c in year_columns(years)), F.lit(0).cast("bigint"))
     return wide.withColumn("total", total.cast("bigint"))
 
