@@ -9,6 +9,9 @@ a map-and-reduce program would carry:
                          last start, longest gap between consecutive starts. It comes
                          with a merge, so a bike with a huge history is split over tasks.
 * ``word_totals``      - combiner: per-word counts folded with ``+``, pre-combined per partition.
+* ``word_first_occurrence`` - two chained steps: the line mapper's words feed a
+                         reducer over each word's sorted positions, giving its count
+                         and first place; a merge splits very common words over tasks.
 """
 
 from __future__ import annotations
@@ -99,6 +102,33 @@ def word_totals(lines: DataFrame) -> DataFrame:
     return combine_reduce(ones, ["word"], "one", operator.add, "word string, count bigint")
 
 
+def first_place(word, places: Iterator) -> Iterator[tuple]:
+    """Reducer: a word's sorted (book, line, position) places -> (occurrences, first place)."""
+    n, first = 0, None
+    for place in places:
+        if first is None:
+            first = place
+        n += 1
+    yield (n, *first)
+
+
+def merge_first_place(word, parts: Iterator[tuple]) -> Iterator[tuple]:
+    """Merge of consecutive reducer outputs in place order: counts add, the first part's place wins."""
+    n, first = 0, None
+    for pn, *place in parts:
+        if first is None:
+            first = place
+        n += pn
+    yield (n, *first)
+
+
+def word_first_occurrence(lines: DataFrame) -> DataFrame:
+    schema = "word string, occurrences bigint, first_book bigint, first_line bigint, first_pos int"
+    return line_words(lines).transform(
+        lambda words: reduce_groups(words, ["word"], ["book_id", "line_no", "pos"], first_place, schema,
+                                    merge=merge_first_place))
+
+
 def user_flat_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_words(read_table(spark, data_dir, "book_lines", ["book_id", "line_no", "line"]))
 
@@ -111,6 +141,10 @@ def user_group_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bike_start_gaps(read_table(spark, data_dir, "trips", ["bikeid", "starttime"]))
 
 
+def word_first_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_first_occurrence(read_table(spark, data_dir, "book_lines", ["book_id", "line_no", "line"]))
+
+
 def user_combine_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_totals(read_table(spark, data_dir, "book_lines", ["line"]))
 
@@ -137,3 +171,13 @@ SELECT bikeid, count(*) AS trips, min(starttime) AS first_start, max(starttime)
        CAST(max(gap) AS BIGINT) AS longest_gap_s
 FROM g GROUP BY bikeid
 """
+
+WORD_FIRST_OCCURRENCE_SQL = f"""
+WITH w AS ({USER_FLAT_MAP_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY book_id, line_no, pos) AS rn,
+         count(*) OVER (PARTITION BY word) AS occurrences
+  FROM w
+)
+SELECT word, occurrences, book_id AS first_book, line_no AS first_line, pos AS first_pos FROM r WHERE rn = 1
+"""

@@ -82,3 +82,24 @@ def test_flat_map_preserves_all_rows_through_batches(spark):
     df = spark.range(20000).select(F.col("id"))
     out = flat_map(df, lambda r: [(r[0], j) for j in range(r[0] % 3)], "id bigint, j int")
     assert out.count() == sum(i % 3 for i in range(20000))
+
+
+def test_chained_first_occurrence_splits_hot_word(spark):
+    # Made-up lines for the test: "the" dominates, some lines are empty or null.
+    rows = [(b, n, " ".join(["the"] * (n % 7) + [f"w{n % 13}", "The", "x'y"])) for b in (1, 2) for n in range(1, 400)]
+    rows += [(3, 1, ""), (3, 2, None), (1, 5, rows[4][2])]
+    df = spark.createDataFrame(rows, "book_id bigint, line_no bigint, line string")
+    want = {}
+    for row in rows:
+        for book, line, pos, word in uf.words_of_line(row):
+            n, first = want.get(word, (0, None))
+            place = (book, line, pos)
+            want[word] = (n + 1, place if first is None or place < first else first)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        got = {r["word"]: (r["occurrences"], (r["first_book"], r["first_line"], r["first_pos"]))
+               for r in uf.word_first_occurrence(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == want
