@@ -1,6 +1,6 @@
 """Readers and writers."""
 
-from tallyflow.sources.tables import read_csv, read_folder, read_table, read_text_lines
+from tallyflow.sources.tables import read_csv, read_folder, read_numbered_lines, read_table, read_text_lines
 from tallyflow.sources.sinks import (
     write_csv_report,
     write_lines,
@@ -12,6 +12,7 @@ from tallyflow.sources.sinks import (
 __all__ = [
     "read_csv",
     "read_folder",
+    "read_numbered_lines",
     "read_table",
     "read_text_lines",
     "write_csv_report",

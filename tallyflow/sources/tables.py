@@ -69,3 +69,25 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with their 1-based number within their file: (file, line_no, line).
+
+    A large file is read as several splits in parallel. Each row carries the byte
+    offset of its split and an id that grows in reading order within the task, so
+    a line's number is the count of lines in earlier splits of its file plus its
+    place in its own split. Only one row per split goes through the ordered window.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    blocks = rows.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = rows.join(offsets, ["file", "_block"])
+    return numbered.select("file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line")
