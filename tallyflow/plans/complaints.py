@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.parse import iso_date
-from tallyflow.operators.aggregates import member_shares
+from tallyflow.operators.aggregates import member_shares, outcome_counts
 from tallyflow.sources.sinks import write_csv_report, write_lines, write_quarantined
 from tallyflow.sources.tables import read_table
 
@@ -41,6 +41,16 @@ def complaints_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaints_clean(read_table(spark, data_dir, "complaints"))
 
 
+def complaint_outcomes(complaints: DataFrame) -> DataFrame:
+    """Complaints kept and rejected per reason, to reconcile the quarantine with the input."""
+    return outcome_counts(tag_complaints(complaints))
+
+
+def complaint_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["complaint_id", "date_received", "product", "company"]
+    return complaint_outcomes(read_table(spark, data_dir, "complaints", columns))
+
+
 def write_complaints_clean(complaints: DataFrame, kept_path: str, rejected_path: str) -> dict[str, int]:
     """Write kept rows and the quarantine (complaint_id, reason); return both counts."""
     tagged = tag_complaints(complaints).withColumn("product", F.lower("product"))
@@ -179,3 +189,14 @@ SELECT complaint_id, received, CAST(year(received) AS INTEGER) AS year,
        lower(product) AS product, company
 FROM kept
 """
+
+COMPLAINT_OUTCOMES_SQL = """
+SELECT CASE
+         WHEN NOT coalesce(regexp_full_match(date_received, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                           AND try_strptime(date_received, '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date'
+         WHEN product IS NULL THEN 'null_product'
+         WHEN company IS NULL THEN 'null_company'
+         ELSE 'kept' END AS outcome,
+       count(*) AS rows
+FROM complaints GROUP BY 1
+"""

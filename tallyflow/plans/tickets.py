@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.codes import COUNTY_TO_BOROCODE, map_codes
 from tallyflow.functions.parse import house_number_parts, is_house_number, side_of, slash_year
 from tallyflow.functions.text import normalize_name
+from tallyflow.operators.aggregates import outcome_counts
 from tallyflow.operators.ranges import trend_slope, year_count_columns
 from tallyflow.sources.sinks import write_quarantined
 from tallyflow.sources.tables import read_folder, read_table
@@ -57,6 +58,15 @@ def write_violations_clean(spark: SparkSession, ticket_folder: str, kept_path: s
                              ["summons_number", "street", "borocode", "house_number", "year"])
 
 
+def violation_outcomes(violations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """Tickets kept and rejected per reason, to reconcile the quarantine with the input."""
+    return outcome_counts(tag_tickets(violations, years))
+
+
+def violation_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return violation_outcomes(read_table(spark, data_dir, "violations", TICKET_FIELDS))
+
+
 def ticket_points(kept: DataFrame) -> DataFrame:
     """Kept tickets with the house number as integer parts and the street side it selects."""
     parts = house_number_parts("house_number")
@@ -213,3 +223,21 @@ cnt AS (SELECT borocode, year, count(*) AS n FROM kept GROUP BY 1, 2),
 wide AS (SELECT borocode, {DUCK_YEAR_SUMS} FROM cnt GROUP BY borocode)
 SELECT *, CAST(c2015 + c2016 + c2017 + c2018 + c2019 AS BIGINT) AS total FROM wide
 """
+
+VIOLATION_OUTCOMES_SQL = f"""
+WITH t AS (
+  SELECT street_name, house_number, violation_county, issue_date,
+         TRY_CAST(string_split(string_split(issue_date, ',')[1], '/')[3] AS INTEGER) AS year,
+         CAST({duck_county_case('violation_county')} AS INTEGER) AS borocode
+  FROM violations
+)
+SELECT CASE
+         WHEN issue_date IS NULL OR street_name IS NULL OR house_number IS NULL OR violation_county IS NULL
+           THEN 'null_field'
+         WHEN NOT regexp_full_match(house_number, '[0-9]+(-[0-9]+)*') THEN 'bad_house_number'
+         WHEN year IS NULL OR year NOT BETWEEN {min(YEARS)} AND {max(YEARS)} THEN 'bad_year'
+         WHEN borocode IS NULL THEN 'unknown_county'
+         ELSE 'kept' END AS outcome,
+       count(*) AS rows
+FROM t GROUP BY 1
+"""
