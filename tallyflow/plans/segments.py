@@ -100,17 +100,18 @@ def segment_ids(centerline: DataFrame) -> DataFrame:
 def matched_ticket_counts(kept: DataFrame, sides: DataFrame) -> DataFrame:
     """Kept tickets placed on the smallest matching segment: rows of (physical_id, year, n).
 
-    Tickets are first reduced to distinct (street, borough, side, number, year) with
-    a count, so repeats and hot addresses travel once; each such point is then
-    matched, and its count goes to the smallest matching id. An id and year may
-    appear on several rows; the consumers sum them in their own aggregation, so no
-    shuffle is spent on a per-(id, year) total here.
+    Tickets are first reduced to distinct (street, borough, house number as stored,
+    year) with a count, so repeats and hot addresses travel once. The grouping key is
+    the stored text, which hashes faster than the parsed parts; parts and side are
+    derived per point afterwards. Each point is then matched, and its count goes to
+    the smallest matching id. An id and year may appear on several rows; the
+    consumers sum them in their own aggregation, so no shuffle is spent on a
+    per-(id, year) total here.
     """
-    points = (ticket_points(kept).groupBy(*SIDE_KEYS, "parts", "year")
-              .agg(F.count(F.lit(1)).alias("n")))
+    point_key = ["street", "borocode", "house_number", "year"]
+    points = ticket_points(kept.groupBy(*point_key).agg(F.count(F.lit(1)).alias("n")))
     pairs = side_range_join(points, sides, SIDE_KEYS)
-    best = pairs.groupBy(*SIDE_KEYS, "parts", "year").agg(
-        F.min("physical_id").alias("physical_id"), F.max("n").alias("n"))
+    best = pairs.groupBy(*point_key).agg(F.min("physical_id").alias("physical_id"), F.max("n").alias("n"))
     return best.select("physical_id", "year", F.col("n").cast("bigint").alias("n"))
 
 
