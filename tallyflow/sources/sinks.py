@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 
 def _csv_writer(df: DataFrame, header: bool, mode: str):
+    # Spark's CSV writer trims values by default; values are written as they are.
     return (df.write.mode(mode).option("header", header).option("escape", '"')
-            .option("quote", '"').option("nullValue", "").option("emptyValue", ""))
+            .option("quote", '"').option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def write_csv_report(df: DataFrame, path: str, header: Sequence[str] | None = None,

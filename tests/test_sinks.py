@@ -21,14 +21,15 @@ def _one_csv(folder):
 
 def test_sales_report_round_trip(spark, tmp_path):
     rows = [("P2", 1, Decimal("1.50")), ("P1", 2, Decimal("-3.00")), ("P1", 2, Decimal("10.25")),
-            ("P,3", 3, None), ('P"4', 4, Decimal("0.10"))]
+            ("P,3", 3, None), ('P"4', 4, Decimal("0.10")), ("P1 ", 5, Decimal("2.00"))]
     df = spark.createDataFrame(rows, "product_id string, customer_id bigint, item_cost decimal(18,2)")
     out = str(tmp_path / "report")
     sales.write_sales_report(sales.sales_summary(df), out)
     lines = _one_csv(out)
     assert lines[0] == ["Product ID", "Customer Count", "Total Revenue"]
     # Products sort in binary order: '"' < ',' < digits.
-    assert lines[1:] == [['P"4', "1", "0.10"], ["P,3", "1", ""], ["P1", "1", "7.25"], ["P2", "1", "1.50"]]
+    assert lines[1:] == [['P"4', "1", "0.10"], ["P,3", "1", ""], ["P1", "1", "7.25"], ["P1 ", "1", "2.00"],
+                         ["P2", "1", "1.50"]]
 
 
 def test_single_csv_is_ordered(spark, tmp_path):
@@ -77,3 +78,42 @@ def test_segment_script_writes_the_trend(spark, sf001, tmp_path):
     want = segments.segment_violation_trend_job(spark, sf001).collect()
     assert [int(r[0]) for r in lines] == [r["physical_id"] for r in want]
     assert [[int(x) for x in r[1:6]] for r in lines] == [[r[f"c{y}"] for y in segments.YEARS] for r in want]
+
+
+def test_complaint_report_csv_quotes_commas(spark, sf001, tmp_path):
+    report = complaints.complaint_report_job(spark, sf001)
+    out = str(tmp_path / "report")
+    complaints.write_complaint_report(report, out)
+    lines = _one_csv(out)
+    assert lines[0] == complaints.REPORT_HEADER
+    want = [[r[0], str(r[1]), str(r[2]), str(r[3]), str(r[4])] for r in report.collect()]
+    assert lines[1:] == want
+    raw = open([f for f in glob.glob(os.path.join(out, "part-*")) if os.path.getsize(f) > 0][0]).read()
+    for r in want:
+        if "," in r[0]:
+            assert '"' + r[0].replace('"', '""') + '"' in raw
+
+
+def test_complaint_quarantine_reconciles(spark, sf001, tmp_path):
+    table = spark.read.parquet(os.path.join(sf001, "complaints.parquet"))
+    counts = complaints.write_complaints_clean(table, str(tmp_path / "kept"), str(tmp_path / "rej"))
+    outcomes = {r["outcome"]: r["rows"] for r in complaints.complaint_outcomes(table).collect()}
+    assert counts["kept"] == outcomes.get("kept", 0) == complaints.complaints_clean(table).count()
+    assert counts["kept"] + counts["rejected"] == table.count()
+    rejected = spark.read.parquet(str(tmp_path / "rej")).groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in rejected} == {k: v for k, v in outcomes.items() if k != "kept"}
+
+
+def test_ticket_quarantine_reads_a_folder(spark, sf001, tmp_path):
+    folder = str(tmp_path / "tickets")
+    os.makedirs(folder)
+    t = pq.read_table(os.path.join(sf001, "violations.parquet"))
+    third = t.num_rows // 3
+    for i in range(3):
+        pq.write_table(t.slice(i * third, third if i < 2 else t.num_rows - 2 * third),
+                       os.path.join(folder, f"part{i}.parquet"))
+    from tallyflow.plans import tickets
+    counts = tickets.write_violations_clean(spark, folder, str(tmp_path / "kept"), str(tmp_path / "rej"))
+    outcomes = {r["outcome"]: r["rows"] for r in tickets.violation_outcomes(spark.read.parquet(folder)).collect()}
+    assert counts["kept"] == outcomes["kept"]
+    assert counts["kept"] + counts["rejected"] == t.num_rows
