@@ -35,7 +35,6 @@ from tallyflow.plans.tickets import (
     violations_clean,
     year_columns,
 )
-from tallyflow.sources.sinks import write_single_csv
 from tallyflow.sources.tables import read_folder, read_table
 
 BOUNDS = ["l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"]
@@ -182,9 +181,24 @@ def segment_violation_trend_coded_job(spark: SparkSession, data_dir: str) -> Dat
     return segment_violation_trend_coded(*_inputs(spark, data_dir))
 
 
-def write_trend_lines(trend: DataFrame, out_dir: str) -> None:
-    """Headerless comma-separated lines, one merged file ordered by segment id."""
-    write_single_csv(trend, out_dir, order_by=["physical_id"])
+def trend_lines(trend: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """The trend as output lines ``physical_id,c2015,...,c2019,slope``, ordered by segment id."""
+    fields = [F.col(c).cast("string") for c in ["physical_id", *year_columns(years), "slope"]]
+    return trend.select("physical_id", F.concat_ws(",", *fields).alias("line")).orderBy("physical_id")
+
+
+def segment_trend_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trend_lines(segment_violation_trend_job(spark, data_dir))
+
+
+def write_trend_lines(trend: DataFrame, out_dir: str, years: Sequence[int] = YEARS) -> None:
+    """Headerless comma-separated lines, one merged file ordered by segment id.
+
+    One task sorts the lines and writes them, so the file keeps the order.
+    """
+    lines = trend_lines(trend, years)
+    (lines.repartition(1).sortWithinPartitions("physical_id").select("line")
+     .write.mode("overwrite").text(out_dir))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -353,3 +367,10 @@ SELECT *, {DUCK_SLOPE} AS slope FROM wide ORDER BY physical_id
 
 if __name__ == "__main__":
     main()
+
+SEGMENT_TREND_LINES_SQL = f"""
+SELECT physical_id,
+       concat_ws(',', physical_id, c2015, c2016, c2017, c2018, c2019, CAST(slope AS VARCHAR)) AS line
+FROM ({SEGMENT_VIOLATION_TREND_SQL})
+ORDER BY physical_id
+"""
