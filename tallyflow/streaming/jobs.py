@@ -13,23 +13,24 @@ not read again.
 * First trip per day: the minimum trip per one-day event-time window, with a
   watermark as late as the input's lateness, so no late row is dropped and days
   older than the watermark leave the state.
-* Peak active bikes: net dock changes per instant under a watermark as late as the
-  input's lateness; the logged per-instant totals go through the bucketed running peak.
-* Peak concurrent trips: a trip's end can lie days after its start, so the per-instant
-  changes are summed within each micro-batch with no state at all; the peak is
-  taken over their totals. Sums do not depend on arrival order, so no row is ever
-  dropped for lateness.
+* Peak active bikes and peak concurrent trips: each micro-batch logs its per-instant
+  changes (+1/-1 per dock event; +1 at a trip's start and -1 at its end, which can
+  lie days later) and settles the instants the lateness bound closes, carrying
+  forward only the running sum and peak there (``streaming.peaks``). Sums do not
+  depend on arrival order, so no row is ever dropped for lateness.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyflow.functions.times import utc_date, utc_hour
-from tallyflow.operators.sequences import interval_deltas, running_peak
+from tallyflow.operators.sequences import interval_deltas
 from tallyflow.plans.trips import FIRST_TRIP_ORDER, TRIP_COLUMNS, dock_delta
+from tallyflow.streaming.peaks import current_peak, run_stream_peak
 from tallyflow.streaming.runner import latest_rows, read_log, run_to_log, stream_folders, table_stream
 
 
@@ -70,26 +71,28 @@ def first_trip_per_day_stream(trips: DataFrame, log_dir: str, checkpoint_dir: st
     return current.select(utc_date("w").alias("day"), *[F.col(f"_row.{c}").alias(c) for c in TRIP_COLUMNS])
 
 
+def _dock_changes(batch: DataFrame) -> DataFrame:
+    return batch.select(F.col("time").alias("t"), dock_delta().cast("bigint").alias("d"))
+
+
 def peak_active_bikes_stream(events: DataFrame, log_dir: str, checkpoint_dir: str,
-                             lateness: str = "2 hours", bucket_seconds: int = 3600) -> DataFrame:
-    per_instant = (events.withWatermark("time", lateness)
-                   .groupBy("time").agg(F.sum(dock_delta()).cast("bigint").alias("d")))
-    totals = _logged(per_instant, log_dir, checkpoint_dir, ["time"])
-    return running_peak(totals, "time", "d", bucket_seconds)
+                             lateness: timedelta = timedelta(hours=2), bucket_seconds: int = 3600) -> DataFrame:
+    """Most bikes out at once from dock events that arrive up to ``lateness`` late."""
+    run_stream_peak(events.select("time", "event"), "time", _dock_changes, log_dir, checkpoint_dir,
+                    lateness, bucket_seconds)
+    return current_peak(events.sparkSession, log_dir, bucket_seconds)
 
 
-def _instant_changes(batch: DataFrame) -> DataFrame:
-    return interval_deltas(batch, "starttime", "stoptime").groupBy("t").agg(F.sum("d").cast("bigint").alias("d"))
+def _trip_changes(batch: DataFrame) -> DataFrame:
+    return interval_deltas(batch, "starttime", "stoptime").select("t", F.col("d").cast("bigint").alias("d"))
 
 
 def peak_concurrent_trips_stream(trips: DataFrame, log_dir: str, checkpoint_dir: str,
-                                 lateness: str = "6 hours", bucket_seconds: int = 3600) -> DataFrame:
-    """Most trips in progress at once; ``lateness`` only declares the event-time delay."""
-    timed = trips.withWatermark("starttime", lateness).select("starttime", "stoptime")
-    run_to_log(timed, log_dir, checkpoint_dir, "append", transform=_instant_changes)
-    schema = StructType.fromDDL("t timestamp, d bigint")
-    changes = read_log(trips.sparkSession, log_dir, schema)
-    return running_peak(changes, "t", "d", bucket_seconds)
+                                 lateness: timedelta = timedelta(hours=6), bucket_seconds: int = 3600) -> DataFrame:
+    """Most trips in progress at once, from trips whose starts arrive up to ``lateness`` late."""
+    run_stream_peak(trips.select("starttime", "stoptime"), "starttime", _trip_changes, log_dir, checkpoint_dir,
+                    lateness, bucket_seconds)
+    return current_peak(trips.sparkSession, log_dir, bucket_seconds)
 
 
 def sales_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,36 @@ def test_peak_active_bikes_stream(spark, tmp_path, batch_dir):
 def test_peak_concurrent_trips_stream(spark, tmp_path, batch_dir):
     final, _ = _run_twice(spark, tmp_path, "trips", jobs.peak_concurrent_trips_stream, ["starttime", "stoptime"])
     assert final.collect() == trips.peak_concurrent_trips_job(spark, batch_dir).collect()
+
+
+def test_stream_peak_settles_and_keeps_too_late_rows(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from tallyflow.operators.sequences import interval_peak
+
+    base = datetime(2019, 6, 1)
+    # Made-up trips for the test, fed as four files. The last file holds a trip that
+    # starts two days before everything seen so far, far beyond the lateness bound.
+    files = [
+        [(base + timedelta(hours=h), base + timedelta(hours=h, minutes=90)) for h in range(0, 24)],
+        [(base + timedelta(days=1, hours=h), base + timedelta(days=3)) for h in range(0, 24, 2)],
+        [(base + timedelta(days=2, hours=h), base + timedelta(days=2, hours=h, minutes=m))
+         for h in range(24) for m in (0, 30, 200)],
+        [(base - timedelta(days=1), base + timedelta(days=4)), (base + timedelta(days=2, hours=5), base)],
+    ]
+    import pyarrow as pa
+
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    schema = "starttime timestamp, stoptime timestamp"
+    arrow = pa.schema([("starttime", pa.timestamp("us", tz="UTC")), ("stoptime", pa.timestamp("us", tz="UTC"))])
+    for i, rows in enumerate(files):
+        cols = [[r[0].replace(tzinfo=timezone.utc) for r in rows], [r[1].replace(tzinfo=timezone.utc) for r in rows]]
+        pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow)], schema=arrow),
+                       str(watched / f"part-{i:02d}.parquet"))
+    from pyspark.sql.types import StructType
+    stream = folder_stream(spark, str(watched), StructType.fromDDL(schema), 1)
+    got = jobs.peak_concurrent_trips_stream(stream, str(tmp_path / "log"), str(tmp_path / "ckpt")).first()["peak"]
+    everything = spark.read.parquet(str(watched))
+    assert got == interval_peak(everything, "starttime", "stoptime").first()["peak"]
+    assert len(list((tmp_path / "log" / "settled").glob("batch_id=*"))) == len(files)
