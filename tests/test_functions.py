@@ -38,7 +38,8 @@ def test_digits_and_labels(spark):
 
 
 def test_normalize_name_collapses_unicode_space(spark):
-    got = _one(spark, ["  west\t 42 st ", "BROADWAY", "e  houston  st\r", None], normalize_name)
+    # Tabs, a no-break space, an em space and a carriage return all count as white space.
+    got = _one(spark, ["  west\t 42 st\u00a0 ", "BROADWAY", "e\u2003 houston  st\r", None], normalize_name)
     assert got == ["WEST 42 ST", "BROADWAY", "E HOUSTON ST", None]
 
 
