@@ -32,7 +32,8 @@ def test_house_numbers_and_sides(spark):
 
 
 def test_digits_and_labels(spark):
-    values = ["0123", "0xff", " 412", "1,200", "s", "", None, "٣"]
+    # The last value is an Arabic-Indic digit three: a digit, but not an ASCII one.
+    values = ["0123", "0xff", " 412", "1,200", "s", "", None, "\u0663"]
     assert _one(spark, values, digits_or_null) == [123, None, None, None, None, None, None, None]
     assert _one(spark, values, number_label) == ["Number"] + ["Not a number"] * 7
 
