@@ -100,3 +100,25 @@ def test_trend_slope_is_least_squares(spark):
         mx, my = sum(years) / 5, sum(counts) / 5
         want = sum((x - mx) * (y - my) for x, y in zip(years, counts)) / sum((x - mx) ** 2 for x in years)
         assert abs(slope - want) < 1e-9
+
+
+def test_first_per_group_ties_and_nulls(spark):
+    from tallyflow.operators.sequences import first_per_group
+
+    rng = random.Random(21)
+    rows = [(rng.choice(["a", "b", "c", None]), rng.choice([1, 2, 3, None]), rng.choice(["x", "y", None]),
+             rng.randrange(5)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, t int, name string, n int")
+
+    def order_key(r):
+        # NULL sorts first in every column.
+        return tuple((v is not None, v) for v in (r[1], r[2], r[3]))
+
+    want = {}
+    for r in rows:
+        if r[0] not in want or order_key(r) < order_key(want[r[0]]):
+            want[r[0]] = r
+    for limit in (10, 0):
+        out = first_per_group(df, F.col("g"), "grp", ["t", "name", "n"], broadcast_limit=limit)
+        got = {r["grp"]: (r["g"], r["t"], r["name"], r["n"]) for r in out.collect()}
+        assert got == want, limit
