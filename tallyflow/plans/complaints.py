@@ -114,7 +114,7 @@ def write_complaint_report(report: DataFrame, path: str) -> None:
     write_csv_report(report, path, header=REPORT_HEADER, order_by=["Product", "Year"])
 
 
-def write_raw_case_report(report: DataFrame, path: str) -> None:
+def write_raw_case_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Comma-joined lines under a short header, the product always quoted."""
     fields = [F.concat(F.lit('"'), F.replace(F.col("product_upper"), F.lit('"'), F.lit('""')), F.lit('"')),
               *[F.col(c).cast("string") for c in report.columns[1:]]]
@@ -124,7 +124,7 @@ def write_raw_case_report(report: DataFrame, path: str) -> None:
                                                  "_k int, _p string, _y int, value string")
     # The header sorts first; one task writes the sorted lines into one file.
     out = header.unionByName(lines).repartition(1).sortWithinPartitions("_k", "_p", "_y")
-    out.select("value").write.mode("overwrite").text(path)
+    out.select("value").write.mode(mode).text(path)
 
 
 # Kept complaints: a real hyphenated year-month-day date, non-null product and company.

@@ -191,14 +191,15 @@ def segment_trend_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_lines(segment_violation_trend_job(spark, data_dir))
 
 
-def write_trend_lines(trend: DataFrame, out_dir: str, years: Sequence[int] = YEARS) -> None:
+def write_trend_lines(trend: DataFrame, out_dir: str, years: Sequence[int] = YEARS,
+                      mode: str = "errorifexists") -> None:
     """Headerless comma-separated lines, one merged file ordered by segment id.
 
     One task sorts the lines and writes them, so the file keeps the order.
     """
     lines = trend_lines(trend, years)
     (lines.repartition(1).sortWithinPartitions("physical_id").select("line")
-     .write.mode("overwrite").text(out_dir))
+     .write.mode(mode).text(out_dir))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -208,6 +209,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("out", help="output folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--coded", action="store_true", help="use the as-coded counting rules")
+    parser.add_argument("--overwrite", action="store_true", help="replace the output folder if it exists")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("segment-trend").getOrCreate()
     tickets = read_folder(spark, args.tickets, args.format)
@@ -218,7 +220,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         centerline = spark.read.parquet(args.centerline)
     build = segment_violation_trend_coded if args.coded else segment_violation_trend
-    write_trend_lines(build(tickets, centerline), args.out)
+    write_trend_lines(build(tickets, centerline), args.out, mode="overwrite" if args.overwrite else "errorifexists")
 
 
 # ----------------------------------------------------------------------------

@@ -1,4 +1,8 @@
-"""Writers: CSV reports, headerless lines, single-file merges, tables, quarantine."""
+"""Writers: CSV reports, headerless lines, single-file merges, tables, quarantine.
+
+Every writer refuses an output path that already exists (``mode="errorifexists"``);
+replacing earlier output is the caller's explicit choice (``mode="overwrite"``).
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ def _csv_writer(df: DataFrame, header: bool, mode: str):
 
 def write_csv_report(df: DataFrame, path: str, header: Sequence[str] | None = None,
                      order_by: Sequence[str | Column] | None = None, single_file: bool = True,
-                     mode: str = "overwrite", quote_all: bool = False) -> None:
+                     mode: str = "errorifexists", quote_all: bool = False) -> None:
     """Write a report as CSV: values holding a comma or quote are quoted.
 
     ``header`` renames the columns for the header line. With ``single_file`` all
@@ -48,13 +52,13 @@ def _ordered(df: DataFrame, order_by: Sequence[str | Column] | None, single_file
 
 
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str | Column],
-                     header: bool = False, mode: str = "overwrite") -> None:
+                     header: bool = False, mode: str = "errorifexists") -> None:
     """Merge a result into one ordered CSV file (no header by default)."""
     _csv_writer(_ordered(df, order_by, True), header, mode).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, header: str | None = None,
-                order_by: Sequence[str | Column] | None = None, mode: str = "overwrite") -> None:
+                order_by: Sequence[str | Column] | None = None, mode: str = "errorifexists") -> None:
     """Write comma-joined lines through the CSV writer, optionally under one header line."""
     out = _ordered(df, order_by, bool(order_by))
     if header is not None:
@@ -62,7 +66,7 @@ def write_lines(df: DataFrame, path: str, header: str | None = None,
     _csv_writer(out, header is not None, mode).csv(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Sequence[str] | None = None) -> None:
     """Write a Parquet table."""
     writer = df.write.mode(mode)
@@ -73,7 +77,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 def write_quarantined(tagged: DataFrame, kept_path: str, rejected_path: str,
                       id_col: str, kept_cols: Sequence[str], reason_col: str = "reason",
-                      mode: str = "overwrite") -> dict[str, int]:
+                      mode: str = "errorifexists") -> dict[str, int]:
     """Write kept rows and rejected rows (id and reason) to two tables; return their counts.
 
     ``tagged`` carries ``reason_col``, NULL for kept rows. Both writes scan the same

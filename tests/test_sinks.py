@@ -117,3 +117,16 @@ def test_ticket_quarantine_reads_a_folder(spark, sf001, tmp_path):
     outcomes = {r["outcome"]: r["rows"] for r in tickets.violation_outcomes(spark.read.parquet(folder)).collect()}
     assert counts["kept"] == outcomes["kept"]
     assert counts["kept"] + counts["rejected"] == t.num_rows
+
+
+def test_writers_refuse_existing_output(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    out = tmp_path / "taken"
+    out.mkdir()
+    (out / "keep.txt").write_text("earlier output")
+    df = spark.range(3)
+    with pytest.raises(AnalysisException):
+        write_single_csv(df, str(out), order_by=["id"])
+    assert (out / "keep.txt").read_text() == "earlier output"
