@@ -1,7 +1,7 @@
 """Running peaks over a stream, settled incrementally behind the input's lateness bound.
 
 Each micro-batch turns its rows into per-instant changes and appends them to a log
-(one folder per batch id, overwritten on retry). Rows arrive at most ``lateness``
+(one folder per batch id, written once; see ``streaming.runner``). Rows arrive at most ``lateness``
 after the latest event time seen before them, and a row's changes never lie before
 its own event time. So once the stream has seen event time ``m``, no later row can
 touch an instant before ``m - lateness``: those instants are settled. Each batch
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tallyflow.operators.sequences import prefix_summary
-from tallyflow.streaming.runner import BATCH_ID, read_log
+from tallyflow.streaming.runner import BATCH_ID, read_log, write_batch
 
 CHANGES = StructType([StructField("t", TimestampType()), StructField("d", LongType())])
 SETTLED = StructType([StructField(name, LongType()) for name in ("until_us", "run", "peak", "max_event_us")])
@@ -55,7 +55,7 @@ def run_stream_peak(stream: DataFrame, event_col: str, to_changes: Callable[[Dat
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = to_changes(batch).groupBy("t").agg(F.sum("d").cast("bigint").alias("d"))
-        changes.write.mode("overwrite").parquet(f"{changes_dir}/{BATCH_ID}={batch_id}")
+        write_batch(changes, changes_dir, batch_id)
         seen = batch.agg(F.max(F.unix_micros(event_col)).alias("m")).first()["m"]
         earliest = changes.agg(F.min(F.unix_micros("t")).alias("e")).first()["e"]
         prev = _latest_record(spark, settled_dir, batch_id)
@@ -77,7 +77,7 @@ def run_stream_peak(stream: DataFrame, event_col: str, to_changes: Callable[[Dat
                 run = run + s["net"]
             until = mark
         record = spark.createDataFrame([(until, run, peak, max_event)], SETTLED)
-        record.write.mode("overwrite").parquet(f"{settled_dir}/{BATCH_ID}={batch_id}")
+        write_batch(record, settled_dir, batch_id)
 
     query = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
              .foreachBatch(process).trigger(availableNow=True).start())

@@ -1,10 +1,12 @@
 """Running a Structured Streaming query to completion into an exactly-once batch log.
 
-Every micro-batch is written by ``foreachBatch`` into its own folder,
-``<log>/batch_id=<n>``, in overwrite mode. A batch that is retried after a failure
-or a restart gets the same id from the checkpoint and overwrites its own folder, so
-the log holds each batch once. Source offsets and operator state live in the
-query's checkpoint folder, so a stopped query resumes where it left off.
+Every micro-batch is written by ``foreachBatch`` into a new folder,
+``<log>/batch_id=<n>/attempt=<random id>``; nothing is ever overwritten or deleted.
+A batch that is replayed after a failure or a restart gets the same id from the
+checkpoint and the same rows. If an earlier attempt of it completed (it holds a
+``_SUCCESS`` marker), the replay writes nothing; readers take one completed attempt
+per batch, so the log counts each batch once. Source offsets and operator state
+live in the query's checkpoint folder, so a stopped query resumes where it left off.
 
 An update-mode query logs the changed result rows of each batch; the current result
 is then, per key, the row of the latest batch (``latest_rows``).
@@ -12,6 +14,7 @@ is then, per key, the row of the latest batch (``latest_rows``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +61,27 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def completed_attempts(spark: SparkSession, log_dir: str, batch: int | str = "*") -> dict[int, str]:
+    """Per batch id, the folder of one completed attempt (the first by name)."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{log_dir.rstrip('/')}/{BATCH_ID}={batch}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch_id = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if batch_id not in chosen or path < chosen[batch_id]:
+            chosen[batch_id] = path
+    return chosen
+
+
+def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
+    """Write a micro-batch's rows once: a replay of a completed batch writes nothing."""
+    if completed_attempts(df.sparkSession, log_dir, batch_id):
+        return
+    target = f"{log_dir.rstrip('/')}/{BATCH_ID}={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
 
 
 def run_to_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, output_mode: str = "update",
@@ -73,8 +93,7 @@ def run_to_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, output_mode
     operation, for work that needs no state across batches).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{BATCH_ID}={batch_id}")
+        write_batch(transform(batch) if transform else batch, log_dir, batch_id)
 
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint_dir)
@@ -89,11 +108,14 @@ def run_to_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, output_mode
 
 
 def read_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame:
-    """All logged rows with their ``batch_id``; empty when no batch has run."""
+    """All logged rows, one completed attempt per batch, with their ``batch_id``."""
     full = StructType([*schema.fields]).add(BATCH_ID, LongType())
-    if not _exists(spark, log_dir):
+    chosen = completed_attempts(spark, log_dir)
+    if not chosen:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(log_dir)
+    rows = spark.read.schema(schema).parquet(*chosen.values())
+    batch = F.regexp_extract(F.col("_metadata.file_path"), rf"{BATCH_ID}=(\d+)/", 1).cast("long")
+    return rows.select(*schema.fieldNames(), batch.alias(BATCH_ID))
 
 
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -108,3 +108,23 @@ def test_stream_peak_settles_and_keeps_too_late_rows(spark, tmp_path):
     everything = spark.read.parquet(str(watched))
     assert got == interval_peak(everything, "starttime", "stoptime").first()["peak"]
     assert len(list((tmp_path / "log" / "settled").glob("batch_id=*"))) == len(files)
+
+
+def test_batch_log_counts_a_replayed_batch_once(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from tallyflow.streaming.runner import completed_attempts, read_log, write_batch
+
+    log = str(tmp_path / "log")
+    schema = StructType.fromDDL("k string, n bigint")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    write_batch(first, log, 0)
+    write_batch(first, log, 0)
+    write_batch(spark.createDataFrame([("a", 5)], schema), log, 1)
+    # An attempt that never completed: data but no _SUCCESS marker.
+    broken = tmp_path / "log" / "batch_id=2" / "attempt=zz"
+    spark.createDataFrame([("c", 9)], schema).write.parquet(str(broken))
+    (broken / "_SUCCESS").unlink()
+    assert sorted(completed_attempts(spark, log)) == [0, 1]
+    rows = sorted(tuple(r) for r in read_log(spark, log, schema).collect())
+    assert rows == [("a", 1, 0), ("a", 5, 1), ("b", 2, 0)]
