@@ -37,3 +37,19 @@ def test_label_index_orders_ties_by_label(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,), (" a",)], "category string")
     out = [tuple(r) for r in census.label_index(df).orderBy("label_index").collect()]
     assert out == [("c", 2, 0), (" a", 1, 1), ("a", 1, 2), ("b", 1, 3)]
+
+
+def test_tree_learns_a_separable_rule(spark):
+    import random
+
+    rng = random.Random(4)
+    # Made-up people for the test: the label is decided by age alone.
+    rows = [(a, rng.randrange(1, 17), ">50K" if a > 40 else "<=50K") for a in (rng.randrange(18, 80) for _ in range(800))]
+    rows += [(30, None, "<=50K")]
+    df = spark.createDataFrame(rows, "age int, education_num int, category string")
+    preds = census.tree_predictions(df).cache()
+    fit = {r["split"]: r for r in census.tree_accuracy(preds).collect()}
+    assert fit["train"]["accuracy"] == 1.0 and fit["test"]["accuracy"] == 1.0
+    assert fit["train"]["rows"] + fit["test"]["rows"] == 800
+    again = {r["split"]: r["rows"] for r in census.tree_accuracy(census.tree_predictions(df)).collect()}
+    assert again == {k: v["rows"] for k, v in fit.items()}
