@@ -31,12 +31,13 @@ from tallyflow.functions.times import utc_date, utc_hour
 from tallyflow.operators.sequences import interval_deltas
 from tallyflow.plans.trips import FIRST_TRIP_ORDER, TRIP_COLUMNS, dock_delta
 from tallyflow.streaming.peaks import current_peak, run_stream_peak
-from tallyflow.streaming.runner import latest_rows, read_log, run_to_log, stream_folders, table_stream
+from tallyflow.streaming.runner import compact_if_due, read_current, run_to_log, stream_folders, table_stream
 
 
 def _logged(stream: DataFrame, log_dir: str, checkpoint_dir: str, keys: list[str]) -> DataFrame:
     run_to_log(stream, log_dir, checkpoint_dir, "update")
-    return latest_rows(read_log(stream.sparkSession, log_dir, stream.schema), keys)
+    compact_if_due(stream.sparkSession, log_dir, stream.schema, keys)
+    return read_current(stream.sparkSession, log_dir, stream.schema, keys)
 
 
 def sales_summary_stream(purchases: DataFrame, log_dir: str, checkpoint_dir: str) -> DataFrame:

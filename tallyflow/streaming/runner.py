@@ -9,7 +9,10 @@ per batch, so the log counts each batch once. Source offsets and operator state
 live in the query's checkpoint folder, so a stopped query resumes where it left off.
 
 An update-mode query logs the changed result rows of each batch; the current result
-is then, per key, the row of the latest batch (``latest_rows``).
+is then, per key, the row of the latest batch (``latest_rows``). So that reading it
+does not rescan every batch ever logged, ``compact_log`` writes the current rows as
+a snapshot (again a new folder, ``<log>/snapshot=<last batch>/attempt=<id>``);
+``read_current`` takes the newest completed snapshot plus the batches after it.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from pyspark.sql.types import LongType, StructType
 from tallyflow.session import scratch_path
 
 BATCH_ID = "batch_id"
+SNAPSHOT = "snapshot"
+# Batches logged after the newest snapshot before ``compact_if_due`` writes a new one.
+COMPACT_EVERY = 32
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None,
@@ -61,10 +67,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def completed_attempts(spark: SparkSession, log_dir: str, batch: int | str = "*") -> dict[int, str]:
-    """Per batch id, the folder of one completed attempt (the first by name)."""
+def completed_attempts(spark: SparkSession, log_dir: str, batch: int | str = "*",
+                       kind: str = BATCH_ID) -> dict[int, str]:
+    """Per batch id (or snapshot id), the folder of one completed attempt (the first by name)."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{log_dir.rstrip('/')}/{BATCH_ID}={batch}/attempt=*/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{log_dir.rstrip('/')}/{kind}={batch}/attempt=*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     chosen: dict[int, str] = {}
     for status in fs.globStatus(pattern) or []:
@@ -107,17 +114,61 @@ def run_to_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, output_mode
         raise query.exception()
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame:
-    """All logged rows, one completed attempt per batch, with their ``batch_id``."""
+def read_log(spark: SparkSession, log_dir: str, schema: StructType, after: int | None = None) -> DataFrame:
+    """All logged rows, one completed attempt per batch, with their ``batch_id``.
+
+    ``after`` keeps only batches with a larger id.
+    """
     full = StructType([*schema.fields]).add(BATCH_ID, LongType())
     chosen = completed_attempts(spark, log_dir)
-    if not chosen:
+    paths = [path for batch, path in chosen.items() if after is None or batch > after]
+    if not paths:
         return spark.createDataFrame([], full)
-    rows = spark.read.schema(schema).parquet(*chosen.values())
+    rows = spark.read.schema(schema).parquet(*paths)
     batch = F.regexp_extract(F.col("_metadata.file_path"), rf"{BATCH_ID}=(\d+)/", 1).cast("long")
     return rows.select(*schema.fieldNames(), batch.alias(BATCH_ID))
 
 
+def _current_with_batch(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    snapshots = completed_attempts(spark, log_dir, kind=SNAPSHOT)
+    rows = read_log(spark, log_dir, schema, after=max(snapshots) if snapshots else None)
+    if snapshots:
+        full = StructType([*schema.fields]).add(BATCH_ID, LongType())
+        rows = spark.read.schema(full).parquet(snapshots[max(snapshots)]).unionByName(rows)
+    rest = [c for c in schema.fieldNames() if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest, BATCH_ID), F.col(BATCH_ID)).alias("_r"))
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in [*rest, BATCH_ID]])
+
+
+def read_current(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """Current rows of an update-mode log: the newest snapshot plus the batches after it, latest per key."""
+    return _current_with_batch(spark, log_dir, schema, keys).select(*keys, *[c for c in schema.fieldNames()
+                                                                             if c not in keys])
+
+
+def compact_log(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str]) -> None:
+    """Write the current rows, with the batch each came from, as a new snapshot."""
+    batches = completed_attempts(spark, log_dir)
+    if not batches:
+        return
+    last = max(batches)
+    if completed_attempts(spark, log_dir, last, kind=SNAPSHOT):
+        return
+    current = _current_with_batch(spark, log_dir, schema, keys)
+    target = f"{log_dir.rstrip('/')}/{SNAPSHOT}={last}/attempt={uuid.uuid4().hex}"
+    current.select(*schema.fieldNames(), BATCH_ID).write.mode("errorifexists").parquet(target)
+
+
+def compact_if_due(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str],
+                   every: int = COMPACT_EVERY) -> None:
+    """Compact once ``every`` batches have been logged since the newest snapshot."""
+    batches = completed_attempts(spark, log_dir)
+    snapshots = completed_attempts(spark, log_dir, kind=SNAPSHOT)
+    newest = max(snapshots) if snapshots else -1
+    if sum(1 for b in batches if b > newest) >= every:
+        compact_log(spark, log_dir, schema, keys)
+
+
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row written by the latest batch (the current value in update mode)."""
     rest = [c for c in log.columns if c not in keys and c != BATCH_ID]

@@ -128,3 +128,27 @@ def test_batch_log_counts_a_replayed_batch_once(spark, tmp_path):
     assert sorted(completed_attempts(spark, log)) == [0, 1]
     rows = sorted(tuple(r) for r in read_log(spark, log, schema).collect())
     assert rows == [("a", 1, 0), ("a", 5, 1), ("b", 2, 0)]
+
+
+def test_snapshots_keep_the_current_rows(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from tallyflow.streaming.runner import compact_log, latest_rows, read_current, read_log, write_batch
+
+    log = str(tmp_path / "log")
+    schema = StructType.fromDDL("k string, n bigint")
+    updates = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 7)], [("b", 3), ("c", 1)], [("a", 4)]]
+
+    def current():
+        return sorted((tuple(r) for r in read_current(spark, log, schema, ["k"]).collect()), key=repr)
+
+    def by_rescan():
+        return sorted((tuple(r) for r in latest_rows(read_log(spark, log, schema), ["k"]).collect()), key=repr)
+
+    for batch_id, rows in enumerate(updates):
+        write_batch(spark.createDataFrame(rows, schema), log, batch_id)
+        if batch_id in (1, 3):
+            compact_log(spark, log, schema, ["k"])
+            compact_log(spark, log, schema, ["k"])
+        assert current() == by_rescan()
+    assert current() == sorted([("a", 4), ("b", 3), ("c", 1), (None, 7)], key=repr)
