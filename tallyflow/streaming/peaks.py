@@ -6,9 +6,11 @@ after the latest event time seen before them, and a row's changes never lie befo
 its own event time. So once the stream has seen event time ``m``, no later row can
 touch an instant before ``m - lateness``: those instants are settled. Each batch
 folds the newly settled instants into a one-row record, (settled until, running
-sum there, peak so far), stored per batch id as well. The current peak is that
-record plus the unsettled tail of the log. Work per batch thus follows the new
-rows, not the whole history, and no state store is needed.
+sum there, peak so far), stored per batch id as well, and writes the changes it has
+not settled yet, one row per instant, as that batch's pending set. The next batch
+reads only the previous pending set and its own changes. The current peak is the
+latest record plus its pending set. Work per batch thus follows the new rows and
+the open instants, not the whole history, and no state store is needed.
 
 A row later than the bound would land before the settled point. Such a row is not
 dropped: that batch settles again from the first instant.
@@ -24,24 +26,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tallyflow.operators.sequences import prefix_summary
-from tallyflow.streaming.runner import BATCH_ID, read_log, write_batch
+from tallyflow.streaming.runner import BATCH_ID, completed_attempts, read_log, write_batch
 
 CHANGES = StructType([StructField("t", TimestampType()), StructField("d", LongType())])
 SETTLED = StructType([StructField(name, LongType()) for name in ("until_us", "run", "peak", "max_event_us")])
 
 
 def _latest_record(spark: SparkSession, settled_dir: str, before: int | None = None):
-    log = read_log(spark, settled_dir, SETTLED)
-    if before is not None:
-        log = log.where(F.col(BATCH_ID) < before)
-    rows = log.orderBy(F.desc(BATCH_ID)).limit(1).collect()
-    return rows[0] if rows else None
+    """The settled record of the newest batch (before ``before``); only its one folder is read."""
+    done = [b for b in completed_attempts(spark, settled_dir) if before is None or b < before]
+    if not done:
+        return None
+    newest = max(done)
+    row = spark.read.schema(SETTLED).parquet(completed_attempts(spark, settled_dir, newest)[newest]).first()
+    return {**row.asDict(), BATCH_ID: newest} if row else None
 
 
 def _summary(changes: DataFrame, bucket_seconds: int):
     return prefix_summary(changes, "t", "d", bucket_seconds).first()
 
 
+def _per_instant(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("t").agg(F.sum("d").cast("bigint").alias("d"))
+
+
+def _pending(spark: SparkSession, pending_dir: str, batch: int) -> DataFrame | None:
+    found = completed_attempts(spark, pending_dir, batch)
+    return spark.read.schema(CHANGES).parquet(found[batch]) if found else None
+
+
 def run_stream_peak(stream: DataFrame, event_col: str, to_changes: Callable[[DataFrame], DataFrame],
                     log_dir: str, checkpoint_dir: str, lateness: timedelta,
                     bucket_seconds: int = 3600) -> None:
@@ -49,33 +62,36 @@ def run_stream_peak(stream: DataFrame, event_col: str, to_changes: Callable[[Dat
 
     ``to_changes`` turns a micro-batch into rows (t timestamp, d bigint).
     """
-    changes_dir, settled_dir = f"{log_dir}/changes", f"{log_dir}/settled"
+    changes_dir, settled_dir, pending_dir = f"{log_dir}/changes", f"{log_dir}/settled", f"{log_dir}/pending"
     lateness_us = int(lateness.total_seconds() * 1_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = to_changes(batch).groupBy("t").agg(F.sum("d").cast("bigint").alias("d"))
-        write_batch(changes, changes_dir, batch_id)
+        write_batch(_per_instant(to_changes(batch)), changes_dir, batch_id)
+        own = spark.read.schema(CHANGES).parquet(completed_attempts(spark, changes_dir, batch_id)[batch_id])
         seen = batch.agg(F.max(F.unix_micros(event_col)).alias("m")).first()["m"]
-        earliest = changes.agg(F.min(F.unix_micros("t")).alias("e")).first()["e"]
+        earliest = own.agg(F.min(F.unix_micros("t")).alias("e")).first()["e"]
         prev = _latest_record(spark, settled_dir, batch_id)
         until, run, peak, max_event = (prev["until_us"], prev["run"], prev["peak"], prev["max_event_us"]) \
             if prev else (None, 0, 0, None)
-        if until is not None and earliest is not None and earliest < until:
+        carried = _pending(spark, pending_dir, prev[BATCH_ID]) if prev else None
+        if prev is None or carried is None or (until is not None and earliest is not None and earliest < until):
+            # No earlier state to build on, or a row later than the bound: settle from the first instant.
             until, run, peak = None, 0, 0
+            open_changes = read_log(spark, changes_dir, CHANGES).where(F.col(BATCH_ID) <= batch_id).select("t", "d")
+        else:
+            open_changes = carried.unionByName(own)
         if seen is not None and (max_event is None or seen > max_event):
             max_event = seen
-        if max_event is not None and (until is None or max_event - lateness_us > until):
-            mark = max_event - lateness_us
-            logged = read_log(spark, changes_dir, CHANGES).where(F.col(BATCH_ID) <= batch_id)
-            settling = logged.where(F.unix_micros("t") < mark)
-            if until is not None:
-                settling = settling.where(F.unix_micros("t") >= until)
-            s = _summary(settling, bucket_seconds)
+        mark = max_event - lateness_us if max_event is not None else None
+        if mark is not None and (until is None or mark > until):
+            s = _summary(open_changes.where(F.unix_micros("t") < mark), bucket_seconds)
             if s["net"] is not None:
                 peak = max(peak, run + s["top"])
                 run = run + s["net"]
             until = mark
+        still_open = open_changes if until is None else open_changes.where(F.unix_micros("t") >= until)
+        write_batch(_per_instant(still_open), pending_dir, batch_id)
         record = spark.createDataFrame([(until, run, peak, max_event)], SETTLED)
         write_batch(record, settled_dir, batch_id)
 
@@ -87,15 +103,16 @@ def run_stream_peak(stream: DataFrame, event_col: str, to_changes: Callable[[Dat
 
 
 def current_peak(spark: SparkSession, log_dir: str, bucket_seconds: int = 3600) -> DataFrame:
-    """The peak over everything logged so far: the settled record plus the open tail. One row, ``peak``."""
+    """The peak over everything logged so far: the latest settled record plus its pending set. One row, ``peak``."""
     prev = _latest_record(spark, f"{log_dir}/settled")
-    until, run, peak = (prev["until_us"], prev["run"], prev["peak"]) if prev else (None, 0, 0)
-    tail = read_log(spark, f"{log_dir}/changes", CHANGES)
-    if prev is not None:
-        tail = tail.where(F.col(BATCH_ID) <= prev[BATCH_ID])
-    if until is not None:
-        tail = tail.where(F.unix_micros("t") >= until)
-    s = _summary(tail, bucket_seconds)
+    if prev is None:
+        return spark.createDataFrame([(0,)], "peak bigint")
+    run, peak = prev["run"], prev["peak"]
+    open_changes = _pending(spark, f"{log_dir}/pending", prev[BATCH_ID])
+    if open_changes is None:
+        logged = read_log(spark, f"{log_dir}/changes", CHANGES).where(F.col(BATCH_ID) <= prev[BATCH_ID])
+        open_changes = logged if prev["until_us"] is None else logged.where(F.unix_micros("t") >= prev["until_us"])
+    s = _summary(open_changes.select("t", "d"), bucket_seconds)
     if s["net"] is not None:
         peak = max(peak, run + s["top"])
     return spark.createDataFrame([(max(peak, 0),)], "peak bigint")
