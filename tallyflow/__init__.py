@@ -12,6 +12,8 @@ pushes it down. The subpackages are:
                   exact splits and user-function runners.
 * ``plans``     - the end-to-end jobs, one module per data domain.
 * ``streaming`` - Structured Streaming forms of the one-pass jobs.
+
+``python -m tallyflow JOB DATA_DIR OUT_DIR`` runs any job and writes its result.
 """
 
 __version__ = "0.1.0"
