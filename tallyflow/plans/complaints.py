@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.parse import iso_date
 from tallyflow.operators.aggregates import member_shares, outcome_counts
-from tallyflow.sources.sinks import write_csv_report, write_lines, write_quarantined
+from tallyflow.sources.sinks import write_csv_report, write_quarantined
 from tallyflow.sources.tables import read_table
 
 REPORT_HEADER = ["Product", "Year", "Number of Complaints", "Number of Companies",
