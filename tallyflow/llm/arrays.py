@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyflow.session import scratch_path
@@ -56,7 +57,7 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
 
 def batches_of_texts(texts: pa.Array, limit: int = 1 << 23) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes of text each; a longer text stands alone."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
     first = total = 0
     for row, size in enumerate(sizes):
         if row > first and total + size > limit:

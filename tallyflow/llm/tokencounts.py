@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.llm.arrays import Slots, batches_of_texts, starts_of
@@ -167,7 +168,7 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = TOKEN_LIMIT) -> Dat
             spans = list(batches_of_texts(texts))
             parts = [counter.count_texts(texts.slice(a, b - a).to_pylist()) for a, b in spans]
             counts = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-            sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).cast(pa.int64())
+            sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
             yield pa.record_batch([batch["doc_id"], sizes, pa.array(counts), pa.array(counts > limit)],
                                   ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 

@@ -13,13 +13,16 @@ import re
 from array import array
 from pathlib import Path
 
-#: Distinct words a worker remembers before it starts afresh.
-WORDS_KEPT = 600_000
+#: A worker remembers up to twice as many distinct words: those met lately and those before.
+WORDS_KEPT = 500_000
 #: Words longer than this are encoded but not remembered.
 LONGEST_KEPT = 64
 #: Separators for str.split() that tokenizers treat as ordinary characters.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
-LATIN_WORD = re.compile("[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
+#: A word in Latin letters between marks. Without apostrophes, letters and marks are
+#: tokens of their own; "<" may begin a special token.
+MARKS = r"[!-&(-/:;=-@\[-`{-~]*"
+LATIN_WORD = re.compile(f"({MARKS})([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)({MARKS})")
 PROBES = ("One  two\n\nThree, four's", " Straße\tÉTÉ 12a ", "x y Z ...! <|endoftext|>", "")
 
 _loaded: dict[bytes, WordIds] = {}
@@ -48,20 +51,31 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = byte_letters()
-        self.by_model = all(self._model_ids(word) == self._ids(word) for word in ("Straße", "THE", "éTÉ", "µa"))
+        self.older: dict[str, bytes] = {}
+        self.by_model = True
+        self.by_model = all(self._latin_ids(*LATIN_WORD.fullmatch(word).groups()) == self._ids(word)
+                            for word in ("Straße,", "THE", '"éTÉ!!', "(µa)."))
         self.by_word = all(b"".join(map(self._ids, text.split())) == self._ids(text) for text in PROBES)
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _model_ids(self, word: str) -> bytes:
-        letters = word.lower().encode().decode("latin-1").translate(self.letters)
+    def _latin_ids(self, before: str, word: str, after: str) -> bytes:
+        if before or after:
+            return b"".join(self[part] for part in (before, word, after) if part)
+        if word != word.lower():
+            return self[word.lower()]
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._model_ids(word) if self.by_model and LATIN_WORD.fullmatch(word) else self._ids(word)
+        ids = self.older.get(word)
+        if ids is None:
+            latin = self.by_model and LATIN_WORD.fullmatch(word)
+            ids = self._latin_ids(*latin.groups()) if latin else self._ids(word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
