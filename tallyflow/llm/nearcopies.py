@@ -7,7 +7,7 @@ columns bound the overlap; pairs below the bound go. The overlap of the rest is
 counted on whole sets.
 
 Documents with equal sets are one row of the matrix. Each row is first compared with
-one hub that shares most columns with it. That joins large groups of near copies with
+one hub, a document whose columns are the most widely shared. That joins large groups of near copies with
 one pair per copy; later only pairs that are not yet connected are compared.
 """
 
@@ -198,12 +198,14 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5
     columns = alone.select(F.col("first").alias("doc"), F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("at", "gram"))
 
     groups = columns.select("gram", F.struct(F.col("size").alias("n"), "at", "doc").alias("row"))
-    met = groups.withColumn("hub", F.expr("min(row) over (partition by gram)")).withColumn(
-        "held", F.expr("count(*) over (partition by gram)"))
-    shared = materialize(met.where("held > 1").select("gram", "row", "hub"), "columns")
+    met = groups.withColumn("held", F.expr("count(*) over (partition by gram)"))
+    shared = materialize(met.where("held > 1"), "columns")
     sets = whole_sets(docs, shared.select(F.col("row.doc").alias("doc")), n)
 
-    hubs = (shared.where("row.doc != hub.doc").where(overlap_possible("row", "hub", threshold))
+    central = shared.groupBy(F.col("row.doc").alias("doc")).agg(F.sum("held").alias("weight"))
+    around = shared.join(central, shared["row.doc"] == central["doc"]).select(
+        "row", F.expr("max(struct(weight, row)) over (partition by gram).row").alias("hub"))
+    hubs = (around.where("row.doc != hub.doc").where(overlap_possible("row", "hub", threshold))
             .groupBy(F.col("row.doc").alias("b"), F.col("hub.doc").alias("a")).agg(F.count(F.lit(1)).alias("columns"))
             .groupBy("b").agg(F.max(F.struct("columns", "a")).alias("best")).select("best.a", "b"))
     links = materialize(similar_pairs(hubs, sets, threshold), "links")
