@@ -37,7 +37,7 @@ SWITCH_PENALTY = 6.0
 #: Entries of the table of word scores that a worker keeps.
 SCORES_KEPT = 4_000_000
 BATCH_BYTES = 1 << 24
-UNKNOWN = "und"
+NO_LANGUAGE = {"lang": "und", "score": 0.0, "spans": []}
 
 
 def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,6 +157,8 @@ class Labeller:
         The main language covers the most letters; its share of them, counting only
         words whose script it is written in, is the score. Spans are runs of words.
         """
+        if not self.model.languages:
+            return [dict(NO_LANGUAGE) for _ in texts]
         if len(self.slots) * len(self.model.languages) > SCORES_KEPT:
             self.slots.restart()
         codes = [self.slots.codes(WORD.findall(text.lower()) if text else ()) for text in texts]
@@ -183,7 +185,7 @@ class Labeller:
             spans = [{"lang": self.model.languages[labels[change[j]]], "words": int(sizes[j])}
                      for j in range(bounds[i], bounds[i + 1])]
             rows.append({"lang": self.model.languages[main], "score": float(sure[i, main] / covered[i].sum()), "spans": spans}
-                        if spans else {"lang": UNKNOWN, "score": 0.0, "spans": []})
+                        if spans else dict(NO_LANGUAGE))
         return rows
 
 
@@ -207,7 +209,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
             texts, rows = batch.column(place), []
             for a, b in batches_of_texts(texts, BATCH_BYTES):
                 part = texts.slice(a, b - a).to_pylist()
-                rows += labeller.label(part if shared.value.languages else [None] * len(part))
+                rows += labeller.label(part)
             column = pa.array(rows, batch_type)
             yield pa.record_batch([*batch.columns, column], [*batch.schema.names, "language"])
 
