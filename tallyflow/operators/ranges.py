@@ -13,45 +13,75 @@ def _within(point: Column, low: Column, high: Column) -> Column:
     return (low.isNull() | (low <= point)) & (high.isNull() | (point <= high))
 
 
-# Bucket of the sides matched on their keys alone; real buckets are never negative.
-WIDE_BUCKET = -1
+# Block sizes, in buckets, from one bucket to the largest power of ten that a bigint needs.
+BLOCK_SIZES = [10 ** k for k in range(17)]
+
+
+def side_blocks(sides: DataFrame, low: str = "low", high: str = "high", bucket_width: int = 100) -> DataFrame:
+    """Cut each side's range into blocks of buckets: adds _size, _block, _low and _high.
+
+    A bucket holds ``bucket_width`` first numbers. The two buckets at a range's ends
+    keep its bounds for exact comparison. Buckets between them lie wholly inside and
+    join into aligned blocks of 1, 10, 100, ... buckets without bounds, at most about
+    20 of each size, so wide ranges and open ends need few rows. Block 0 of the larger
+    sizes is never used: small numbers look for small blocks only.
+    """
+    bucket = f"get({{}}, 0) div {bucket_width}"
+    top = 10 * BLOCK_SIZES[-1] - 1
+    sizes = ", ".join(f"{size}L" for size in BLOCK_SIZES)
+    ends = sides.where(F.col(low).isNull() | F.col(high).isNull() | (F.col(low) <= F.col(high))).selectExpr(
+        "*", f"{bucket.format(low)} AS _from", f"{bucket.format(high)} AS _to")
+    inner = ends.selectExpr("*", "coalesce(_from + 1, 0L) AS _s", f"coalesce(_to - 1, {top}L) AS _e")
+    sized = inner.withColumn("_size", F.explode(F.expr(f"array({sizes})"))).selectExpr(
+        "*", "greatest((_s + _size - 1) div _size, if(_size = 1, 0L, 1L)) AS _first", "(_e + 1) div _size - 1 AS _last",
+        f"if(_size = {BLOCK_SIZES[-1]}L, 1L, greatest((_s + 10 * _size - 1) div (10 * _size), 1L)) AS _up",
+        f"if(_size = {BLOCK_SIZES[-1]}L, 0L, (_e + 1) div (10 * _size) - 1) AS _down")
+    whole = """flatten(array(
+        if(_up <= _down, if(_first < 10 * _up, sequence(_first, 10 * _up - 1), array()), if(_first <= _last, sequence(_first, _last), array())),
+        if(_up <= _down AND 10 * _down + 10 <= _last, sequence(10 * _down + 10, _last), array())))"""
+    none = f"CAST(NULL AS {sides.schema[low].dataType.simpleString()})"
+    covered = sized.withColumn("_block", F.explode(F.expr(whole))).selectExpr(
+        *(f"`{c}`" for c in sides.columns), "_size", "_block", f"{none} AS _low", f"{none} AS _high")
+    edges = ends.withColumn("_block", F.explode(F.expr("array_distinct(filter(array(_from, _to), x -> x IS NOT NULL))"))).selectExpr(
+        *(f"`{c}`" for c in sides.columns), "1L AS _size", "_block", f"{low} AS _low", f"{high} AS _high")
+    return covered.unionByName(edges)
+
+
+def _join_blocks(facts: DataFrame, blocks: DataFrame, keys: Sequence[str], point: str, bucket_width: int) -> DataFrame:
+    sizes = ", ".join(f"{size}L" for size in BLOCK_SIZES)
+    visits = F.expr(f"""transform(filter(array({sizes}), s -> s = 1 OR get({point}, 0) div {bucket_width} >= s),
+                        s -> struct(s AS _size, get({point}, 0) div {bucket_width} div s AS _block))""")
+    placed = facts.withColumn("_visit", F.explode(visits)).select(*facts.columns, "_visit._size", "_visit._block")
+    return placed.join(blocks, [*keys, "_size", "_block"]).where(_within(F.col(point), F.col("_low"), F.col("_high")))
 
 
 def side_range_join(facts: DataFrame, sides: DataFrame, keys: Sequence[str], point: str = "parts",
-                    low: str = "low", high: str = "high", bucket_width: int = 100,
-                    max_buckets: int = 64) -> DataFrame:
+                    low: str = "low", high: str = "high", bucket_width: int = 100) -> DataFrame:
     """Pair each fact with every side of equal ``keys`` whose range holds the fact's point.
 
     Points and bounds are arrays of non-negative integers compared element by
-    element. A plain equi-join on ``keys`` would compare every fact of a long street
-    with every side of it, so the first element is bucketed as well: a closed side is
-    repeated once per bucket of width ``bucket_width`` that its range covers, and a
-    fact meets only the sides of its own bucket. Sides with an open bound, or covering
-    more than ``max_buckets`` buckets, are few; they go to one extra bucket per key,
-    which every fact also visits. So there is one join and one pass over the facts;
-    each side sits in exactly one bucket path, so each matching pair appears once.
-    Returns the fact columns plus the side columns, for every matching pair.
+    element; a NULL bound is open. Sides are cut into blocks (see ``side_blocks``), and
+    a fact meets only the blocks that hold its first number, so one equi-join finds
+    every matching pair once. Returns the fact columns plus the side columns.
     """
-    lo0 = F.get(F.col(low), 0)
-    hi0 = F.get(F.col(high), 0)
-    lo_b = F.floor(lo0 / bucket_width).cast("bigint")
-    hi_b = F.floor(hi0 / bucket_width).cast("bigint")
-    closed = F.col(low).isNotNull() & F.col(high).isNotNull()
-    # Inverted ranges can hold no point.
-    usable = sides.filter(~closed | (F.col(low) <= F.col(high)))
-    narrow_cond = closed & (hi_b - lo_b < max_buckets)
-    buckets = F.when(narrow_cond, F.sequence(lo_b, hi_b)).otherwise(F.array(F.lit(WIDE_BUCKET).cast("bigint")))
-    bucketed_sides = usable.withColumn("_bucket", F.explode(buckets))
-
     side_cols = [c for c in sides.columns if c not in keys]
-    own = F.floor(F.get(F.col(point), 0) / bucket_width).cast("bigint")
-    visits = F.array(own, F.lit(WIDE_BUCKET).cast("bigint"))
-    facts_b = facts.withColumn("_bucket", F.explode(visits))
-    cond = _within(F.col(point), F.col(low), F.col(high))
-    joined = facts_b.join(bucketed_sides, [*keys, "_bucket"], "inner").filter(cond)
+    joined = _join_blocks(facts, side_blocks(sides, low, high, bucket_width), keys, point, bucket_width)
     return joined.select(*facts.columns, *side_cols)
 
 
+def smallest_side(facts: DataFrame, sides: DataFrame, keys: Sequence[str], side_id: str, point: str = "parts",
+                  low: str = "low", high: str = "high", bucket_width: int = 100) -> DataFrame:
+    """Each fact with the ids of sides that hold its point, always including the smallest id.
+
+    Where blocks lie wholly inside several ranges, only the smallest id is kept before
+    the join. However many sides cover a street, a fact then meets one row per block
+    size, plus the sides that begin or end in its own bucket.
+    """
+    blocks = side_blocks(sides.select(*keys, side_id, low, high), low, high, bucket_width)
+    least = blocks.groupBy(*keys, "_size", "_block", "_low", "_high").agg(F.min(side_id).alias(side_id))
+    return _join_blocks(facts, least, keys, point, bucket_width).select(*facts.columns, side_id)
+
+
 def yearly_columns(counts: DataFrame, id_cols: Sequence[str], years: Sequence[int],
                    year_col: str = "year", count_col: str = "n", all_ids: DataFrame | None = None,
                    prefix: str = "c") -> DataFrame:
@@ -116,17 +146,19 @@ def trend_slope(columns: Sequence[str | Column], years: Sequence[int]) -> Column
 
 
 def grouped_slope(df: DataFrame, group_cols: Sequence[str], x_col: str, y_col: str,
-                  alias: str = "slope") -> DataFrame:
-    """Least-squares slope of ``y`` on ``x`` per group from exact sums.
+                  alias: str = "slope", count_alias: str = "points") -> DataFrame:
+    """Points per group, and the least-squares slope of ``y`` on ``x`` from exact sums.
 
-    NULL when a group has fewer than two points or constant x.
+    Rows lacking x or y are no points, but their group stays. The slope is NULL when a
+    group has fewer than two points or constant x.
     """
-    x = F.col(x_col).cast("decimal(38,6)")
-    y = F.col(y_col).cast("decimal(38,6)")
+    point = F.col(x_col).isNotNull() & F.col(y_col).isNotNull()
+    x = F.when(point, F.col(x_col)).cast("decimal(18,0)")
+    y = F.when(point, F.col(y_col)).cast("decimal(18,0)")
     agg = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
+        F.count_if(point).alias("_n"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
         F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"))
     num = F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy")
     den = F.col("_n") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when((F.col("_n") >= 2) & (den != 0), num.cast("double") / den.cast("double"))
-    return agg.select(*group_cols, slope.alias(alias))
+    return agg.select(*group_cols, F.col("_n").alias(count_alias), slope.alias(alias))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 import tallyflow
 
@@ -137,7 +137,7 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], values: Sequence[str],
 
         return arranged.mapInArrow(run, out)
 
-    part_schema = StructType([*out.fields]).add("_part", IntegerType())
+    part_schema = StructType([*out.fields]).add("_part", IntegerType()).add("_row", LongType())
     arranged = (data.repartitionByRange(*([partitions] if partitions else []), *keys, *values)
                 .sortWithinPartitions(*keys, *values))
 
@@ -146,29 +146,34 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], values: Sequence[str],
 
         index = TaskContext.get().partitionId()
         reduced = _reduce_sorted(_rows(batches, keys + values), nkeys, reducer, single_key, single_value)
-        return _batched(((*rec, index) for rec in reduced), part_schema)
+        return _batched(((*rec, index, row) for row, rec in enumerate(reduced)), part_schema)
 
     partials = arranged.mapInArrow(run_parts, part_schema)
     body = [c for c in names if c not in keys]
-    # At most one partial per key and task; sorted by task index they follow value order.
-    return reduce_groups(partials, keys, ["_part", *body],
-                         lambda key, parts: merge(key, (p[1:] for p in parts)),
+    # Sorted by task and row, partials follow value order and the order they were yielded in.
+    return reduce_groups(partials, keys, ["_part", "_row", *body],
+                         lambda key, parts: merge(key, (p[2:] for p in parts)),
                          out, partitions=partitions)
 
 
+#: Keys that a partition folds at once.
+KEYS_HELD = 200_000
+
+
 def combine_reduce(df: DataFrame, keys: Sequence[str], value: str, fn: Callable[[object, object], object],
                    schema: StructType | str) -> DataFrame:
     """Fold each key's non-null values with ``fn`` (associative and commutative).
 
     Output: the key columns and the folded value, typed by ``schema``. Each
-    partition folds its rows into one partial per key before the shuffle.
+    partition folds its rows before the shuffle and passes its partial results on
+    whenever it holds ``KEYS_HELD`` keys, so its memory is bounded.
     """
     keys = list(keys)
     out = _schema(schema, df)
     names = out.fieldNames()
     nkeys = len(keys)
 
-    def combine(batches):
+    def partial_folds(batches):
         acc: dict = {}
         for row in _rows(batches, [*keys, value]):
             v = row[nkeys]
@@ -176,9 +181,12 @@ def combine_reduce(df: DataFrame, keys: Sequence[str], value: str, fn: Callable[
                 continue
             k = row[:nkeys]
             acc[k] = fn(acc[k], v) if k in acc else v
-        return _batched(((*k, v) for k, v in acc.items()), out)
+            if len(acc) >= KEYS_HELD:
+                yield from ((*key, total) for key, total in acc.items())
+                acc.clear()
+        yield from ((*key, total) for key, total in acc.items())
 
-    partials = df.select(*keys, value).mapInArrow(combine, out)
+    partials = df.select(*keys, value).mapInArrow(lambda batches: _batched(partial_folds(batches), out), out)
 
     def fold(key, vals):
         it = iter(vals)

@@ -48,8 +48,9 @@ def usable_rows(census: DataFrame) -> DataFrame:
 def split_by_hash(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split`` ('train' or 'test') from a content hash cut at its ``train_share`` quantile.
 
-    Equal inputs give equal splits whatever the partitioning; identical repeated rows
-    land in the same split. The cut is one approximate-percentile aggregate (mergeable
+    All columns count, so rows that share only features and label spread over both
+    splits. Equal inputs give equal splits whatever the partitioning; identical
+    repeated rows land in the same split. The cut is one approximate-percentile aggregate (mergeable
     sketches), and only that single number goes to the driver.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
@@ -66,7 +67,7 @@ def fit_tree(census: DataFrame, max_depth: int = 5, max_bins: int = 32,
     Returns the split rows (with ``label`` and ``features``), the label indexer and the
     fitted model. The label list is the classifier's class list, one entry per class.
     """
-    kept = usable_rows(census.select(*FEATURES, LABEL))
+    kept = usable_rows(census)
     labels = [r[LABEL] for r in label_index(kept).orderBy("label_index").collect()]
     indexer = StringIndexerModel.from_labels(labels, inputCol=LABEL, outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -98,7 +99,7 @@ def income_label_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_tree_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tree_predictions(read_table(spark, data_dir, "census", [*FEATURES, LABEL]))
+    return tree_predictions(read_table(spark, data_dir, "census"))
 
 
 def income_tree_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.codes import COUNTY_TO_BOROCODE_AS_CODED
 from tallyflow.functions.parse import house_number_parts, is_house_number
 from tallyflow.functions.text import normalize_name
-from tallyflow.operators.ranges import dense_years, side_range_join, trend_slope, yearly_columns
+from tallyflow.operators.ranges import dense_years, side_range_join, smallest_side, trend_slope, yearly_columns
 from tallyflow.plans.tickets import (
     DUCK_SLOPE,
     DUCK_YEAR_SUMS,
@@ -35,7 +35,7 @@ from tallyflow.plans.tickets import (
     violations_clean,
     year_columns,
 )
-from tallyflow.sources.tables import read_folder, read_table
+from tallyflow.sources.tables import columns_by_header, read_csv, read_folder, read_table
 
 BOUNDS = ["l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"]
 SIDE_KEYS = ["street", "borocode", "side"]
@@ -109,7 +109,7 @@ def matched_ticket_counts(kept: DataFrame, sides: DataFrame) -> DataFrame:
     """
     point_key = ["street", "borocode", "house_number", "year"]
     points = ticket_points(kept.groupBy(*point_key).agg(F.count(F.lit(1)).alias("n")))
-    pairs = side_range_join(points, sides, SIDE_KEYS)
+    pairs = smallest_side(points, sides, SIDE_KEYS, "physical_id")
     best = pairs.groupBy(*point_key).agg(F.min("physical_id").alias("physical_id"), F.max("n").alias("n"))
     return best.select("physical_id", "year", F.col("n").cast("bigint").alias("n"))
 
@@ -181,6 +181,41 @@ def segment_violation_trend_coded_job(spark: SparkSession, data_dir: str) -> Dat
     return segment_violation_trend_coded(*_inputs(spark, data_dir))
 
 
+def unplaced_tickets(violations: DataFrame, centerline: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """Streets with tickets that no segment side holds: tickets, how many are unplaced, and why.
+
+    ``street_known`` tells whether the street and borough have a usable side at all, so
+    that only the house number failed. Addresses are matched once, not per ticket.
+    """
+    street, sides = ["street", "borocode"], centerline_sides(centerline)
+    address = [*street, "house_number"]
+    points = ticket_points(violations_clean(violations, years).groupBy(*address).agg(F.count(F.lit(1)).alias("n")))
+    placed = smallest_side(points, sides, SIDE_KEYS, "physical_id").select(*address, F.lit(True).alias("placed")).distinct()
+    totals = points.join(placed, address, "left").groupBy(*street).agg(
+        F.sum("n").alias("tickets"), F.sum(F.when(F.col("placed"), 0).otherwise(F.col("n"))).alias("unplaced"))
+    known = sides.select(*street, F.lit(True).alias("known")).distinct()
+    return (totals.where("unplaced > 0").join(known, street, "left")
+            .select(*street, "tickets", "unplaced", F.coalesce("known", F.lit(False)).alias("street_known")))
+
+
+def unplaced_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unplaced_tickets(*_inputs(spark, data_dir))
+
+
+def published_files(spark: SparkSession, ticket_folder: str, centerline_file: str) -> tuple[DataFrame, DataFrame]:
+    """Ticket and street CSV files under their published headers, as the trend's two inputs.
+
+    Only the columns that the trend uses are needed, in any order; fields may hold line
+    breaks. Empty fields are null.
+    """
+    tickets = columns_by_header(read_folder(spark, ticket_folder, "csv", multiLine=True), TICKET_FIELDS[1:])
+    streets = columns_by_header(read_csv(spark, centerline_file, multiline=True),
+                                ["physical_id", "full_stree", "st_label", "borocode", *BOUNDS])
+    return (tickets.withColumn("summons_number", F.lit(None).cast("bigint")),
+            streets.withColumn("physical_id", F.col("physical_id").try_cast("bigint"))
+            .withColumn("borocode", F.col("borocode").try_cast("int")))
+
+
 def trend_lines(trend: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """The trend as output lines ``physical_id,c2015,...,c2019,slope``, ordered by segment id."""
     fields = [F.col(c).cast("string") for c in ["physical_id", *year_columns(years), "slope"]]
@@ -212,13 +247,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--overwrite", action="store_true", help="replace the output folder if it exists")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("segment-trend").getOrCreate()
-    tickets = read_folder(spark, args.tickets, args.format)
     if args.format == "csv":
-        centerline = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
-            args.centerline).withColumn("physical_id", F.col("physical_id").cast("bigint")).withColumn(
-            "borocode", F.col("borocode").cast("int"))
+        tickets, centerline = published_files(spark, args.tickets, args.centerline)
     else:
-        centerline = spark.read.parquet(args.centerline)
+        tickets, centerline = read_folder(spark, args.tickets), spark.read.parquet(args.centerline)
     build = segment_violation_trend_coded if args.coded else segment_violation_trend
     write_trend_lines(build(tickets, centerline), args.out, mode="overwrite" if args.overwrite else "errorifexists")
 
@@ -310,6 +342,18 @@ m AS (
 SELECT CAST(count(*) AS BIGINT) AS total FROM m
 """
 
+UNPLACED_TICKETS_SQL = f"""
+WITH {duck_kept_tickets()}, {_duck_sides(True)}, {_DUCK_POINTS},
+m AS (
+  SELECT DISTINCT tkp.tid
+  FROM tkp JOIN sides s ON s.street = tkp.street AND s.borocode = tkp.borocode AND s.side = tkp.side
+   AND s.low <= tkp.parts AND tkp.parts <= s.high
+)
+SELECT street, borocode, CAST(count(*) AS BIGINT) AS tickets, CAST(count(*) - count(m.tid) AS BIGINT) AS unplaced,
+       (street, borocode) IN (SELECT (street, borocode) FROM sides) AS street_known
+FROM tkp LEFT JOIN m USING (tid) GROUP BY street, borocode HAVING count(*) > count(m.tid)
+"""
+
 _OPEN_OK = {b: f"({b} IS NULL OR {b} = '-' OR regexp_full_match({b}, '[0-9]+(-[0-9]+)*'))" for b in BOUNDS}
 
 

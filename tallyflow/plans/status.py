@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import strip_space
@@ -48,6 +48,32 @@ def expand_status_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_status_items(read_table(spark, data_dir, "service_status", ["status_id", "value"]))
 
 
+def line_delay_spells(status: DataFrame, word: str = "Delays") -> DataFrame:
+    """Unbroken runs of delay reports per line: when each began and ended, and its reports.
+
+    A record counts for every line it lists. Of several records of a line at one
+    instant, the latest posted decides; records without an instant are left out. A
+    spell ends with the line's next record, or not yet.
+    """
+    halves = F.split(F.col("value"), SEPARATOR, -1)
+    listed = (status.where((F.size(halves) == 2) & F.col("posted_at").isNotNull())
+              .select("status_id", "posted_at", F.get(halves, 1).contains(word).alias("late"),
+                      F.explode(F.split(F.get(halves, 0), ",", -1)).alias("piece"))
+              .withColumn("item", strip_space("piece")).where("item != ''"))
+    records = listed.groupBy("item", "posted_at").agg(F.max_by("late", "status_id").alias("late"))
+    line = Window.partitionBy("item").orderBy("posted_at")
+    marked = records.select("item", "posted_at", "late", F.lead("posted_at").over(line).alias("next"),
+                            F.sum(F.when(F.col("late"), 0).otherwise(1)).over(line).alias("spell"))
+    return (marked.where("late").groupBy("item", "spell")
+            .agg(F.min("posted_at").alias("began"), F.max(F.struct("posted_at", "next")).alias("last"),
+                 F.count(F.lit(1)).alias("reports"))
+            .select("item", "began", F.col("last.next").alias("ended"), "reports"))
+
+
+def line_delay_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_delay_spells(read_table(spark, data_dir, "service_status", ["status_id", "posted_at", "value"]))
+
+
 def status_item_counts(status: DataFrame) -> DataFrame:
     """Entries per (item, status), both stripped of surrounding white space, case kept."""
     e = status_entries(status).select(strip_space("item").alias("item"), strip_space("status").alias("status"))
@@ -87,3 +113,18 @@ SELECT regexp_replace(item, '^\s+|\s+$', '', 'g') AS item, regexp_replace(status
        count(*) AS entries
 FROM entries GROUP BY 1, 2
 """
+
+LINE_DELAY_SPELLS_SQL = """
+WITH p AS (
+  SELECT status_id, posted_at, contains(string_split(value, ' : ')[2], 'Delays') AS late,
+         trim(unnest(string_split(string_split(value, ' : ')[1], ','))) AS item
+  FROM service_status WHERE len(string_split(value, ' : ')) = 2 AND posted_at IS NOT NULL
+),
+r AS (SELECT item, posted_at, arg_max(late, status_id) AS late FROM p WHERE item <> '' GROUP BY 1, 2),
+m AS (
+  SELECT *, lead(posted_at) OVER w AS next, row_number() OVER w - row_number() OVER (PARTITION BY item, late ORDER BY posted_at) AS spell
+  FROM r WINDOW w AS (PARTITION BY item ORDER BY posted_at)
+)
+SELECT item, min(posted_at) AS began, arg_max(struct_pack(n := next), posted_at).n AS ended, count(*) AS reports
+FROM m WHERE late GROUP BY item, spell
+"""

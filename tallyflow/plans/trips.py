@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import utc_date, utc_hour, utc_weekday
@@ -39,7 +39,8 @@ def trips_by_weekday_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_trip_per_day(trips: DataFrame) -> DataFrame:
     """The complete record of the earliest-starting trip of each UTC calendar day."""
-    return first_per_group(trips.select(*TRIP_COLUMNS), utc_date("starttime"), "day", FIRST_TRIP_ORDER)
+    return first_per_group(trips.select(*TRIP_COLUMNS), utc_date("starttime"), "day", FIRST_TRIP_ORDER,
+                           few_groups=True)
 
 
 def first_trip_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,33 @@ def dock_delta(event: str = "event") -> F.Column:
     return out
 
 
+def dock_log_trips(events: DataFrame) -> DataFrame:
+    """Each undocking with the docking that ended it, or nulls when the log lacks the end.
+
+    A trip ends at the bike's next later dock unless another undock comes in between.
+    Events are first reduced to one row per bike and instant; one pass from the latest
+    to the earliest then carries the next dock and the next undock along.
+    """
+    out, back = F.col("event") == "undock", F.col("event") == "dock"
+    instants = events.where(out | back).groupBy("bikeid", "time").agg(
+        F.collect_set(F.when(out, F.struct("station_id"))).alias("starts"),
+        F.max(back).alias("docked"), F.min(F.when(back, F.col("station_id"))).alias("dock_station"))
+    later = Window.partitionBy("bikeid").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = instants.select(
+        "bikeid", "time", "starts",
+        F.min(F.when(F.col("docked"), F.struct("time", "dock_station"))).over(later).alias("dock"),
+        F.min(F.when(F.size("starts") > 0, F.col("time"))).over(later).alias("next_out"))
+    ended = F.col("next_out").isNull() | (F.col("next_out") >= F.col("dock.time"))
+    return ends.select(
+        "bikeid", F.col("time").alias("undocked_at"), F.explode("starts").alias("start"),
+        F.when(ended, F.col("dock.time")).alias("docked_at"), F.when(ended, F.col("dock.dock_station")).alias("end_station_id"),
+    ).select("bikeid", "undocked_at", F.col("start.station_id").alias("start_station_id"), "docked_at", "end_station_id")
+
+
+def dock_log_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dock_log_trips(read_table(spark, data_dir, "dock_events"))
+
+
 def peak_active_bikes(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Highest running count of bikes out: 'undock' +1, 'dock' -1, other events 0."""
     return running_peak(events.select("time", dock_delta().alias("d")), "time", "d", bucket_seconds)
@@ -106,3 +134,17 @@ i AS (SELECT t, sum(d) AS d FROM e GROUP BY t),
 r AS (SELECT sum(d) OVER (ORDER BY t ROWS UNBOUNDED PRECEDING) AS run FROM i)
 SELECT CAST(greatest(coalesce(max(run), 0), 0) AS BIGINT) AS peak FROM r
 """
+
+DOCK_LOG_TRIPS_SQL = """
+WITH e AS (SELECT DISTINCT time, bikeid, station_id, event FROM dock_events WHERE event IN ('undock', 'dock')),
+t AS (
+  SELECT u.bikeid, u.time AS undocked_at, u.station_id AS start_station_id,
+         (SELECT min(d.time) FROM e d WHERE d.event = 'dock' AND d.bikeid = u.bikeid AND d.time > u.time) AS dock,
+         (SELECT min(o.time) FROM e o WHERE o.event = 'undock' AND o.bikeid = u.bikeid AND o.time > u.time) AS out
+  FROM e u WHERE u.event = 'undock'
+),
+k AS (SELECT * EXCLUDE (dock, out), CASE WHEN out IS NULL OR out >= dock THEN dock END AS docked_at FROM t)
+SELECT k.*, (SELECT min(d.station_id) FROM e d WHERE d.event = 'dock' AND d.bikeid = k.bikeid AND d.time = k.docked_at)
+  AS end_station_id
+FROM k
+"""

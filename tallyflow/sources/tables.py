@@ -8,6 +8,7 @@ lines.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 def read_folder(spark: SparkSession, folder: str, fmt: str = "parquet",
                 schema: StructType | None = None, glob: str | None = None,
                 **options) -> DataFrame:
-    """Read every file of a folder as one table (Parquet, or CSV with a header)."""
+    """Read every file of a folder as one table (Parquet, or CSV with a header).
+
+    Pass ``multiLine=True`` for CSV whose quoted fields hold line breaks; such files
+    are not split.
+    """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"')
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(folder)
@@ -44,8 +49,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     An explicit ``schema`` is the default way: inference costs a pass over the data
     and turns codes such as ``007`` into numbers. ``multiline`` allows quoted fields
     holding newlines (such files cannot be split). ``drop_malformed`` drops rows with
-    the wrong field count; it turns off CSV column pruning so that every field is
-    checked, not only the selected ones.
+    the wrong field count; this reader then parses every field, not only the selected
+    ones.
     """
     reader = spark.read.option("header", True).option("escape", '"')
     if schema is not None:
@@ -55,11 +60,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     if multiline:
         reader = reader.option("multiLine", True)
     if drop_malformed:
-        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-        reader = reader.option("mode", "DROPMALFORMED")
+        reader = reader.option("mode", "DROPMALFORMED").option("columnPruning", False)
     return reader.csv(path)
 
 
+def columns_by_header(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns ``names``, found by header whatever its case, spaces and underscores."""
+    found = {re.sub("[^a-z0-9]", "", column.lower()): column for column in df.columns}
+    return df.select(*(df[f"`{found[name.replace('_', '')]}`"].alias(name) for name in names))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path``, with the file it came from.
 

@@ -6,8 +6,9 @@ from tallyflow.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(cores="*", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    session = local_session(cores="*", shuffle_partitions=8, extra=shared)
     yield session
 
 

@@ -118,7 +118,7 @@ def test_first_per_group_ties_and_nulls(spark):
     for r in rows:
         if r[0] not in want or order_key(r) < order_key(want[r[0]]):
             want[r[0]] = r
-    for limit in (10, 0):
-        out = first_per_group(df, F.col("g"), "grp", ["t", "name", "n"], broadcast_limit=limit)
+    for few in (True, False):
+        out = first_per_group(df, F.col("g"), "grp", ["t", "name", "n"], few_groups=few)
         got = {r["grp"]: (r["g"], r["t"], r["name"], r["n"]) for r in out.collect()}
-        assert got == want, limit
+        assert got == want, few
