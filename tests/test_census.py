@@ -53,3 +53,11 @@ def test_tree_learns_a_separable_rule(spark):
     assert fit["train"]["rows"] + fit["test"]["rows"] == 800
     again = {r["split"]: r["rows"] for r in census.tree_accuracy(census.tree_predictions(df)).collect()}
     assert again == {k: v["rows"] for k, v in fit.items()}
+
+
+def test_common_values_appear_in_both_splits(spark):
+    from tallyflow.plans.census import split_by_hash
+
+    rows = spark.range(20000).selectExpr("30 AS age", "9 AS education_num", "'<=50K' AS category", "id AS fnlwgt")
+    counts = {r.split: r["count"] for r in split_by_hash(rows).groupBy("split").count().collect()}
+    assert abs(counts["train"] / 20000 - 0.7) < 0.01 and counts["test"] > 0

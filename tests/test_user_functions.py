@@ -103,3 +103,28 @@ def test_chained_first_occurrence_splits_hot_word(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == want
+
+
+def test_merge_sees_rows_in_the_order_they_were_yielded(spark):
+    from tallyflow.operators.userfuncs import reduce_groups
+
+    def descending(key, values):
+        yield from ((n,) for n in range(sum(1 for _ in values), 0, -1))
+
+    def joined(key, parts):
+        yield (int("".join(str(n) for n, in parts)),)
+
+    rows = spark.createDataFrame([("a", i) for i in range(6)], "k string, v int")
+    partial = reduce_groups(rows, ["k"], ["v"], descending, "k string, n long", merge=joined, partitions=1)
+    assert partial.first().n == 654321
+
+
+def test_combiner_passes_partial_results_on(spark, monkeypatch):
+    import operator
+
+    from tallyflow.operators import userfuncs
+
+    monkeypatch.setattr(userfuncs, "KEYS_HELD", 3)
+    rows = spark.range(1000).selectExpr("id % 17 AS k", "1L AS v")
+    got = userfuncs.combine_reduce(rows, ["k"], "v", operator.add, "k long, n long").collect()
+    assert {r.k: r.n for r in got} == {k: len(range(k, 1000, 17)) for k in range(17)}
