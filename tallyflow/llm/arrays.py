@@ -27,6 +27,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_kept: dict = {}
+
+
+def kept(key, make: Callable):
+    """What this worker keeps from task to task under ``key``, made when first asked for.
+
+    A worker holds one such thing at a time: asking for another drops it, so the word
+    tables of different operators never add up in memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class Slots(dict):
     """Numbers words in the order they first appear; ``fresh`` lists the new ones.
 

@@ -9,6 +9,7 @@ costs a penalty, so single odd words do not break a span.
 from __future__ import annotations
 
 import re
+import uuid
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import Slots, batches_of_texts, starts_of, summed_table
+from tallyflow.llm.arrays import Slots, batches_of_texts, kept, starts_of, summed_table
 from tallyflow.sources.tables import read_table
 
 #: Where the letters of a script begin; a script ends where the next entry begins.
@@ -35,8 +36,10 @@ GROUPS = 1 << 16
 LEAST_SHARE = 0.02
 SWITCH_PENALTY = 6.0
 #: Entries of the table of word scores that a worker keeps.
-SCORES_KEPT = 4_000_000
+SCORES_KEPT = 2_000_000
 BATCH_BYTES = 1 << 24
+#: Words whose letter groups are in memory at once.
+WORDS_AT_ONCE = 50_000
 NO_LANGUAGE = {"lang": "und", "score": 0.0, "spans": []}
 
 
@@ -119,19 +122,22 @@ def train_languages(docs: DataFrame) -> LanguageModel:
 
     def count(batches):
         table = np.zeros((len(languages), width))
-        slots = Slots()
+        slots = kept("language words", Slots)
         for batch in batches:
             for a, b in batches_of_texts(batch["text"], BATCH_BYTES):
                 slots.restart()
                 rows = batch.slice(a, b - a)
                 codes = [slots.codes(WORD.findall(text.lower())) for text in rows["text"].to_pylist()]
-                groups, owners, scripts = letter_groups(slots.fresh)
                 langs = np.array([languages.index(lang) for lang in rows["lang"].to_pylist()])
-                for lang in np.unique(langs):
-                    met = np.concatenate([codes[i] for i in np.flatnonzero(langs == lang)])
-                    times = np.bincount(met, minlength=len(slots)).astype(float)
-                    table[lang, :GROUPS] += np.bincount(groups, times[owners], GROUPS)
-                    table[lang, GROUPS:] += np.bincount(scripts, times, len(SCRIPTS))
+                times = {lang: np.bincount(np.concatenate([codes[i] for i in np.flatnonzero(langs == lang)]),
+                                           minlength=len(slots)) for lang in np.unique(langs)}
+                for first in range(0, len(slots), WORDS_AT_ONCE):
+                    groups, owners, scripts = letter_groups(slots.fresh[first:first + WORDS_AT_ONCE])
+                    for lang, counts in times.items():
+                        counts = counts[first:first + WORDS_AT_ONCE]
+                        table[lang, :GROUPS] += np.bincount(groups, counts[owners], GROUPS)
+                        table[lang, GROUPS:] += np.bincount(scripts, counts, len(SCRIPTS))
+        slots.restart()
         return table.astype(np.int64)
 
     table = summed_table(docs, count, len(languages) * width).reshape(len(languages), width)
@@ -164,9 +170,9 @@ class Labeller:
         codes = [self.slots.codes(WORD.findall(text.lower()) if text else ()) for text in texts]
         fresh = self.slots.fresh
         known = len(self.slots) - len(fresh)
-        scores, admitted = self.model.score_words(fresh)
-        self.scores = np.concatenate([self.scores[:known], scores])
-        self.admitted = np.concatenate([self.admitted[:known], admitted])
+        parts = [self.model.score_words(fresh[i:i + WORDS_AT_ONCE]) for i in range(0, len(fresh), WORDS_AT_ONCE)]
+        self.scores = np.concatenate([self.scores[:known], *(scores for scores, _ in parts)])
+        self.admitted = np.concatenate([self.admitted[:known], *(admitted for _, admitted in parts)])
         self.letters = np.concatenate([self.letters[:known], np.fromiter(map(len, fresh), float)])
         fresh.clear()
 
@@ -201,10 +207,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     """
     docs = docs.drop("language")
     place = docs.columns.index("text")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def label(batches):
-        labeller = Labeller(shared.value, penalty)
+        labeller = kept(name, lambda: Labeller(shared.value, penalty))
         for batch in batches:
             texts, rows = batch.column(place), []
             for a, b in batches_of_texts(texts, BATCH_BYTES):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import Slots, batches_of_texts, materialize, starts_of, summed_table
+from tallyflow.llm.arrays import Slots, batches_of_texts, kept, materialize, starts_of, summed_table
 from tallyflow.llm.components import connected_components
 from tallyflow.sources.tables import read_table
 
@@ -75,7 +75,7 @@ class ShingleSets:
 
 def _each_set(batches, n: int):
     """(batch rows, their sets) for parts of bounded size."""
-    shingles = ShingleSets(n)
+    shingles = kept(("shingles", n), lambda: ShingleSets(n))
     for batch in batches:
         texts = batch["text"]
         for a, b in batches_of_texts(texts):

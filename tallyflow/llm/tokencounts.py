@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.llm.arrays import Slots, batches_of_texts, starts_of
+from tallyflow.llm.arrays import Slots, batches_of_texts, kept, starts_of
 from tallyflow.llm.wordids import tokenizer_file
 from tallyflow.sources.tables import read_table
 
@@ -27,8 +27,6 @@ SPACE = "▁"
 PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 NONE = np.iinfo(np.int32).max
 
-_loaded: dict[bytes, PieceCounter] = {}
-
 
 class PieceCounter:
     """Merge tables of one vocabulary, and the counts of the pre-tokens met so far."""
@@ -149,10 +147,7 @@ class PieceCounter:
 
 def piece_counter(model: bytes) -> PieceCounter:
     """The worker's own counter for this vocabulary, kept from task to task."""
-    if model not in _loaded:
-        _loaded.clear()
-        _loaded[model] = PieceCounter(model)
-    return _loaded[model]
+    return kept(("counts", model), lambda: PieceCounter(model))
 
 
 def token_counts(docs: DataFrame, model: bytes, limit: int = TOKEN_LIMIT) -> DataFrame:

@@ -13,6 +13,8 @@ import re
 from array import array
 from pathlib import Path
 
+from tallyflow.llm.arrays import kept
+
 #: A worker remembers up to twice as many distinct words: those met lately and those before.
 WORDS_KEPT = 500_000
 #: Words longer than this are encoded but not remembered.
@@ -25,8 +27,6 @@ MARKS = r"[!-&(-/:;=-@\[-`{-~]*"
 LATIN_WORD = re.compile(f"({MARKS})([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)({MARKS})")
 PROBES = ("One  two\n\nThree, four's", " Straße\tÉTÉ 12a ", "x y Z ...! <|endoftext|>", "")
 
-_loaded: dict[bytes, WordIds] = {}
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The contents of a vocabulary file; the folder defaults to $TOKENIZER_DIR."""
@@ -92,7 +92,4 @@ class WordIds(dict):
 
 def word_ids(vocabulary: bytes) -> WordIds:
     """The worker's own encoder for this vocabulary, kept from task to task."""
-    if vocabulary not in _loaded:
-        _loaded.clear()
-        _loaded[vocabulary] = WordIds(vocabulary)
-    return _loaded[vocabulary]
+    return kept(("ids", vocabulary), lambda: WordIds(vocabulary))
