@@ -25,7 +25,7 @@ from tallyflow.llm.arrays import Slots, batches_of_texts, kept, materialize, sta
 from tallyflow.llm.components import connected_components
 from tallyflow.sources.tables import read_table
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 #: Buckets that estimate how common an n-gram is. They set the order of columns, not the result.
 FREQUENCIES = 1 << 20
 #: Buckets of the small histogram that bounds the difference of two sets.
