@@ -16,7 +16,7 @@ from pathlib import Path
 from tallyflow.llm.arrays import kept
 
 #: A worker remembers up to twice as many distinct words: those met lately and those before.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 400_000
 #: Words longer than this are encoded but not remembered.
 LONGEST_KEPT = 64
 #: Separators for str.split() that tokenizers treat as ordinary characters.
