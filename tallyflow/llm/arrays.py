@@ -38,6 +38,7 @@ def kept(key, make: Callable):
     """
     if key not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[key] = make()
     return _kept[key]
 

@@ -36,8 +36,8 @@ GROUPS = 1 << 16
 LEAST_SHARE = 0.02
 SWITCH_PENALTY = 6.0
 #: Entries of the table of word scores that a worker keeps.
-SCORES_KEPT = 2_000_000
-BATCH_BYTES = 1 << 24
+SCORES_KEPT = 1_000_000
+BATCH_BYTES = 1 << 23
 #: Words whose letter groups are in memory at once.
 WORDS_AT_ONCE = 50_000
 NO_LANGUAGE = {"lang": "und", "score": 0.0, "spans": []}
