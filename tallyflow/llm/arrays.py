@@ -14,6 +14,21 @@ from tallyflow.session import scratch_path
 
 #: Entries of a summed table that travel in one row of its shuffle.
 SLICE = 1 << 14
+#: Bytes of rows that travel to a Python worker, and back, in one batch.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
+    """``df.mapInArrow`` in small batches, so that long texts don't fill a task's memory.
+
+    Spark reads the batch size from the session when the result is computed, so the
+    setting stays. A value that the application was started with is left alone.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -109,7 +124,7 @@ def summed_table(df: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], np.
 
     schema = "at long, counts binary"
     total = np.zeros(size, np.int64)
-    slices = df.mapInArrow(partial, schema).repartition("at").mapInArrow(add, schema)
+    slices = map_batches(df, partial, schema).repartition("at").mapInArrow(add, schema)
     for row in slices.toLocalIterator():
         values = np.frombuffer(row.counts, "<i8")
         total[row.at:row.at + len(values)] = values

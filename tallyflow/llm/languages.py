@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import Slots, batches_of_texts, kept, starts_of, summed_table
+from tallyflow.llm.arrays import Slots, batches_of_texts, kept, map_batches, starts_of, summed_table
 from tallyflow.sources.tables import read_table
 
 #: Where the letters of a script begin; a script ends where the next entry begins.
@@ -222,7 +222,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     batch_type = pa.struct({"lang": pa.string(), "score": pa.float64(),
                             "spans": pa.list_(pa.struct({"lang": pa.string(), "words": pa.int64()}))})
     schema = docs.withColumn("language", F.lit(None).cast(LANGUAGE)).schema
-    return docs.mapInArrow(label, schema)
+    return map_batches(docs, label, schema)
 
 
 def held_out() -> Column:

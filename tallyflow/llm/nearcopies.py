@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import Slots, batches_of_texts, kept, materialize, starts_of, summed_table
+from tallyflow.llm.arrays import Slots, batches_of_texts, kept, map_batches, materialize, starts_of, summed_table
 from tallyflow.llm.components import connected_components
 from tallyflow.sources.tables import read_table
 
@@ -109,8 +109,8 @@ def shingle_table(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
                 pa.array(histograms, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rarest)))],
                 ["doc_id", "n_shingles", "set_id", "histogram", "rarest"])
 
-    return materialize(docs.mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id binary, histogram binary, rarest array<long>"), "shingles")
+    return materialize(map_batches(
+        docs, describe, "doc_id long, n_shingles long, set_id binary, histogram binary, rarest array<long>"), "shingles")
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -132,7 +132,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
         for rows, sets in _each_set(chosen, n):
             yield pa.record_batch([rows["doc_id"], pa.array([grams.tobytes() for grams in sets], pa.binary())], ["doc_id", "grams"])
 
-    return materialize(docs.where("doc_id is not null").mapInArrow(pick, "doc_id long, grams binary"), "sets")
+    return materialize(map_batches(docs.where("doc_id is not null"), pick, "doc_id long, grams binary"), "sets")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

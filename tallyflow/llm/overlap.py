@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import batches_of_texts, starts_of
+from tallyflow.llm.arrays import batches_of_texts, map_batches, starts_of
 from tallyflow.sources.tables import read_table
 
 WINDOW = 10
@@ -161,8 +161,8 @@ def find_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     none = F.lit(None).cast(OVERLAP)
     found = docs.withColumn("overlap", none)
     for block in benchmark_blocks(items, window):
-        found = found.mapInArrow(_scan(docs.sparkSession.sparkContext.broadcast(block), docs.columns.index("text")),
-                                 found.schema)
+        scan = _scan(docs.sparkSession.sparkContext.broadcast(block), docs.columns.index("text"))
+        found = map_batches(found, scan, found.schema)
     return found
 
 

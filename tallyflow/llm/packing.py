@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import materialize
+from tallyflow.llm.arrays import map_batches, materialize
 from tallyflow.llm.tokenfiles import END_ID, VOCABULARY
 from tallyflow.llm.wordids import tokenizer_file, word_ids
 from tallyflow.sources.tables import read_table
@@ -63,7 +63,7 @@ def document_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: i
             yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)] if rows
                                   else [pa.array([], pa.int64())] * 8, NAMES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, ", ".join(f"{n} long" for n in NAMES))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, ", ".join(f"{n} long" for n in NAMES))
 
 
 NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "share", "part", "rank"]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import batches_of_texts, starts_of, summed_table
+from tallyflow.llm.arrays import batches_of_texts, map_batches, starts_of, summed_table
 from tallyflow.sources.tables import read_table
 
 #: The most frequent words; all others are one unknown word.
@@ -38,7 +38,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                     met.update((text or b"").lower().split())
                 yield pa.record_batch([pa.array(list(met), pa.binary()), pa.array(list(met.values()), pa.int64())], ["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_batches(docs.select("text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class WordPairs(NamedTuple):
@@ -115,7 +115,7 @@ def score_relevance(docs: DataFrame, target: DataFrame) -> DataFrame:
                     [rows["doc_id"], pa.array(lengths), *(pa.array(x, mask=empty) for x in (*losses, losses[0] - losses[1]))],
                     ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
-    return docs.mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    return map_batches(docs, score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
 
 
 def relevance_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.llm.arrays import plain
+from tallyflow.llm.arrays import map_batches, plain
 from tallyflow.sources.tables import read_table
 
 ASSIGN = plain(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -147,8 +147,9 @@ def secret_report(docs: DataFrame) -> DataFrame:
                  pa.array([",".join(x) for x in shown], pa.string()), counts[3]],
                 ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_checked"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        report, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_checked long")
+    return map_batches(
+        docs.select("doc_id", "text"), report,
+        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_checked long")
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([texts if i == place else column for i, column in enumerate(batch.columns)],
                                   batch.schema.names)
 
-    return docs.mapInArrow(rewrite, docs.schema)
+    return map_batches(docs, rewrite, docs.schema)
 
 
 def secret_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

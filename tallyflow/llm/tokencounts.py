@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.llm.arrays import Slots, batches_of_texts, kept, starts_of
+from tallyflow.llm.arrays import Slots, batches_of_texts, kept, map_batches, starts_of
 from tallyflow.llm.wordids import tokenizer_file
 from tallyflow.sources.tables import read_table
 
@@ -167,8 +167,8 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = TOKEN_LIMIT) -> Dat
             yield pa.record_batch([batch["doc_id"], sizes, pa.array(counts), pa.array(counts > limit)],
                                   ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    return map_batches(
+        docs.select("doc_id", "text"), count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
 
 
 def token_counts_job(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:

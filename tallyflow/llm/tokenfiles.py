@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.llm.arrays import map_batches
 from tallyflow.llm.wordids import tokenizer_file, word_ids
 from tallyflow.session import scratch_path
 from tallyflow.sources.tables import read_table
@@ -59,7 +60,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end_id: int
 
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    (ordered.mapInArrow(encode, "doc_id long, part int, part_start long, n_tokens long, ids array<int>")
+    (map_batches(ordered, encode, "doc_id long, part int, part_start long, n_tokens long, ids array<int>")
      .write.options(**LAYOUT).parquet(path))
 
 
@@ -93,8 +94,9 @@ def token_file_digests(spark: SparkSession, path: str) -> DataFrame:
                                   ["doc_id", "part", "part_start", "n_tokens", "ids_crc32"])
 
     stored = spark.read.parquet(path)
-    rows = stored.select("doc_id", "part", "part_start", "ids").mapInArrow(
-        digest, "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
+    rows = map_batches(
+        stored.select("doc_id", "part", "part_start", "ids"), digest,
+        "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
     return _with_start(rows, stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
