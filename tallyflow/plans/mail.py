@@ -1,4 +1,4 @@
-"""Mail headers: in-house edges by display name, reciprocal and directed contacts, name collisions."""
+"""Mail headers: in-house edges by display name, contacts, their ranks, and name collisions."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import display_name
-from tallyflow.operators.pairs import pair_directions
+from tallyflow.operators.pairs import link_ranks, pair_directions
 from tallyflow.sources.tables import read_table
 
 IN_HOUSE_DOMAIN = "@corvane.example"
@@ -48,6 +48,19 @@ def reciprocal_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_relations(read_table(spark, data_dir, "mail_headers"), include_directed=False)
 
 
+def contact_rank(headers: DataFrame, domain: str = IN_HOUSE_DOMAIN) -> DataFrame:
+    """How central each in-house person is: mail from central people counts more.
+
+    Repeated mail is one link and mail between equal names is none, so people
+    without other links are left out.
+    """
+    return link_ranks(mail_edges(headers, domain), "sender_name", "recipient_name").withColumnRenamed("id", "name")
+
+
+def contact_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contact_rank(read_table(spark, data_dir, "mail_headers"))
+
+
 def display_name_collisions(headers: DataFrame, domain: str = IN_HOUSE_DOMAIN) -> DataFrame:
     """Display names given by two or more distinct in-house addresses, with those addresses sorted.
 
