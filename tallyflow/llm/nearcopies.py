@@ -194,7 +194,7 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5
     classes = (table.where("doc_id is not null and set_id is not null")
                .groupBy("set_id").agg(F.min("doc_id").alias("first")))
     alone = table.select("set_id", F.col("doc_id").alias("first"), "n_shingles", "histogram", "rarest").join(
-        classes, ["set_id", "first"]).dropDuplicates(["set_id"])
+        classes, ["set_id", "first"]).dropDuplicates(["set_id", "first"])
     columns = alone.select(F.col("first").alias("doc"), F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("at", "gram"))
 
     groups = columns.select("gram", F.struct(F.col("size").alias("n"), "at", "doc").alias("row"))
