@@ -2,6 +2,7 @@
 
 import os
 import random
+import random
 import zlib
 
 import numpy as np
@@ -29,13 +30,21 @@ def ids(library, text):
 
 def test_word_ids_equal_the_library(vocabulary, library):
     encoder = WordIds(vocabulary)
-    assert encoder.by_word and encoder.by_model
+    assert encoder.by_word and encoder.by_piece
     marks = [chr(c) for c in range(1, 0x3000) if chr(c).isspace()] + ["\x00", "́", "İ", "Σ", "ſ", "​", "'s", ".,", "<|"]
     for mark in marks:
         for text in (f"ab{mark}cd", f"Ab {mark}cd{mark} 12", mark):
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids(library, text), repr(text)
 
 
+def test_latin_texts_equal_the_library(vocabulary, library):
+    encoder, pick = WordIds(vocabulary), random.Random(7)
+    characters = [chr(code) for code in range(1, 256)] + list("  strevmld,.19") * 8
+    for _ in range(3000):
+        text = "".join(pick.choices(characters, k=pick.randint(0, 30)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids(library, text), repr(text)
+
+
 def test_token_files_round_trip(spark, vocabulary, library, tmp_path):
     docs = documents(spark, ODD_TEXTS).withColumnRenamed("source", "part")
     path = str(tmp_path / "tokens")
