@@ -1,7 +1,9 @@
 """Language labels, document scores, vector search and URL rules."""
 
 import itertools
+import math
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -59,6 +61,30 @@ def test_relevance_of_odd_rows(spark):
     assert relevance.score_relevance(docs.where("doc_id < 0"), docs).count() == 0
 
 
+def test_relevance_counts_every_word_and_pair(spark):
+    random = np.random.default_rng(3)
+    rare = [f"w{i}" for i in range(70_000)]
+    picks = np.concatenate([np.arange(70_000).repeat(2), random.zipf(1.3, 60_000) % 3000])
+    texts = [" ".join(rare[i] for i in part) for part in np.array_split(picks, 90)] * 2 + ["", "w1", "w69999 w69999"]
+    docs = documents(spark, texts).repartition(3)
+    words = [text.split() for text in texts]
+    losses = {}
+    for side in (True, False):
+        own = [w for i, w in enumerate(words) if (i % 3 == 0) == side and w]
+        single, pairs = Counter(x for w in own for x in w), Counter(x for w in own for x in itertools.pairwise(["", *w]))
+        total = sum(single.values()) + 70_000 / 2
+        single_or_start = single | {"": len(own)}
+        for i, w in enumerate(words):
+            losses[i, side] = -sum(math.log((max(pairs[a, b] - 1, 0) + 50 * (single[b] + 0.5) / total) / (single_or_start.get(a, 0) + 50))
+                                   for a, b in itertools.pairwise(["", *w])) / max(len(w), 1)
+    rows = relevance.score_relevance(docs, docs.where("doc_id % 3 = 0"), bucket_tokens=20_000).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.n_tokens == len(words[r.doc_id])
+        if r.n_tokens:
+            assert abs(r.target_loss - losses[r.doc_id, True]) < 1e-5 and abs(r.background_loss - losses[r.doc_id, False]) < 1e-5
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(2)
     values = random.normal(size=(3000, 12)).round(3)
