@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and returns documents with
-the same columns; the last returns the pieces of the packed sequences.
+the same columns; the last returns the packed sequences with their token ids.
 """
 
 from __future__ import annotations

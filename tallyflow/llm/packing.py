@@ -11,7 +11,9 @@ of the share, so a document has few pieces and full classes have almost no paddi
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,11 @@ from tallyflow.sources.tables import read_table
 CAPACITY = 4096
 #: Rests shorter than capacity / WHOLE_FROM stay whole: their classes are at least this full.
 WHOLE_FROM = 16
+#: Sequences that leave a task in one batch.
+BATCH_SEQUENCES = 256
+
+PIECE = ["doc_id", "start", "length", "doc_tokens"]
+SEQUENCES = f"sequence_id long, length long, ids array<int>, pieces array<struct<{', '.join(f'{n}: long' for n in PIECE)}>>"
 
 
 @lru_cache(1 << 16)
@@ -43,7 +50,11 @@ def cut_lengths(length: int, capacity: int = CAPACITY) -> tuple[int, ...]:
 
 
 def document_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int) -> DataFrame:
-    """Encode each text and cut it; ``rank`` numbers a task's pieces within their class."""
+    """Encode each text and cut it; ``rank`` numbers a task's pieces within their class.
+
+    ``planes`` has a piece's ids: the lowest bytes of all, then the next ones. The upper
+    bytes are mostly zeros, which compress well that way in files and shuffles.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
@@ -57,16 +68,18 @@ def document_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: i
                 for length in cut_lengths(len(ids) // 4, capacity):
                     share = capacity // length
                     rank = met[share] = met.get(share, -1) + 1
-                    rows.append((doc_id, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]),
-                                 len(ids) // 4, share, part, rank))
+                    planes = np.frombuffer(ids[4 * start:4 * (start + length)], np.uint8).reshape(-1, 4).T.tobytes()
+                    rows.append((doc_id, start, length, len(ids) // 4, share, part, rank, planes))
                     start += length
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)] if rows
-                                  else [pa.array([], pa.int64())] * 8, NAMES)
+            *numbers, planes = zip(*rows, strict=True) if rows else [()] * (len(NAMES) + 1)
+            yield pa.record_batch([*(pa.array(column, pa.int64()) for column in numbers), pa.array(planes, pa.binary())],
+                                  [*NAMES, "planes"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, ", ".join(f"{n} long" for n in NAMES))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut,
+                       ", ".join(f"{n} long" for n in NAMES) + ", planes binary")
 
 
-NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "share", "part", "rank"]
+NAMES = [*PIECE, "share", "part", "rank"]
 
 
 def pack_leftovers(rows: list, capacity: int) -> list[tuple[int, int, int]]:
@@ -82,13 +95,29 @@ def pack_leftovers(rows: list, capacity: int) -> list[tuple[int, int, int]]:
     return placed
 
 
+def fill_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the pieces (sequence_id, PIECE, planes) of each sequence, which follow each other."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    sequences = ((key, list(own)) for key, own in groupby(rows, lambda row: row[0]))
+    while some := list(islice(sequences, BATCH_SEQUENCES)):
+        pieces = [row for _, own in some for row in own]
+        ids = np.concatenate([np.frombuffer(row[-1], np.uint8).reshape(4, -1).T for row in pieces]).reshape(-1).view("<i4")
+        lengths = [sum(row[3] for row in own) for _, own in some]
+        columns = [pa.array(column, pa.int64()) for column in list(zip(*pieces, strict=True))[1:-1]]
+        yield pa.record_batch({
+            "sequence_id": pa.array([key for key, _ in some], pa.int64()), "length": pa.array(lengths, pa.int64()),
+            "ids": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(ids)),
+            "pieces": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(own) for _, own in some)]), pa.int32()),
+                                               pa.StructArray.from_arrays(columns, PIECE))})
+
+
 def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Place every token of ``docs`` (doc_id, text) in a sequence of at most ``capacity`` tokens.
 
-    One row per piece: doc_id, start (its document's ids before it), length,
-    ids_crc32, doc_tokens, sequence_id and offset in the sequence. Null and empty
-    texts hold one end id. Rows that share an id, or have none, are packed as
-    separate documents. An empty table gives no rows.
+    One row per sequence: sequence_id, length, ids (its tokens) and pieces, which says
+    for each piece, in order, its doc_id, start (its document's ids before it), length
+    and doc_tokens. Null and empty texts hold one end id. Rows that share an id, or have
+    none, are packed as separate documents. An empty table gives no rows.
 
     The last sequence of a class lacks pieces. Fewer than k pieces of each class k
     are left over that way, a number that depends on ``capacity`` alone; they are
@@ -107,7 +136,7 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY,
         firsts.append((share, n // share, sequences))
         sequences += n // share
     table = spark.createDataFrame(firsts, "share long, full long, first long")
-    numbered = (pieces.join(before, ["share", "part"]).join(F.broadcast(table), "share")
+    numbered = (pieces.join(F.broadcast(before), ["share", "part"]).join(F.broadcast(table), "share")
                 .withColumn("number", F.col("before") + F.col("rank"))
                 .withColumn("bin", F.floor(F.col("number") / F.col("share"))))
 
@@ -117,11 +146,32 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY,
     sequenced = (numbered.join(F.broadcast(placed), ["share", "number"], "left")
                  .withColumn("sequence_id", F.coalesce(F.lit(sequences) + F.col("spare"), F.col("first") + F.col("bin"))))
 
-    inside = Window.partitionBy("sequence_id").orderBy("share", "number")
-    return sequenced.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                            (F.sum("length").over(inside) - F.col("length")).alias("offset"))
+    ordered = sequenced.repartition("sequence_id").sortWithinPartitions("sequence_id", "share", "number")
+    return map_batches(ordered.select("sequence_id", *PIECE, "planes"), fill_sequences, SEQUENCES)
+
+
+def packed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its offset there and a checksum of its ids.
+
+    The checksum covers the ids as little-endian unsigned 32-bit integers.
+    """
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+
+    def digest(batches):
+        for batch in batches:
+            rows = []
+            for key, ids, pieces in zip(batch["sequence_id"].to_pylist(), batch["ids"], batch["pieces"].to_pylist(), strict=True):
+                values, offset = np.asarray(ids.values, "<i4"), 0
+                for piece in pieces:
+                    doc_id, start, length, doc_tokens = (piece[name] for name in PIECE)
+                    rows.append((doc_id, start, length, zlib.crc32(values[offset:offset + length]), doc_tokens, key, offset))
+                    offset += length
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in (zip(*rows, strict=True) if rows else [()] * 7)], names)
+
+    return map_batches(sequences.select("sequence_id", "ids", "pieces"), digest, ", ".join(f"{n} long" for n in names))
 
 
 def packed_sequences_job(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(VOCABULARY, vocabulary_dir))
+    """Pack all documents into sequences of 4096 tokens and report the pieces that these hold."""
+    docs = read_table(spark, data_dir, "documents")
+    return packed_pieces(pack_documents(docs, tokenizer_file(VOCABULARY, vocabulary_dir)))

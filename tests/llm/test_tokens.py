@@ -91,7 +91,7 @@ def test_packing_places_every_token_once(spark, vocabulary, library):
     texts = ODD_TEXTS + [f"made up text {i} " * (i * 7 % 900) for i in range(150)]
     docs = documents(spark, texts).union(documents(spark, ["repeated id"])).repartition(4)
     used, held = {}, {}
-    for r in packing.pack_documents(docs, vocabulary).collect():
+    for r in packing.packed_pieces(packing.pack_documents(docs, vocabulary)).collect():
         used.setdefault(r.sequence_id, []).append((r.offset, r.length))
         held.setdefault(r.doc_id, []).append(r)
     for pieces in used.values():
@@ -110,6 +110,17 @@ def test_packing_places_every_token_once(spark, vocabulary, library):
         assert sum(r.length for r in pieces) == len(values) == pieces[0].doc_tokens
 
 
+def test_sequences_hold_the_tokens_of_their_pieces(spark, vocabulary, library):
+    texts = ODD_TEXTS + [f"made up text {i} " * (i * 7 % 900) for i in range(40)]
+    whole = {i: [*ids(library, text), tokenfiles.END_ID] for i, text in enumerate(texts)}
+    met = 0
+    for r in packing.pack_documents(documents(spark, texts).repartition(3), vocabulary).collect():
+        assert r.ids == [x for p in r.pieces for x in whole[p.doc_id][p.start:p.start + p.length]]
+        assert len(r.ids) == r.length <= packing.CAPACITY
+        met += r.length
+    assert met == sum(map(len, whole.values()))
+
+
 def test_packing_an_empty_table(spark, vocabulary):
     assert packing.pack_documents(documents(spark, []), vocabulary).count() == 0
 
