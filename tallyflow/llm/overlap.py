@@ -74,9 +74,18 @@ class Suffixes:
 
 
 class Benchmark:
-    """The words of benchmark items, numbered from 1, and the windows that count as a match."""
+    """The words of benchmark items, numbered from 1, and the windows that count as a match.
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int) -> None:
+    Items are numbered in the order of their ids; each one without an id has a number of its own.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str | None]], window: int) -> None:
+        self.ids: list[int | None] = sorted({item for item, _ in items if item is not None})
+        numbers = {item: i for i, item in enumerate(self.ids)}
+        first_free = len(self.ids)
+        self.ids += [None for item, _ in items if item is None]
+        free = iter(range(first_free, len(self.ids)))
+        items = [(next(free) if item is None else numbers[item], text) for item, text in items]
         texts = [(item, words_of((text or "").encode())) for item, text in items]
         texts = [(item, words) for item, words in texts if words]
         self.number: dict[bytes, int] = {}
@@ -135,12 +144,13 @@ class Benchmark:
             rows = first[a:b]
             best = max(((int(n), -int(item[r]), -int(at[r] - starts[i])) for n, r in zip(size[a:b], rows, strict=True)),
                        default=(0, 0, 0))
-            yield (int(lengths[i]), per_doc[i] - starts[i], sorted(set(item[rows].tolist())), (best[0], -best[1], -best[2]))
+            known = sorted({self.ids[x] for x in item[rows].tolist()} - {None})
+            yield int(lengths[i]), per_doc[i] - starts[i], known, (best[0], self.ids[-best[1]] if best[0] else None, -best[2])
 
 
 def benchmark_blocks(items: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> Iterator[Benchmark]:
     """The benchmark (item_id, text) in blocks of bounded size, split by item."""
-    items = items.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
+    items = items.select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     for block in range(blocks):
@@ -155,7 +165,8 @@ def find_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     words inside any shared window, the items concerned, and the longest match with
     its item and place. All rows and columns of ``docs`` stay; an own column called
     ``overlap`` is replaced. Null and empty texts have no words and no overlap, as
-    have all documents if the benchmark is empty.
+    have all documents if the benchmark is empty. Items without an id count like any
+    other, but are not listed; a longest match with one has no item.
     """
     docs = docs.drop("overlap")
     none = F.lit(None).cast(OVERLAP)
