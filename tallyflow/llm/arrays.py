@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,15 @@ def batches_of_texts(texts: pa.Array, limit: int = 1 << 23) -> Iterator[tuple[in
         yield first, len(sizes)
 
 
+def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """(key, rows) for each stretch of equal keys in a batch; a key may go on in the next batch."""
+    for batch in batches:
+        keys = np.asarray(batch[key])
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)] if len(keys) else []
+        for first, end in pairwise(cuts):
+            yield int(keys[first]), batch.slice(first, end - first)
+
+
 def summed_table(df: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """Add up one fixed-size table of counts over all partitions of ``df``.
 
