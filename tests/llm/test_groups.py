@@ -3,10 +3,9 @@
 import random
 
 import numpy as np
-import pytest
 import xxhash
 
-from tallyflow.llm import fingerprints
+from tallyflow.llm import fingerprints, negatives
 from tests.llm.rows import ODD_TEXTS, documents, phrases
 
 
@@ -59,3 +58,35 @@ def test_fingerprints_of_rows_without_id_and_empty_tables(spark):
     rows = sorted((r.doc_id or 0, r.component_id or 0) for r in fingerprints.fingerprint_groups(docs).collect())
     assert rows == [(0, 0), (0, 7), (7, 7), (7, 7), (9, 9)]
     assert fingerprints.fingerprint_groups(docs.where("doc_id < 0")).count() == 0
+
+
+def plain_negatives(rows, anchors):
+    """Hard negatives by sorting all scores; rows maps ids to (label, vector)."""
+    found = set()
+    for anchor in anchors:
+        label, vector = rows[anchor]
+        scored = sorted((-sum(a * b for a, b in zip(vector, other, strict=True)), i, at == label)
+                        for i, (at, other) in rows.items() if i != anchor)
+        for p, positive, _ in [x for x in scored if x[2]][:5]:
+            fitting = [(n, i) for n, i, same in scored if not same and -30 * p <= -100 * n <= -90 * p][:10]
+            found |= {(anchor, positive, rank, i, -p, -n) for rank, (n, i) in enumerate(fitting, 1)}
+    return found
+
+
+def test_hard_negatives_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "PART_ROWS", 300)
+    random = np.random.default_rng(4)
+    values = (random.normal(size=(900, 6)) + 0.5).round(2)
+    values[100:300], values[300:310] = values[100], 0
+    labels = np.where(np.arange(900) < 400, 0, random.integers(0, 4, 900))
+    rows = [(i, int(label), value) for i, (label, value) in enumerate(zip(labels, values.tolist(), strict=True))]
+    odd = [(901, None, [1.0] * 6), (902, 1, None), (903, 1, [float("nan")] * 6), (904, 1, [1.0]), (None, 1, [1.0] * 6), (905, 1, [None] * 6)]
+    table = spark.createDataFrame(rows + odd + rows[:50], "vec_id long, label int, embedding array<double>").withColumn("part", negatives.F.lit("own"))
+    for scale in (256, 10_000_000):
+        vectors = negatives.scaled_vectors(table, scale)
+        plain = {r.vec_id: (r.label, r.vector) for r in vectors.collect()}
+        assert len(plain) == 900 and plain[5][1] == [int(np.floor(scale * x)) for x in rows[5][2]]
+        found = [tuple(r) for r in negatives.hard_negatives(vectors, vectors.where("vec_id % 20 = 0")).collect()]
+        assert len(found) == len(set(found)) and set(found) == plain_negatives(plain, range(0, 900, 20))
+    assert negatives.hard_negatives(vectors.where("vec_id < 0"), vectors).count() == 0
+    assert negatives.hard_negatives(vectors, vectors.where("vec_id < 0")).count() == 0
