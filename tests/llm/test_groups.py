@@ -5,7 +5,7 @@ import random
 import numpy as np
 import xxhash
 
-from tallyflow.llm import fingerprints, negatives
+from tallyflow.llm import fingerprints, negatives, spellings
 from tests.llm.rows import ODD_TEXTS, documents, phrases
 
 
@@ -90,3 +90,41 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
         assert len(found) == len(set(found)) and set(found) == plain_negatives(plain, range(0, 900, 20))
     assert negatives.hard_negatives(vectors.where("vec_id < 0"), vectors).count() == 0
     assert negatives.hard_negatives(vectors, vectors.where("vec_id < 0")).count() == 0
+
+
+def one_edit(a, b):
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    return len(a) + 1 == len(b) and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
+def test_spelling_forms_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(spellings, "CELL_WORDS", 8)
+    monkeypatch.setattr(spellings, "CELL_SAMPLE", 2)
+    choose = random.Random(7)
+    words = {"".join(choose.choices("abcé", k=choose.randint(3, 9))) for _ in range(700)} | {"x" * 3000, "x" * 2999 + "y", "aaaa", "aaab"}
+    counted = {word: int(10 ** choose.uniform(0.3, 4)) for word in sorted(words)} | {"aaaa": 50, "aaab": 50}
+    table = spark.createDataFrame([*counted.items(), (None, 5)], "word string, n long").withColumn("kind", spellings.F.lit(1))
+    near = {a: [b for b in counted if one_edit(a, b)] for a in counted}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda x: (-counted[x], x), default=None)
+        forms[word] = best if best and counted[best] >= 10 * counted[word] else None
+    rows = spellings.spelling_forms(table).collect()
+    assert len(rows) == len(counted)
+    for r in rows:
+        root = r.word
+        while forms[root]:
+            root = forms[root]
+        assert (r.form, r.root, r.n_near, r.form_n) == (forms[r.word], root, len(near[r.word]), counted.get(forms[r.word]))
+    assert any(r.root != r.form for r in rows if r.form)
+    assert spellings.spelling_forms(table.where("n < 0")).count() == 0
+
+
+def test_words_are_counted(spark):
+    texts = ["Letters LETTERS, letters2letters", "éÉtudesÉ short étudesx", "letter's", *ODD_TEXTS]
+    rows = {tuple(r) for r in spellings.count_words(documents(spark, texts), shortest=6).collect()}
+    assert rows == {("letters", 4)}
+    assert ("x" * 20000, 1) in {tuple(r) for r in spellings.count_words(documents(spark, texts), least=1).collect()}
