@@ -1,123 +1,84 @@
 """Streaming forms of the one-pass jobs; once the input is processed, each equals its batch job.
 
-Each job has a ``*_stream`` function that takes a streaming DataFrame and folders
-for its log and checkpoint, runs the query over everything available and returns
-the current result as a batch DataFrame. Running it again with the same folders
-after more input has arrived resumes from the checkpoint: rows already counted are
-not read again.
-
-* Sales summary: a streaming dedup of (product, customer) feeds a running count of
-  distinct customers, and a second query keeps the revenue sums; both keep their
-  state in the state store, sharded by key, and are joined on product at the end.
-* Trips by hour: a running count per hour of day (24 keys of state).
-* First trip per day: the minimum trip per one-day event-time window, with a
-  watermark as late as the input's lateness, so no late row is dropped and days
-  older than the watermark leave the state.
-* Peak active bikes and peak concurrent trips: each micro-batch logs its per-instant
-  changes (+1/-1 per dock event; +1 at a trip's start and -1 at its end, which can
-  lie days later) and settles the instants the lateness bound closes, carrying
-  forward only the running sum and peak there (``streaming.peaks``). Sums do not
-  depend on arrival order, so no row is ever dropped for lateness.
+Each job has a ``*_stream`` function that takes a streaming DataFrame and a checkpoint
+folder, runs one query over everything available and returns the current result as a
+batch DataFrame, read from the query's state. Running it again with the same folder
+after more input has arrived resumes: rows already counted are not read again.
+
+None of the jobs drops late rows. Their state grows with the number of keys, not rows:
+
+* Sales summary: revenue per product and customer. Distinct customers are then a count
+  of rows, and a best-selling product is spread over all tasks.
+* Trips by hour: a count per hour of day.
+* First trip per day: the first trip of each calendar day.
+* Peak active bikes and peak concurrent trips: one segment per hour (``streaming.peaks``).
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import utc_date, utc_hour
 from tallyflow.operators.sequences import interval_deltas
 from tallyflow.plans.trips import FIRST_TRIP_ORDER, TRIP_COLUMNS, dock_delta
-from tallyflow.streaming.peaks import current_peak, run_stream_peak
-from tallyflow.streaming.runner import compact_if_due, read_current, run_to_log, stream_folders, table_stream
-
+from tallyflow.streaming.peaks import current_peak, run_peaks
+from tallyflow.streaming.runner import read_state, run_available, stream_checkpoint, table_stream
 
-def _logged(stream: DataFrame, log_dir: str, checkpoint_dir: str, keys: list[str]) -> DataFrame:
-    run_to_log(stream, log_dir, checkpoint_dir, "update")
-    compact_if_due(stream.sparkSession, log_dir, stream.schema, keys)
-    return read_current(stream.sparkSession, log_dir, stream.schema, keys)
 
-
-def sales_summary_stream(purchases: DataFrame, log_dir: str, checkpoint_dir: str) -> DataFrame:
+def sales_summary_stream(purchases: DataFrame, checkpoint_dir: str) -> DataFrame:
     """Per product: distinct non-null customers and exact revenue, over all input so far."""
-    customers = (purchases.dropDuplicates(["product_id", "customer_id"])
-                 .groupBy("product_id").agg(F.count("customer_id").alias("customer_count")))
-    revenue = (purchases.groupBy("product_id")
-               .agg(F.sum("item_cost").cast("decimal(28,2)").alias("total_revenue")))
-    counted = _logged(customers, f"{log_dir}/customers", f"{checkpoint_dir}/customers", ["product_id"])
-    summed = _logged(revenue, f"{log_dir}/revenue", f"{checkpoint_dir}/revenue", ["product_id"])
-    return (counted.join(summed, "product_id", "full_outer")
-            .select("product_id", F.coalesce("customer_count", F.lit(0)).cast("bigint").alias("customer_count"),
-                    "total_revenue")
+    run_available(purchases.groupBy("product_id", "customer_id").agg(F.sum("item_cost")), checkpoint_dir)
+    revenue = F.when(~F.col("value.isEmpty"), F.col("value.sum"))
+    return (read_state(purchases.sparkSession, checkpoint_dir).groupBy("key.product_id")
+            .agg(F.count("key.customer_id").alias("customer_count"), F.sum(revenue).cast("decimal(28,2)").alias("total_revenue"))
             .orderBy("product_id"))
 
 
-def trips_by_hour_stream(trips: DataFrame, log_dir: str, checkpoint_dir: str) -> DataFrame:
-    counts = trips.groupBy(utc_hour("starttime").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
-    return _logged(counts, log_dir, checkpoint_dir, ["hour"])
+def trips_by_hour_stream(trips: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """Trips per UTC hour of day of their start."""
+    run_available(trips.select(utc_hour("starttime").alias("hour")).groupBy("hour").agg(F.count(F.lit(1))), checkpoint_dir)
+    return read_state(trips.sparkSession, checkpoint_dir).select("key.hour", F.col("value.count").alias("trips"))
 
 
-def first_trip_per_day_stream(trips: DataFrame, log_dir: str, checkpoint_dir: str,
-                              lateness: str = "6 hours") -> DataFrame:
+def first_trip_per_day_stream(trips: DataFrame, checkpoint_dir: str) -> DataFrame:
     """Earliest trip per UTC day; a late row that starts earlier replaces the day's first."""
     rest = [c for c in TRIP_COLUMNS if c not in FIRST_TRIP_ORDER]
-    packed = F.struct(*[F.col(c) for c in [*FIRST_TRIP_ORDER, *rest]])
-    firsts = (trips.withWatermark("starttime", lateness)
-              .groupBy(F.window("starttime", "1 day").alias("w"))
-              .agg(F.min(packed).alias("_row"))
-              .select(F.col("w.start").alias("w"), "_row"))
-    current = _logged(firsts, log_dir, checkpoint_dir, ["w"])
-    return current.select(utc_date("w").alias("day"), *[F.col(f"_row.{c}").alias(c) for c in TRIP_COLUMNS])
-
-
-def _dock_changes(batch: DataFrame) -> DataFrame:
-    return batch.select(F.col("time").alias("t"), dock_delta().cast("bigint").alias("d"))
-
-
-def peak_active_bikes_stream(events: DataFrame, log_dir: str, checkpoint_dir: str,
-                             lateness: timedelta = timedelta(hours=2), bucket_seconds: int = 3600) -> DataFrame:
-    """Most bikes out at once from dock events that arrive up to ``lateness`` late."""
-    run_stream_peak(events.select("time", "event"), "time", _dock_changes, log_dir, checkpoint_dir,
-                    lateness, bucket_seconds)
-    return current_peak(events.sparkSession, log_dir, bucket_seconds)
+    days = trips.select(utc_date("starttime").alias("day"), F.struct(*FIRST_TRIP_ORDER, *rest).alias("trip"))
+    run_available(days.groupBy("day").agg(F.min("trip")), checkpoint_dir)
+    return read_state(trips.sparkSession, checkpoint_dir).select("key.day", *[F.col(f"value.min.{c}").alias(c) for c in TRIP_COLUMNS])
 
 
-def _trip_changes(batch: DataFrame) -> DataFrame:
-    return interval_deltas(batch, "starttime", "stoptime").select("t", F.col("d").cast("bigint").alias("d"))
+def peak_active_bikes_stream(events: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """Most bikes out at once, from dock events in any order."""
+    run_peaks(events.select(F.col("time").alias("t"), dock_delta().alias("d")), checkpoint_dir)
+    return current_peak(events.sparkSession, checkpoint_dir)
 
 
-def peak_concurrent_trips_stream(trips: DataFrame, log_dir: str, checkpoint_dir: str,
-                                 lateness: timedelta = timedelta(hours=6), bucket_seconds: int = 3600) -> DataFrame:
-    """Most trips in progress at once, from trips whose starts arrive up to ``lateness`` late."""
-    run_stream_peak(trips.select("starttime", "stoptime"), "starttime", _trip_changes, log_dir, checkpoint_dir,
-                    lateness, bucket_seconds)
-    return current_peak(trips.sparkSession, log_dir, bucket_seconds)
+def peak_concurrent_trips_stream(trips: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """Most trips in progress at once, from trips in any order that may last for days."""
+    run_peaks(interval_deltas(trips, "starttime", "stoptime"), checkpoint_dir)
+    return current_peak(trips.sparkSession, checkpoint_dir)
 
 
 def sales_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log_dir, ckpt = stream_folders(spark, "sales_summary")
     stream = table_stream(spark, data_dir, "purchases", ["product_id", "customer_id", "item_cost"])
-    return sales_summary_stream(stream, log_dir, ckpt)
+    return sales_summary_stream(stream, stream_checkpoint(spark, "sales_summary"))
 
 
 def trips_by_hour_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log_dir, ckpt = stream_folders(spark, "trips_by_hour")
-    return trips_by_hour_stream(table_stream(spark, data_dir, "trips", ["starttime"]), log_dir, ckpt)
+    return trips_by_hour_stream(table_stream(spark, data_dir, "trips", ["starttime"]), stream_checkpoint(spark, "trips_by_hour"))
 
 
 def first_trip_per_day_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log_dir, ckpt = stream_folders(spark, "first_trip_per_day")
-    return first_trip_per_day_stream(table_stream(spark, data_dir, "trips", TRIP_COLUMNS), log_dir, ckpt)
+    return first_trip_per_day_stream(table_stream(spark, data_dir, "trips", TRIP_COLUMNS), stream_checkpoint(spark, "first_trip_per_day"))
 
 
 def peak_active_bikes_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log_dir, ckpt = stream_folders(spark, "peak_active_bikes")
-    return peak_active_bikes_stream(table_stream(spark, data_dir, "dock_events", ["time", "event"]), log_dir, ckpt)
+    stream = table_stream(spark, data_dir, "dock_events", ["time", "event"])
+    return peak_active_bikes_stream(stream, stream_checkpoint(spark, "peak_active_bikes"))
 
 
 def peak_concurrent_trips_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log_dir, ckpt = stream_folders(spark, "peak_concurrent_trips")
     stream = table_stream(spark, data_dir, "trips", ["starttime", "stoptime"])
-    return peak_concurrent_trips_stream(stream, log_dir, ckpt)
+    return peak_concurrent_trips_stream(stream, stream_checkpoint(spark, "peak_concurrent_trips"))

@@ -1,118 +1,80 @@
-"""Running peaks over a stream, settled incrementally behind the input's lateness bound.
-
-Each micro-batch turns its rows into per-instant changes and appends them to a log
-(one folder per batch id, written once; see ``streaming.runner``). Rows arrive at most ``lateness``
-after the latest event time seen before them, and a row's changes never lie before
-its own event time. So once the stream has seen event time ``m``, no later row can
-touch an instant before ``m - lateness``: those instants are settled. Each batch
-folds the newly settled instants into a one-row record, (settled until, running
-sum there, peak so far), stored per batch id as well, and writes the changes it has
-not settled yet, one row per instant, as that batch's pending set. The next batch
-reads only the previous pending set and its own changes. The current peak is the
-latest record plus its pending set. Work per batch thus follows the new rows and
-the open instants, not the whole history, and no state store is needed.
-
-A row later than the bound would land before the settled point. Such a row is not
-dropped: that batch settles again from the first instant.
+"""The highest running sum over a stream of changes that arrive in any order.
+
+Time is cut into segments. The state holds one row per segment: its net change, the
+highest running sum within it, and its changes per instant. Segments merge like
+numbers: the sum before a segment is the net change of all earlier ones. A late change
+therefore updates its own segment only, and no row is ever too late.
+
+An instant appears once in a segment, so a segment's size follows its length in time,
+not the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
-
-from tallyflow.operators.sequences import prefix_summary
-from tallyflow.streaming.runner import BATCH_ID, completed_attempts, read_log, write_batch
-
-CHANGES = StructType([StructField("t", TimestampType()), StructField("d", LongType())])
-SETTLED = StructType([StructField(name, LongType()) for name in ("until_us", "run", "peak", "max_event_us")])
-
-
-def _latest_record(spark: SparkSession, settled_dir: str, before: int | None = None):
-    """The settled record of the newest batch (before ``before``); only its one folder is read."""
-    done = [b for b in completed_attempts(spark, settled_dir) if before is None or b < before]
-    if not done:
-        return None
-    newest = max(done)
-    row = spark.read.schema(SETTLED).parquet(completed_attempts(spark, settled_dir, newest)[newest]).first()
-    return {**row.asDict(), BATCH_ID: newest} if row else None
-
-
-def _summary(changes: DataFrame, bucket_seconds: int):
-    return prefix_summary(changes, "t", "d", bucket_seconds).first()
-
-
-def _per_instant(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("t").agg(F.sum("d").cast("bigint").alias("d"))
-
-
-def _pending(spark: SparkSession, pending_dir: str, batch: int) -> DataFrame | None:
-    found = completed_attempts(spark, pending_dir, batch)
-    return spark.read.schema(CHANGES).parquet(found[batch]) if found else None
-
-
-def run_stream_peak(stream: DataFrame, event_col: str, to_changes: Callable[[DataFrame], DataFrame],
-                    log_dir: str, checkpoint_dir: str, lateness: timedelta,
-                    bucket_seconds: int = 3600) -> None:
-    """Process everything available into the change log and the settled records, then stop.
-
-    ``to_changes`` turns a micro-batch into rows (t timestamp, d bigint).
-    """
-    changes_dir, settled_dir, pending_dir = f"{log_dir}/changes", f"{log_dir}/settled", f"{log_dir}/pending"
-    lateness_us = int(lateness.total_seconds() * 1_000_000)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(_per_instant(to_changes(batch)), changes_dir, batch_id)
-        own = spark.read.schema(CHANGES).parquet(completed_attempts(spark, changes_dir, batch_id)[batch_id])
-        seen = batch.agg(F.max(F.unix_micros(event_col)).alias("m")).first()["m"]
-        earliest = own.agg(F.min(F.unix_micros("t")).alias("e")).first()["e"]
-        prev = _latest_record(spark, settled_dir, batch_id)
-        until, run, peak, max_event = (prev["until_us"], prev["run"], prev["peak"], prev["max_event_us"]) \
-            if prev else (None, 0, 0, None)
-        carried = _pending(spark, pending_dir, prev[BATCH_ID]) if prev else None
-        if prev is None or carried is None or (until is not None and earliest is not None and earliest < until):
-            # No earlier state to build on, or a row later than the bound: settle from the first instant.
-            until, run, peak = None, 0, 0
-            open_changes = read_log(spark, changes_dir, CHANGES).where(F.col(BATCH_ID) <= batch_id).select("t", "d")
-        else:
-            open_changes = carried.unionByName(own)
-        if seen is not None and (max_event is None or seen > max_event):
-            max_event = seen
-        mark = max_event - lateness_us if max_event is not None else None
-        if mark is not None and (until is None or mark > until):
-            s = _summary(open_changes.where(F.unix_micros("t") < mark), bucket_seconds)
-            if s["net"] is not None:
-                peak = max(peak, run + s["top"])
-                run = run + s["net"]
-            until = mark
-        still_open = open_changes if until is None else open_changes.where(F.unix_micros("t") >= until)
-        write_batch(_per_instant(still_open), pending_dir, batch_id)
-        record = spark.createDataFrame([(until, run, peak, max_event)], SETTLED)
-        write_batch(record, settled_dir, batch_id)
-
-    query = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(process).trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def current_peak(spark: SparkSession, log_dir: str, bucket_seconds: int = 3600) -> DataFrame:
-    """The peak over everything logged so far: the latest settled record plus its pending set. One row, ``peak``."""
-    prev = _latest_record(spark, f"{log_dir}/settled")
-    if prev is None:
-        return spark.createDataFrame([(0,)], "peak bigint")
-    run, peak = prev["run"], prev["peak"]
-    open_changes = _pending(spark, f"{log_dir}/pending", prev[BATCH_ID])
-    if open_changes is None:
-        logged = read_log(spark, f"{log_dir}/changes", CHANGES).where(F.col(BATCH_ID) <= prev[BATCH_ID])
-        open_changes = logged if prev["until_us"] is None else logged.where(F.unix_micros("t") >= prev["until_us"])
-    s = _summary(open_changes.select("t", "d"), bucket_seconds)
-    if s["net"] is not None:
-        peak = max(peak, run + s["top"])
-    return spark.createDataFrame([(max(peak, 0),)], "peak bigint")
+from pyspark.sql.streaming import StatefulProcessor
+
+from tallyflow.streaming.runner import read_state, run_available
+
+SEGMENT_SECONDS = 3600
+SEGMENTS = "segments"
+
+
+def _added_up(instants: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each instant once, in order, with the sum of its changes."""
+    distinct, place = np.unique(instants, return_inverse=True)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, place, changes)
+    return distinct, sums
+
+
+def _per_instant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what a batch changes at each instant, before it is shuffled."""
+    for batch in batches:
+        instants, sums = _added_up(np.asarray(batch["instant"]), np.asarray(batch["change"]))
+        yield pa.record_batch([pa.array(instants), pa.array(sums)], ["instant", "change"])
+
+
+class SegmentPeaks(StatefulProcessor):
+    """Keeps net change, highest running sum and changes per instant of a segment."""
+
+    def init(self, handle) -> None:
+        self.segment = handle.getValueState(SEGMENTS, "net long, top long, instants binary, changes binary")
+
+    def handleInputRows(self, key, rows, timerValues):
+        new = np.array([(row.instant, row.change) for row in rows], np.int64).reshape(-1, 2)
+        instants, changes = new[:, 0], new[:, 1]
+        if self.segment.exists():
+            held = self.segment.get()
+            instants = np.concatenate([np.frombuffer(held[2], "<i8"), instants])
+            changes = np.concatenate([np.frombuffer(held[3], "<i8"), changes])
+        instants, changes = _added_up(instants, changes)
+        running = np.cumsum(changes)
+        net, top = int(running[-1]), int(running.max())
+        self.segment.update((net, top, instants.astype("<i8").tobytes(), changes.astype("<i8").tobytes()))
+        yield Row(segment=key[0], net=net, top=top)
+
+    def close(self) -> None:
+        pass
+
+
+def run_peaks(changes: DataFrame, checkpoint_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> None:
+    """Process the changes (t timestamp, d number) available now into segments, and stop."""
+    rows = changes.where("t IS NOT NULL").select(F.unix_micros("t").alias("instant"), F.col("d").cast("long").alias("change"))
+    segment = F.floor(F.col("instant") / (segment_seconds * 1_000_000)).alias("segment")
+    keyed = rows.mapInArrow(_per_instant, "instant long, change long").select(segment, "instant", "change")
+    run_available(keyed.groupBy("segment").transformWithState(
+        SegmentPeaks(), "segment long, net long, top long", "Update", "None"), checkpoint_dir)
+
+
+def current_peak(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """One row, ``peak``: the highest running sum from 0 over all segments, 0 if never positive."""
+    segments = read_state(spark, checkpoint_dir, SEGMENTS).select("key.segment", "value.net", "value.top")
+    earlier = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    highest = segments.select((F.coalesce(F.sum("net").over(earlier), F.lit(0)) + F.col("top")).alias("top"))
+    return highest.agg(F.greatest(F.coalesce(F.max("top"), F.lit(0)), F.lit(0)).cast("bigint").alias("peak"))

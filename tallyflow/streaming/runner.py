@@ -1,35 +1,23 @@
-"""Running a Structured Streaming query to completion into an exactly-once batch log.
-
-Every micro-batch is written by ``foreachBatch`` into a new folder,
-``<log>/batch_id=<n>/attempt=<random id>``; nothing is ever overwritten or deleted.
-A batch that is replayed after a failure or a restart gets the same id from the
-checkpoint and the same rows. If an earlier attempt of it completed (it holds a
-``_SUCCESS`` marker), the replay writes nothing; readers take one completed attempt
-per batch, so the log counts each batch once. Source offsets and operator state
-live in the query's checkpoint folder, so a stopped query resumes where it left off.
-
-An update-mode query logs the changed result rows of each batch; the current result
-is then, per key, the row of the latest batch (``latest_rows``). So that reading it
-does not rescan every batch ever logged, ``compact_log`` writes the current rows as
-a snapshot (again a new folder, ``<log>/snapshot=<last batch>/attempt=<id>``);
-``read_current`` takes the newest completed snapshot plus the batches after it.
+"""Running a Structured Streaming query over all available input, and reading its state.
+
+A query keeps one row of state per key in RocksDB, under its checkpoint folder. That
+state is the current result: ``read_state`` reads it as an ordinary table, so no
+second copy of the result has to be logged, compacted or cleaned up. Source offsets
+lie in the same folder, and each batch commits both together. A stopped query resumes
+where it left off, without losing rows or counting them twice.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tallyflow.session import scratch_path
 
-BATCH_ID = "batch_id"
-SNAPSHOT = "snapshot"
-# Batches logged after the newest snapshot before ``compact_if_due`` writes a new one.
-COMPACT_EVERY = 32
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None,
@@ -67,116 +55,36 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def completed_attempts(spark: SparkSession, log_dir: str, batch: int | str = "*",
-                       kind: str = BATCH_ID) -> dict[int, str]:
-    """Per batch id (or snapshot id), the folder of one completed attempt (the first by name)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{log_dir.rstrip('/')}/{kind}={batch}/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    chosen: dict[int, str] = {}
-    for status in fs.globStatus(pattern) or []:
-        attempt = status.getPath().getParent()
-        batch_id = int(attempt.getParent().getName().split("=", 1)[1])
-        path = attempt.toString()
-        if batch_id not in chosen or path < chosen[batch_id]:
-            chosen[batch_id] = path
-    return chosen
-
-
-def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
-    """Write a micro-batch's rows once: a replay of a completed batch writes nothing."""
-    if completed_attempts(df.sparkSession, log_dir, batch_id):
-        return
-    target = f"{log_dir.rstrip('/')}/{BATCH_ID}={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
-
-
-def run_to_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, output_mode: str = "update",
-               transform: Callable[[DataFrame], DataFrame] | None = None,
-               name: str | None = None) -> None:
-    """Process everything available now, batch by batch, into ``log_dir``; then stop.
-
-    ``transform`` is applied to each micro-batch before it is written (a batch
-    operation, for work that needs no state across batches).
+def run_available(stream: DataFrame, checkpoint_dir: str, report: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process everything available now, batch by batch, and stop.
+
+    ``report(rows, batch_id)`` receives the rows that a batch added or changed. After a
+    failure a batch may be reported again, with the same id.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch) if transform else batch, log_dir, batch_id)
-
-    writer = (stream.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(write)
-              .trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+    writer = writer.foreachBatch(report) if report else writer.format("noop")
+    before = spark.conf.get(STORE_SETTING)
+    spark.conf.set(STORE_SETTING, ROCKSDB)  # a query keeps the setting that it starts with
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STORE_SETTING, before)
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: StructType, after: int | None = None) -> DataFrame:
-    """All logged rows, one completed attempt per batch, with their ``batch_id``.
+def read_state(spark: SparkSession, checkpoint_dir: str, variable: str | None = None) -> DataFrame:
+    """The state after the last finished batch: one row per key, with columns ``key`` and ``value``.
 
-    ``after`` keeps only batches with a larger id.
+    ``variable`` names a state variable of a stateful processor. Without it, ``value``
+    holds the running aggregates under their functions' names.
     """
-    full = StructType([*schema.fields]).add(BATCH_ID, LongType())
-    chosen = completed_attempts(spark, log_dir)
-    paths = [path for batch, path in chosen.items() if after is None or batch > after]
-    if not paths:
-        return spark.createDataFrame([], full)
-    rows = spark.read.schema(schema).parquet(*paths)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), rf"{BATCH_ID}=(\d+)/", 1).cast("long")
-    return rows.select(*schema.fieldNames(), batch.alias(BATCH_ID))
-
-
-def _current_with_batch(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    snapshots = completed_attempts(spark, log_dir, kind=SNAPSHOT)
-    rows = read_log(spark, log_dir, schema, after=max(snapshots) if snapshots else None)
-    if snapshots:
-        full = StructType([*schema.fields]).add(BATCH_ID, LongType())
-        rows = spark.read.schema(full).parquet(snapshots[max(snapshots)]).unionByName(rows)
-    rest = [c for c in schema.fieldNames() if c not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest, BATCH_ID), F.col(BATCH_ID)).alias("_r"))
-    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in [*rest, BATCH_ID]])
-
-
-def read_current(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an update-mode log: the newest snapshot plus the batches after it, latest per key."""
-    return _current_with_batch(spark, log_dir, schema, keys).select(*keys, *[c for c in schema.fieldNames()
-                                                                             if c not in keys])
-
-
-def compact_log(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str]) -> None:
-    """Write the current rows, with the batch each came from, as a new snapshot."""
-    batches = completed_attempts(spark, log_dir)
-    if not batches:
-        return
-    last = max(batches)
-    if completed_attempts(spark, log_dir, last, kind=SNAPSHOT):
-        return
-    current = _current_with_batch(spark, log_dir, schema, keys)
-    target = f"{log_dir.rstrip('/')}/{SNAPSHOT}={last}/attempt={uuid.uuid4().hex}"
-    current.select(*schema.fieldNames(), BATCH_ID).write.mode("errorifexists").parquet(target)
-
-
-def compact_if_due(spark: SparkSession, log_dir: str, schema: StructType, keys: Sequence[str],
-                   every: int = COMPACT_EVERY) -> None:
-    """Compact once ``every`` batches have been logged since the newest snapshot."""
-    batches = completed_attempts(spark, log_dir)
-    snapshots = completed_attempts(spark, log_dir, kind=SNAPSHOT)
-    newest = max(snapshots) if snapshots else -1
-    if sum(1 for b in batches if b > newest) >= every:
-        compact_log(spark, log_dir, schema, keys)
-
-
-def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the latest batch (the current value in update mode)."""
-    rest = [c for c in log.columns if c not in keys and c != BATCH_ID]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(BATCH_ID)).alias("_r"))
-    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
-
-
-def stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    """A fresh (log, checkpoint) pair of folders under the session's checkpoint root."""
-    base = scratch_path(spark, "streams", job)
-    return f"{base}/log", f"{base}/checkpoint"
+    reader = spark.read.format("statestore")
+    if variable:
+        reader = reader.option("stateVarName", variable)
+    return reader.load(checkpoint_dir).select("key", "value")
+
+
+def stream_checkpoint(spark: SparkSession, job: str) -> str:
+    """A new checkpoint folder for one run of ``job``, under the session's checkpoint root."""
+    return scratch_path(spark, "streams", job)

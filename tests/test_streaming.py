@@ -1,13 +1,15 @@
 """Streaming jobs over several micro-batches with a stop and a restart equal their batch jobs."""
 
 import os
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyflow.plans import sales, trips
-from tallyflow.streaming import jobs
-from tallyflow.streaming.runner import folder_stream
+from tallyflow.streaming import jobs, peaks
+from tallyflow.streaming.runner import folder_stream, read_state
 from tests.compare import assert_same_rows
 
 
@@ -26,129 +28,52 @@ def _split_into(folder, table_path, parts, start, stop, shuffle=False):
 
 def _run_twice(spark, tmp_path, table, stream_fn, columns, parts=6, shuffle=False):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{table}.parquet")
-    folder = str(tmp_path / "in")
-    log_dir, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    folder, checkpoint = str(tmp_path / "in"), str(tmp_path / "checkpoint")
     schema = spark.read.parquet(src).schema
-    _split_into(folder, src, parts, 0, parts // 2, shuffle)
-    first = stream_fn(folder_stream(spark, folder, schema, 1).select(*columns), log_dir, ckpt)
-    first.count()
-    _split_into(folder, src, parts, parts // 2, parts, shuffle)
-    final = stream_fn(folder_stream(spark, folder, schema, 1).select(*columns), log_dir, ckpt)
-    batches = {int(name.split("=")[1]) for name in _batch_folders(log_dir)}
-    return final, batches
+    for start, stop in ((0, parts // 2), (parts // 2, parts)):
+        _split_into(folder, src, parts, start, stop, shuffle)
+        final = stream_fn(folder_stream(spark, folder, schema, 1).select(*columns), checkpoint)
+        final.count()
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) >= parts
+    return final
 
 
-def _batch_folders(log_dir):
-    out = []
-    for root, dirs, _ in os.walk(log_dir):
-        out += [d for d in dirs if d.startswith("batch_id=")]
-    return out
+def test_sales_summary_stream(spark, tmp_path, sf001):
+    final = _run_twice(spark, tmp_path, "purchases", jobs.sales_summary_stream, ["product_id", "customer_id", "item_cost"], shuffle=True)
+    assert_same_rows(final, sales.sales_summary_job(spark, sf001).toPandas())
 
 
-@pytest.fixture()
-def batch_dir(sf001):
-    return sf001
+def test_trips_by_hour_stream(spark, tmp_path, sf001):
+    final = _run_twice(spark, tmp_path, "trips", jobs.trips_by_hour_stream, ["starttime"])
+    assert_same_rows(final, trips.trips_by_hour_job(spark, sf001).toPandas())
 
 
-def test_sales_summary_stream(spark, tmp_path, batch_dir):
-    final, batches = _run_twice(spark, tmp_path, "purchases", jobs.sales_summary_stream,
-                                ["product_id", "customer_id", "item_cost"], shuffle=True)
-    assert len(batches) >= 6
-    assert_same_rows(final, sales.sales_summary_job(spark, batch_dir).toPandas())
+@pytest.mark.parametrize("shuffle", [False, True])
+def test_first_trip_per_day_stream_keeps_late_rows(spark, tmp_path, sf001, shuffle):
+    final = _run_twice(spark, tmp_path, "trips", jobs.first_trip_per_day_stream, trips.TRIP_COLUMNS, shuffle=shuffle)
+    assert_same_rows(final, trips.first_trip_per_day_job(spark, sf001).toPandas())
 
 
-def test_trips_by_hour_stream(spark, tmp_path, batch_dir):
-    final, _ = _run_twice(spark, tmp_path, "trips", jobs.trips_by_hour_stream, ["starttime"])
-    assert_same_rows(final, trips.trips_by_hour_job(spark, batch_dir).toPandas())
+@pytest.mark.parametrize("shuffle", [False, True])
+def test_peak_streams_keep_late_rows(spark, tmp_path, sf001, shuffle):
+    final = _run_twice(spark, tmp_path / "a", "dock_events", jobs.peak_active_bikes_stream, ["time", "event"], shuffle=shuffle)
+    assert final.collect() == trips.peak_active_bikes_job(spark, sf001).collect()
+    final = _run_twice(spark, tmp_path / "b", "trips", jobs.peak_concurrent_trips_stream, ["starttime", "stoptime"], shuffle=shuffle)
+    assert final.collect() == trips.peak_concurrent_trips_job(spark, sf001).collect()
 
 
-def test_first_trip_per_day_stream_keeps_late_rows(spark, tmp_path, batch_dir):
-    final, _ = _run_twice(spark, tmp_path, "trips", jobs.first_trip_per_day_stream, trips.TRIP_COLUMNS)
-    assert_same_rows(final, trips.first_trip_per_day_job(spark, batch_dir).toPandas())
+def test_a_late_change_updates_one_segment(spark, tmp_path):
+    schema = StructType.fromDDL("t timestamp, d int")
+    source, checkpoint = str(tmp_path / "in"), str(tmp_path / "checkpoint")
+    hour = datetime(2019, 6, 1)
 
+    def arrive(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        peaks.run_peaks(folder_stream(spark, source, schema), checkpoint)
+        held = read_state(spark, checkpoint, peaks.SEGMENTS).select("key.segment", "value.net", "value.top").collect()
+        return {(r.net, r.top) for r in held}, peaks.current_peak(spark, checkpoint).first().peak
 
-def test_peak_active_bikes_stream(spark, tmp_path, batch_dir):
-    final, _ = _run_twice(spark, tmp_path, "dock_events", jobs.peak_active_bikes_stream, ["time", "event"])
-    assert final.collect() == trips.peak_active_bikes_job(spark, batch_dir).collect()
-
-
-def test_peak_concurrent_trips_stream(spark, tmp_path, batch_dir):
-    final, _ = _run_twice(spark, tmp_path, "trips", jobs.peak_concurrent_trips_stream, ["starttime", "stoptime"])
-    assert final.collect() == trips.peak_concurrent_trips_job(spark, batch_dir).collect()
-
-
-def test_stream_peak_settles_and_keeps_too_late_rows(spark, tmp_path):
-    from datetime import datetime, timedelta, timezone
-
-    from tallyflow.operators.sequences import interval_peak
-
-    base = datetime(2019, 6, 1)
-    # Made-up trips for the test, fed as four files. The last file holds a trip that
-    # starts two days before everything seen so far, far beyond the lateness bound.
-    files = [
-        [(base + timedelta(hours=h), base + timedelta(hours=h, minutes=90)) for h in range(0, 24)],
-        [(base + timedelta(days=1, hours=h), base + timedelta(days=3)) for h in range(0, 24, 2)],
-        [(base + timedelta(days=2, hours=h), base + timedelta(days=2, hours=h, minutes=m))
-         for h in range(24) for m in (0, 30, 200)],
-        [(base - timedelta(days=1), base + timedelta(days=4)), (base + timedelta(days=2, hours=5), base)],
-    ]
-    import pyarrow as pa
-
-    watched = tmp_path / "watched"
-    watched.mkdir()
-    schema = "starttime timestamp, stoptime timestamp"
-    arrow = pa.schema([("starttime", pa.timestamp("us", tz="UTC")), ("stoptime", pa.timestamp("us", tz="UTC"))])
-    for i, rows in enumerate(files):
-        cols = [[r[0].replace(tzinfo=timezone.utc) for r in rows], [r[1].replace(tzinfo=timezone.utc) for r in rows]]
-        pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, arrow)], schema=arrow),
-                       str(watched / f"part-{i:02d}.parquet"))
-    from pyspark.sql.types import StructType
-    stream = folder_stream(spark, str(watched), StructType.fromDDL(schema), 1)
-    got = jobs.peak_concurrent_trips_stream(stream, str(tmp_path / "log"), str(tmp_path / "ckpt")).first()["peak"]
-    everything = spark.read.parquet(str(watched))
-    assert got == interval_peak(everything, "starttime", "stoptime").first()["peak"]
-    assert len(list((tmp_path / "log" / "settled").glob("batch_id=*"))) == len(files)
-
-
-def test_batch_log_counts_a_replayed_batch_once(spark, tmp_path):
-    from pyspark.sql.types import StructType
-
-    from tallyflow.streaming.runner import completed_attempts, read_log, write_batch
-
-    log = str(tmp_path / "log")
-    schema = StructType.fromDDL("k string, n bigint")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
-    write_batch(first, log, 0)
-    write_batch(first, log, 0)
-    write_batch(spark.createDataFrame([("a", 5)], schema), log, 1)
-    # An attempt that never completed: data but no _SUCCESS marker.
-    broken = tmp_path / "log" / "batch_id=2" / "attempt=zz"
-    spark.createDataFrame([("c", 9)], schema).write.parquet(str(broken))
-    (broken / "_SUCCESS").unlink()
-    assert sorted(completed_attempts(spark, log)) == [0, 1]
-    rows = sorted(tuple(r) for r in read_log(spark, log, schema).collect())
-    assert rows == [("a", 1, 0), ("a", 5, 1), ("b", 2, 0)]
-
-
-def test_snapshots_keep_the_current_rows(spark, tmp_path):
-    from pyspark.sql.types import StructType
-
-    from tallyflow.streaming.runner import compact_log, latest_rows, read_current, read_log, write_batch
-
-    log = str(tmp_path / "log")
-    schema = StructType.fromDDL("k string, n bigint")
-    updates = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 7)], [("b", 3), ("c", 1)], [("a", 4)]]
-
-    def current():
-        return sorted((tuple(r) for r in read_current(spark, log, schema, ["k"]).collect()), key=repr)
-
-    def by_rescan():
-        return sorted((tuple(r) for r in latest_rows(read_log(spark, log, schema), ["k"]).collect()), key=repr)
-
-    for batch_id, rows in enumerate(updates):
-        write_batch(spark.createDataFrame(rows, schema), log, batch_id)
-        if batch_id in (1, 3):
-            compact_log(spark, log, schema, ["k"])
-            compact_log(spark, log, schema, ["k"])
-        assert current() == by_rescan()
-    assert current() == sorted([("a", 4), ("b", 3), ("c", 1), (None, 7)], key=repr)
+    first = [(hour, 2), (hour + timedelta(minutes=5), -1), (hour + timedelta(hours=30), 1), (None, 9)]
+    assert arrive(first) == ({(1, 2), (1, 1)}, 2)
+    assert arrive([(hour + timedelta(minutes=1), 3), (hour + timedelta(minutes=1), -1)]) == ({(3, 4), (1, 1)}, 4)
+    assert arrive([(hour - timedelta(days=400), -9)]) == ({(-9, -9), (3, 4), (1, 1)}, 0)
