@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.functions.parse import iso_date
 from tallyflow.operators.aggregates import member_shares, outcome_counts
-from tallyflow.sources.sinks import write_csv_report, write_quarantined
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.sinks import read_quarantined, write_csv_report, write_quarantined
+from tallyflow.sources.tables import read_csv_records, read_table
+
+log = logging.getLogger(__name__)
+
+COMPLAINT_FIELDS = ["complaint_id", "date_received", "product", "sub_product", "issue", "company", "state", "zip_code",
+                    "consumer_narrative", "submitted_via", "company_response", "timely"]
+# What an intake keeps of a good complaint, and of a damaged record.
+INTAKE_COLUMNS = ([*COMPLAINT_FIELDS, "received", "fields"], ["complaint_id", "fields", "file", "record"])
 
 REPORT_HEADER = ["Product", "Year", "Number of Complaints", "Number of Companies",
                  "Highest Percentage of Total Complaints Against One Company"]
@@ -51,11 +61,40 @@ def complaint_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaint_outcomes(read_table(spark, data_dir, "complaints", columns))
 
 
-def write_complaints_clean(complaints: DataFrame, kept_path: str, rejected_path: str) -> dict[str, int]:
-    """Write kept rows and the quarantine (complaint_id, reason); return both counts."""
+def write_complaints_clean(complaints: DataFrame, path: str) -> dict[str, int]:
+    """Write kept rows and the quarantine (complaint_id, reason) below ``path``; return both counts."""
     tagged = tag_complaints(complaints).withColumn("product", F.lower("product"))
-    return write_quarantined(tagged, kept_path, rejected_path, "complaint_id",
-                             ["complaint_id", "received", "year", "product", "company"])
+    return write_quarantined(tagged, path, ["complaint_id", "received", "year", "product", "company"], ["complaint_id"])
+
+
+def complaint_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of complaint files as delivered, with the reason to reject it, if any.
+
+    Reasons: 'field_count' if a record has more or fewer fields than the header, else
+    'bad_date' (not a real hyphenated year-month-day). Each row has its file, the record's
+    text, its number of fields, and the typed columns.
+    """
+    records = read_csv_records(spark, path, StructType.fromDDL(", ".join(f"{c} string" for c in COMPLAINT_FIELDS)))
+    received = iso_date("date_received")
+    reason = F.when(F.col("fields") != len(COMPLAINT_FIELDS), "field_count").when(received.isNull(), "bad_date")
+    return records.withColumns({"complaint_id": F.col("complaint_id").try_cast("bigint"), "received": received, "reason": reason})
+
+
+def intake_complaint_files(spark: SparkSession, source: str, path: str) -> dict[str, int]:
+    """Read complaint files once into a table of kept complaints and a quarantine; return both counts.
+
+    The quarantine holds file, text and reason of each damaged record.
+    """
+    counts = write_quarantined(complaint_records(spark, source), path, *INTAKE_COLUMNS)
+    log.info("%s: %d complaints kept, %d records rejected", source, counts["kept"], counts["rejected"])
+    return counts
+
+
+def intake_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of an intake: complaint_id, fields, reason and, if rejected, its text."""
+    kept, rejected = read_quarantined(spark, path, *INTAKE_COLUMNS)
+    columns = ["complaint_id", "fields", "reason", "record"]
+    return kept.select("complaint_id", "fields", *[F.lit(None).cast("string").alias(c) for c in columns[2:]]).unionByName(rejected.select(columns))
 
 
 def _kept(complaints: DataFrame) -> DataFrame:

@@ -50,12 +50,10 @@ def violations_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations_clean(read_table(spark, data_dir, "violations", TICKET_FIELDS))
 
 
-def write_violations_clean(spark: SparkSession, ticket_folder: str, kept_path: str, rejected_path: str,
-                           fmt: str = "parquet") -> dict[str, int]:
-    """Read every ticket file of a folder as one table; write kept rows and the quarantine."""
+def write_violations_clean(spark: SparkSession, ticket_folder: str, path: str, fmt: str = "parquet") -> dict[str, int]:
+    """Read every ticket file of a folder as one table; write kept rows and the quarantine below ``path``."""
     tickets = read_folder(spark, ticket_folder, fmt)
-    return write_quarantined(tag_tickets(tickets), kept_path, rejected_path, "summons_number",
-                             ["summons_number", "street", "borocode", "house_number", "year"])
+    return write_quarantined(tag_tickets(tickets), path, ["summons_number", "street", "borocode", "house_number", "year"], ["summons_number"])
 
 
 def violation_outcomes(violations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Readers and writers."""
 
-from tallyflow.sources.tables import read_csv, read_folder, read_numbered_lines, read_table, read_text_lines
+from tallyflow.sources.tables import read_csv, read_csv_records, read_folder, read_numbered_lines, read_table, read_text_lines
 from tallyflow.sources.sinks import (
+    read_quarantined,
     write_csv_report,
     write_lines,
     write_quarantined,
@@ -11,8 +12,10 @@ from tallyflow.sources.sinks import (
 
 __all__ = [
     "read_csv",
+    "read_csv_records",
     "read_folder",
     "read_numbered_lines",
+    "read_quarantined",
     "read_table",
     "read_text_lines",
     "write_csv_report",

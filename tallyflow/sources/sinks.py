@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,27 +66,47 @@ def write_lines(df: DataFrame, path: str, header: str | None = None,
     _csv_writer(out, header is not None, mode).csv(path)
 
 
+def counted(df: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """``df``, and the totals that Spark takes while its rows are written.
+
+    ``observation.get`` has them after the write, so nobody has to read the output again
+    to report them. ``rows`` is always among them.
+    """
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *[column.alias(name) for name, column in totals.items()]), seen
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: Sequence[str] | None = None) -> None:
-    """Write a Parquet table."""
-    writer = df.write.mode(mode)
+                partition_by: Sequence[str] | None = None, **totals: Column) -> dict[str, object]:
+    """Write a Parquet table; return its number of ``rows`` and any further ``totals``."""
+    rows, seen = counted(df, **totals)
+    writer = rows.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return seen.get
 
 
-def write_quarantined(tagged: DataFrame, kept_path: str, rejected_path: str,
-                      id_col: str, kept_cols: Sequence[str], reason_col: str = "reason",
-                      mode: str = "errorifexists") -> dict[str, int]:
-    """Write kept rows and rejected rows (id and reason) to two tables; return their counts.
+def write_quarantined(tagged: DataFrame, path: str, kept_cols: Sequence[str], rejected_cols: Sequence[str],
+                      reason_col: str = "reason", mode: str = "errorifexists") -> dict[str, int]:
+    """Write kept and rejected rows to two tables below ``path`` in one pass; return both counts.
 
-    ``tagged`` carries ``reason_col``, NULL for kept rows. Both writes scan the same
-    input; the counts are read back from the written tables.
+    ``tagged`` carries ``reason_col``, NULL for kept rows. The tables lie in
+    ``outcome=kept`` and ``outcome=rejected``; ``read_quarantined`` reads them. The input is
+    read once, and the counts are taken while it is written.
     """
-    spark = tagged.sparkSession
-    tagged.filter(F.col(reason_col).isNull()).select(*kept_cols).write.mode(mode).parquet(kept_path)
-    (tagged.filter(F.col(reason_col).isNotNull()).select(id_col, reason_col)
-     .write.mode(mode).parquet(rejected_path))
-    kept = spark.read.parquet(kept_path).count()
-    rejected = spark.read.parquet(rejected_path).count()
-    return {"kept": kept, "rejected": rejected}
+    kept = F.col(reason_col).isNull()
+    columns = list(dict.fromkeys([*kept_cols, *rejected_cols, reason_col]))
+    values = [F.when(kept if c in kept_cols else ~kept, F.col(c)).alias(c) if (c in kept_cols) != (c in rejected_cols) else F.col(c)
+              for c in columns]
+    outcome = F.when(kept, "kept").otherwise("rejected").alias("outcome")
+    totals = write_table(tagged.select(*values, outcome), path, mode, ["outcome"], kept=F.count_if(F.col("outcome") == "kept"))
+    return {"kept": totals["kept"], "rejected": totals["rows"] - totals["kept"]}
+
+
+def read_quarantined(spark: SparkSession, path: str, kept_cols: Sequence[str], rejected_cols: Sequence[str],
+                     reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
+    """The kept and the rejected rows that ``write_quarantined`` wrote with the same columns."""
+    rows = spark.read.parquet(path)
+    rejected = list(dict.fromkeys([*rejected_cols, reason_col]))
+    return rows.where("outcome = 'kept'").select(*kept_cols), rows.where("outcome = 'rejected'").select(*rejected)

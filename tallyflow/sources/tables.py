@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -64,6 +65,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
+def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every record of CSV files with a header, damaged ones included.
+
+    Columns: ``file``, ``record`` (the text as in the file, line breaks in quotes included),
+    ``fields`` (their number) and the columns of ``schema``, NULL where a record has too few
+    fields. Nothing is dropped, except blank lines. A file is read by one task, as only its
+    beginning tells which line breaks are quoted.
+    """
+    # Read with a single column, every other record counts as damaged, and Spark keeps its text.
+    found = (spark.read.schema("first string, damaged string")
+             .options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="damaged", columnPruning=False).csv(path))
+    records = found.select(F.col("_metadata.file_path").alias("file"), F.coalesce("damaged", "first").alias("record"))
+    unquoted = F.regexp_replace("record", '"[^"]*"', "")
+    parsed = F.from_csv("record", schema.toDDL(), {"escape": '"'})
+    return records.select("file", "record", F.size(F.split(unquoted, ",")).alias("fields"), parsed.alias("parsed")).select(
+        "file", "record", "fields", "parsed.*")
+
+
 def columns_by_header(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns ``names``, found by header whatever its case, spaces and underscores."""
     found = {re.sub("[^a-z0-9]", "", column.lower()): column for column in df.columns}
@@ -75,8 +94,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are read split-wise, so a large file is spread over many tasks.
     """
-    from pyspark.sql import functions as F
-
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
@@ -89,9 +106,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     a line's number is the count of lines in earlier splits of its file plus its
     place in its own split. Only one row per split goes through the ordered window.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     rows = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))

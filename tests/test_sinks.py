@@ -6,9 +6,10 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tallyflow.plans import complaints, sales, segments
-from tallyflow.sources.sinks import write_quarantined, write_single_csv
+from tallyflow.sources.sinks import read_quarantined, write_quarantined, write_single_csv, write_table
 
 
 def _one_csv(folder):
@@ -41,14 +42,40 @@ def test_single_csv_is_ordered(spark, tmp_path):
 
 
 def test_quarantine_split_covers_input(spark, tmp_path):
-    rows = [(1, "a", None), (2, "b", "bad_date"), (3, None, None), (4, "d", "null_field")]
-    tagged = spark.createDataFrame(rows, "id bigint, v string, reason string")
-    counts = write_quarantined(tagged, str(tmp_path / "kept"), str(tmp_path / "rej"), "id", ["id", "v"])
-    assert counts == {"kept": 2, "rejected": 2}
-    kept = sorted(pq.read_table(str(tmp_path / "kept")).to_pylist(), key=lambda r: r["id"])
-    rej = sorted(pq.read_table(str(tmp_path / "rej")).to_pylist(), key=lambda r: r["id"])
-    assert kept == [{"id": 1, "v": "a"}, {"id": 3, "v": None}]
-    assert rej == [{"id": 2, "reason": "bad_date"}, {"id": 4, "reason": "null_field"}]
+    rows = [(1, "a", "x", None), (2, "b", "y", "bad_date"), (3, None, "z", None), (4, "d", None, "null_field")]
+    tagged = spark.createDataFrame(rows, "id bigint, v string, text string, reason string")
+    columns, path = (["id", "v"], ["id", "text"]), str(tmp_path / "out")
+    assert write_quarantined(tagged, path, *columns) == {"kept": 2, "rejected": 2}
+    kept, rejected = read_quarantined(spark, path, *columns)
+    assert kept.columns == ["id", "v"] and sorted(map(tuple, kept.collect())) == [(1, "a"), (3, None)]
+    assert sorted(map(tuple, rejected.collect())) == [(2, "y", "bad_date"), (4, None, "null_field")]
+    assert write_quarantined(tagged.where("id < 0"), str(tmp_path / "none"), *columns) == {"kept": 0, "rejected": 0}
+
+
+def test_totals_are_taken_while_writing(spark, tmp_path):
+    table = spark.range(1000).selectExpr("id", "id % 7 AS k").repartition(5)
+    totals = write_table(table, str(tmp_path / "t"), partition_by=["k"], total=F.sum("id"), largest=F.max("k"))
+    assert totals == {"rows": 1000, "total": 499500, "largest": 6}
+
+
+def test_damaged_records_are_kept_with_their_text(spark, tmp_path):
+    head = ",".join(complaints.COMPLAINT_FIELDS)
+    good = '1,2019-3-7,Loan,,Issue,"Bank, ""N.A.""",NY,100XX,"first line\nsecond, line",Web,Closed,Yes'
+    records = {"short": "2,2019-03-07,Loan", "long": good.replace("1,", "3,", 1) + ",", "date": good.replace("1,2019-3-7", "4,2018-02-30"),
+               "null": good.replace("1,2019-3-7", "5,"), "word": "oops"}
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join([head, records["short"], good, records["long"], records["word"]]) + "\n")
+    (folder / "b.csv").write_text("\n".join([head, records["date"], records["null"]]))
+    out = str(tmp_path / "out")
+    assert complaints.intake_complaint_files(spark, str(folder), out) == {"kept": 1, "rejected": 5}
+    kept, rejected = read_quarantined(spark, out, *complaints.INTAKE_COLUMNS)
+    row = kept.first()
+    assert (row.complaint_id, str(row.received), row.company, row.consumer_narrative) == (1, "2019-03-07", 'Bank, "N.A."', "first line\nsecond, line")
+    found = {(r.complaint_id, r.fields, r.reason, r.record, os.path.basename(r.file)) for r in rejected.collect()}
+    assert found == {(2, 3, "field_count", records["short"], "a.csv"), (3, 13, "field_count", records["long"], "a.csv"),
+                     (None, 1, "field_count", "oops", "a.csv"), (4, 12, "bad_date", records["date"], "b.csv"), (5, 12, "bad_date", records["null"], "b.csv")}
+    assert complaints.intake_outcomes(spark, out).count() == 6
 
 
 def test_raw_case_report_header_then_sorted_lines(spark, sf001, tmp_path):
@@ -96,11 +123,11 @@ def test_complaint_report_csv_quotes_commas(spark, sf001, tmp_path):
 
 def test_complaint_quarantine_reconciles(spark, sf001, tmp_path):
     table = spark.read.parquet(os.path.join(sf001, "complaints.parquet"))
-    counts = complaints.write_complaints_clean(table, str(tmp_path / "kept"), str(tmp_path / "rej"))
+    counts = complaints.write_complaints_clean(table, str(tmp_path / "out"))
     outcomes = {r["outcome"]: r["rows"] for r in complaints.complaint_outcomes(table).collect()}
     assert counts["kept"] == outcomes.get("kept", 0) == complaints.complaints_clean(table).count()
     assert counts["kept"] + counts["rejected"] == table.count()
-    rejected = spark.read.parquet(str(tmp_path / "rej")).groupBy("reason").count().collect()
+    rejected = spark.read.parquet(str(tmp_path / "out" / "outcome=rejected")).groupBy("reason").count().collect()
     assert {r["reason"]: r["count"] for r in rejected} == {k: v for k, v in outcomes.items() if k != "kept"}
 
 
@@ -113,7 +140,7 @@ def test_ticket_quarantine_reads_a_folder(spark, sf001, tmp_path):
         pq.write_table(t.slice(i * third, third if i < 2 else t.num_rows - 2 * third),
                        os.path.join(folder, f"part{i}.parquet"))
     from tallyflow.plans import tickets
-    counts = tickets.write_violations_clean(spark, folder, str(tmp_path / "kept"), str(tmp_path / "rej"))
+    counts = tickets.write_violations_clean(spark, folder, str(tmp_path / "out"))
     outcomes = {r["outcome"]: r["rows"] for r in tickets.violation_outcomes(spark.read.parquet(folder)).collect()}
     assert counts["kept"] == outcomes["kept"]
     assert counts["kept"] + counts["rejected"] == t.num_rows
