@@ -6,6 +6,7 @@ user functions see plain Python tuples with exact values (ints stay ints, decima
 stay decimals, nulls are None).
 
 * ``flat_map``       - a function from one row to zero or more rows.
+* ``register_table_function`` - the same for SQL: a query calls the function by name.
 * ``partition_map``  - a function from (partition index, iterator of rows) to rows.
 * ``reduce_groups``  - a reducer over each key's values, sorted, fed as an iterator.
   Rows are hash-partitioned by key and sorted within partitions, and the reducer
@@ -27,7 +28,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import udtf
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StructType
 
@@ -81,6 +83,19 @@ def flat_map(df: DataFrame, fn: Callable[[tuple], Iterable[tuple]], schema: Stru
     return df.select(*cols).mapInArrow(run, out)
 
 
+def register_table_function(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]], schema: StructType | str) -> None:
+    """Make ``fn`` callable by name in SQL; it yields zero or more tuples of ``schema`` per call.
+
+    ``FROM t, LATERAL name(t.column)`` keeps the other columns of ``t`` beside what the
+    function returns. The name stays registered for the session.
+    """
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    spark.udtf.register(name, udtf(Rows, returnType=schema))
+
+
 def partition_map(df: DataFrame, fn: Callable[[int, Iterator[tuple]], Iterable[tuple]],
                   schema: StructType | str, columns: Sequence[str] | None = None) -> DataFrame:
     """``fn(partition_index, rows)`` consumes its partition's rows as an iterator."""

@@ -64,6 +64,7 @@ def fit_tree(census: DataFrame, max_depth: int = 5, max_bins: int = 32,
              impurity: str = "gini") -> tuple[DataFrame, StringIndexerModel, DecisionTreeClassificationModel]:
     """Split the usable rows, index the labels on all of them and fit the tree on train.
 
+    Rows without a label take no part in fitting, but get a split and features.
     Returns the split rows (with ``label`` and ``features``), the label indexer and the
     fitted model. The label list is the classifier's class list, one entry per class.
     """
@@ -74,7 +75,7 @@ def fit_tree(census: DataFrame, max_depth: int = 5, max_bins: int = 32,
     prepared = assembler.transform(indexer.transform(split_by_hash(kept)))
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth,
                                   maxBins=max_bins, impurity=impurity, seed=SPLIT_SEED)
-    model = tree.fit(prepared.where(F.col("split") == "train"))
+    model = tree.fit(prepared.where((F.col("split") == "train") & F.col(LABEL).isNotNull()))
     return prepared, indexer, model
 
 

@@ -128,3 +128,22 @@ def test_combiner_passes_partial_results_on(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("id % 17 AS k", "1L AS v")
     got = userfuncs.combine_reduce(rows, ["k"], "v", operator.add, "k long, n long").collect()
     assert {r.k: r.n for r in got} == {k: len(range(k, 1000, 17)) for k in range(17)}
+
+
+def test_a_query_calls_a_user_function_by_name(spark):
+    from tallyflow.operators.userfuncs import register_table_function
+
+    register_table_function(spark, "digits_of", lambda n, start: ((i, int(d)) for i, d in enumerate(str(n), start) if n), "place int, digit int")
+    numbers = spark.createDataFrame([("a", 507), ("b", 0), ("c", None)], "name string, n int")
+    rows = spark.sql("SELECT name, d.* FROM {numbers} AS t, LATERAL digits_of(t.n, 1) AS d WHERE d.digit > 0", numbers=numbers)
+    assert sorted(map(tuple, rows.collect())) == [("a", 1, 5), ("a", 3, 7)]
+
+
+def test_subway_stops_by_hand(spark):
+    from tallyflow.plans.schools import school_subway_stops
+
+    rows = [("1", "One", "Bronx", "A, C to Kelvo St;7 to Brai Sq ; A to Kelvo St"), ("2", "Two", None, "B, ,D"), ("3", "Three", "Queens", "N/A"),
+            ("4", "Four", "Queens", None), ("5", "Five", "Queens", "E to  ; to X to Y;F to Y to Z")]
+    found = {(r.dbn, r.line, r.stop) for r in school_subway_stops(spark.createDataFrame(rows, "dbn string, school_name string, boro string, subway string")).collect()}
+    assert found == {("1", "A", "Kelvo St"), ("1", "C", "Kelvo St"), ("1", "7", "Brai Sq"), ("2", "B", None), ("2", "D", None),
+                     ("5", "E", None), ("5", "F", "Y to Z")}
