@@ -63,3 +63,21 @@ def link_ranks(edges: DataFrame, src: str, dst: str, follow: float = 0.85, error
         total, change = state.agg(F.sum("gained"), F.sum(F.abs(F.col("gained") - F.col("before")))).first()
         rest, moved = (1 - total) / n, 2 * change
     return state.select("id", (F.col("gained") + rest).alias("rank"))
+
+
+def triangle_counts(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Per member of ``pairs`` (unordered, distinct): its ``links``, and the ``triangles`` it is part of.
+
+    Each link points from the member with fewer links to the one with more (ties: by
+    name). A triangle then has one corner that points to both others, and even the
+    best-connected member points to few, so the join over corners stays small.
+    """
+    links = pairs.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    ends = (links.join(degrees.select(F.col("id").alias("a"), F.struct("links", "id").alias("x")), "a")
+            .join(degrees.select(F.col("id").alias("b"), F.struct("links", "id").alias("y")), "b"))
+    arrows = ends.select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high"))
+    corners = arrows.select("low", F.col("high").alias("x")).join(arrows.select("low", F.col("high").alias("y")), "low").where("x < y")
+    closed = corners.join(arrows.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    counts = closed.select(F.explode(F.array("low.id", "x.id", "y.id")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(counts, "id", "left").select("id", "links", F.coalesce("triangles", F.lit(0)).alias("triangles"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.parse import iso_date
+from tallyflow.functions.text import WORD_WITH_APOSTROPHE, regex_tokens
 from tallyflow.operators.aggregates import member_shares, outcome_counts
 from tallyflow.sources.sinks import read_quarantined, write_csv_report, write_quarantined
 from tallyflow.sources.tables import read_csv_records, read_table
@@ -148,6 +149,27 @@ def complaint_top_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaint_top_company(read_table(spark, data_dir, "complaints"))
 
 
+def telling_words(complaints: DataFrame) -> DataFrame:
+    """Words that mark the complaints about a product: (product, word, complaints, lift).
+
+    ``complaints`` counts the product's narratives that hold the word; ``lift`` is how many
+    times as often it occurs there as in all narratives. Products and words ignore case.
+    """
+    words = F.transform(regex_tokens("consumer_narrative", WORD_WITH_APOSTROPHE), F.lower)
+    told = complaints.where("product IS NOT NULL AND consumer_narrative IS NOT NULL").select(
+        F.lower("product").alias("product"), F.array_distinct(words).alias("words"))
+    found = told.select("product", F.explode("words").alias("word")).groupBy("product", "word").agg(F.count(F.lit(1)).alias("complaints"))
+    overall = found.groupBy("word").agg(F.sum("complaints").alias("everywhere"))
+    products = told.groupBy("product").agg(F.count(F.lit(1)).alias("size"))
+    total = products.agg(F.sum("size")).scalar()
+    lift = F.col("complaints") / F.col("size") / (F.col("everywhere") / total)
+    return found.join(overall, "word").join(products, "product").select("product", "word", "complaints", lift.alias("lift"))
+
+
+def telling_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telling_words(read_table(spark, data_dir, "complaints", ["product", "consumer_narrative"]))
+
+
 def write_complaint_report(report: DataFrame, path: str) -> None:
     """CSV report with the long header; products holding a comma are quoted."""
     write_csv_report(report, path, header=REPORT_HEADER, order_by=["Product", "Year"])
@@ -239,3 +261,16 @@ SELECT CASE
        count(*) AS rows
 FROM complaints GROUP BY 1
 """
+
+TELLING_WORDS_SQL = r"""
+WITH c AS (
+  SELECT lower(product) AS product, list_distinct(list_transform(regexp_extract_all(consumer_narrative, '[\p{L}\p{N}_'']+'), lambda w: lower(w))) AS words
+  FROM complaints WHERE product IS NOT NULL AND consumer_narrative IS NOT NULL
+),
+w AS (SELECT product, unnest(words) AS word FROM c),
+f AS (SELECT product, word, count(*) AS complaints FROM w GROUP BY ALL)
+SELECT product, word, complaints,
+       complaints / (SELECT count(*) FROM c WHERE c.product = f.product)
+       / (sum(complaints) OVER (PARTITION BY word) / (SELECT count(*) FROM c)) AS lift
+FROM f
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import display_name
-from tallyflow.operators.pairs import link_ranks, pair_directions
+from tallyflow.operators.pairs import link_ranks, pair_directions, triangle_counts
 from tallyflow.sources.tables import read_table
 
 IN_HOUSE_DOMAIN = "@corvane.example"
@@ -61,6 +61,22 @@ def contact_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_rank(read_table(spark, data_dir, "mail_headers"))
 
 
+def contact_triangles(headers: DataFrame, domain: str = IN_HOUSE_DOMAIN) -> DataFrame:
+    """Per person with a reciprocal contact: contacts, triangles among them, and closeness.
+
+    ``closeness`` is the share of pairs of the person's contacts who are contacts
+    themselves, NULL for someone with one contact.
+    """
+    counts = triangle_counts(contact_relations(headers, domain, include_directed=False))
+    pairs = F.col("links") * (F.col("links") - 1) / 2
+    return counts.select(F.col("id").alias("name"), F.col("links").alias("contacts"), "triangles",
+                         F.when(F.col("links") > 1, F.col("triangles") / pairs).alias("closeness"))
+
+
+def contact_triangles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contact_triangles(read_table(spark, data_dir, "mail_headers", ["sent_at", "sender", "recipients"]))
+
+
 def display_name_collisions(headers: DataFrame, domain: str = IN_HOUSE_DOMAIN) -> DataFrame:
     """Display names given by two or more distinct in-house addresses, with those addresses sorted.
 
@@ -119,6 +135,17 @@ WITH {_DUCK_EDGES}
 SELECT 'reciprocal' AS relation, a, b, a || ' : ' || b AS pair FROM flags WHERE ab AND ba
 """
 
+CONTACT_TRIANGLES_SQL = f"""
+WITH {_DUCK_EDGES},
+k AS (SELECT a, b FROM flags WHERE ab AND ba),
+l AS (SELECT a, b FROM k UNION ALL SELECT b, a FROM k),
+t AS (SELECT x.a AS name, count(*) AS n FROM l x JOIN l y ON x.a = y.a AND x.b < y.b JOIN k ON k.a = x.b AND k.b = y.b GROUP BY 1),
+c AS (SELECT a AS name, count(*) AS contacts FROM l GROUP BY 1)
+SELECT name, contacts, coalesce(n, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN coalesce(n, 0) / (contacts * (contacts - 1) / 2) END AS closeness
+FROM c LEFT JOIN t USING (name)
+"""
+
 DISPLAY_NAME_COLLISIONS_SQL = f"""
 WITH addr AS (
   SELECT DISTINCT address FROM (

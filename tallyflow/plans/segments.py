@@ -202,6 +202,31 @@ def unplaced_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unplaced_tickets(*_inputs(spark, data_dir))
 
 
+# Parts into which a borough's known streets are dealt, so that many tasks compare them.
+STREET_PARTS = 64
+
+
+def street_name_repairs(violations: DataFrame, centerline: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """For each ticket street that its borough's map lacks, the known street with the most similar name.
+
+    Rows: street, borocode, tickets, suggestion and its edit distance (ties: the smallest
+    name); both are NULL if the borough has no known street. Names are compared once each,
+    however many tickets they have.
+    """
+    street = ["street", "borocode"]
+    known = centerline_sides(centerline).select(*street).distinct()
+    unknown = violations_clean(violations, years).groupBy(*street).agg(F.count(F.lit(1)).alias("tickets")).join(known, street, "left_anti")
+    dealt = known.select("borocode", F.col("street").alias("suggestion"), F.pmod(F.xxhash64("street"), F.lit(STREET_PARTS)).cast("int").alias("part"))
+    asked = unknown.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(STREET_PARTS - 1))))
+    near = (asked.join(dealt, ["borocode", "part"]).groupBy(*street)
+            .agg(F.min(F.struct(F.levenshtein("street", "suggestion").alias("distance"), "suggestion")).alias("best")))
+    return unknown.join(near, street, "left").select(*street, "tickets", "best.suggestion", "best.distance")
+
+
+def street_name_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return street_name_repairs(*_inputs(spark, data_dir))
+
+
 def published_files(spark: SparkSession, ticket_folder: str, centerline_file: str) -> tuple[DataFrame, DataFrame]:
     """Ticket and street CSV files under their published headers, as the trend's two inputs.
 
@@ -354,6 +379,14 @@ SELECT street, borocode, CAST(count(*) AS BIGINT) AS tickets, CAST(count(*) - co
 FROM tkp LEFT JOIN m USING (tid) GROUP BY street, borocode HAVING count(*) > count(m.tid)
 """
 
+STREET_NAME_REPAIRS_SQL = f"""
+WITH {duck_kept_tickets()}, {_duck_sides(True)}, {_DUCK_POINTS},
+k AS (SELECT DISTINCT street, borocode FROM sides),
+u AS (SELECT street, borocode, count(*) AS tickets FROM tkp WHERE (street, borocode) NOT IN (SELECT (street, borocode) FROM k) GROUP BY ALL),
+d AS (SELECT u.street, u.borocode, min((levenshtein(u.street, k.street), k.street)) AS best FROM u JOIN k USING (borocode) GROUP BY ALL)
+SELECT street, borocode, tickets, best[2] AS suggestion, CAST(best[1] AS INTEGER) AS distance FROM u LEFT JOIN d USING (street, borocode)
+"""
+
 _OPEN_OK = {b: f"({b} IS NULL OR {b} = '-' OR regexp_full_match({b}, '[0-9]+(-[0-9]+)*'))" for b in BOUNDS}
 
 

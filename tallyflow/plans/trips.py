@@ -81,6 +81,25 @@ def dock_log_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dock_log_trips(read_table(spark, data_dir, "dock_events"))
 
 
+def bike_moves(trips: DataFrame) -> DataFrame:
+    """Bikes carried between stations: a trip starts elsewhere than the bike's last one ended.
+
+    Rows: from_station_id, to_station_id, moves and the distinct bikes moved. A bike's trips
+    follow each other by start, then stop, then stations; repeated trips count once.
+    """
+    order = ["starttime", "stoptime", "start_station_id", "end_station_id"]
+    rides = trips.select("bikeid", *order).distinct()
+    following = F.lead("start_station_id").over(Window.partitionBy("bikeid").orderBy(*order))
+    moved = rides.select("bikeid", F.col("end_station_id").alias("from_station_id"), following.alias("to_station_id")).where(
+        "from_station_id != to_station_id")
+    per_bike = moved.groupBy("from_station_id", "to_station_id", "bikeid").agg(F.count(F.lit(1)).alias("n"))
+    return per_bike.groupBy("from_station_id", "to_station_id").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("bikes"))
+
+
+def bike_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bike_moves(read_table(spark, data_dir, "trips", ["bikeid", "starttime", "stoptime", "start_station_id", "end_station_id"]))
+
+
 def peak_active_bikes(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Highest running count of bikes out: 'undock' +1, 'dock' -1, other events 0."""
     return running_peak(events.select("time", dock_delta().alias("d")), "time", "d", bucket_seconds)
@@ -148,3 +167,14 @@ SELECT k.*, (SELECT min(d.station_id) FROM e d WHERE d.event = 'dock' AND d.bike
   AS end_station_id
 FROM k
 """
+
+BIKE_MOVES_SQL = """
+WITH r AS (SELECT DISTINCT bikeid, starttime, stoptime, start_station_id, end_station_id FROM trips),
+m AS (
+  SELECT bikeid, end_station_id AS from_station_id, lead(start_station_id) OVER (
+    PARTITION BY bikeid ORDER BY starttime, stoptime, start_station_id, end_station_id NULLS FIRST) AS to_station_id
+  FROM r
+)
+SELECT from_station_id, to_station_id, count(*) AS moves, count(DISTINCT bikeid) AS bikes
+FROM m WHERE from_station_id != to_station_id GROUP BY ALL
+"""
