@@ -17,6 +17,7 @@ from tallyflow.session import scratch_path
 SLICE = 1 << 14
 #: Bytes of rows that travel to a Python worker, and back, in one batch.
 BATCH_BYTES = 4 << 20
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -36,11 +37,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     This cuts the lineage at a table that outlives any executor, so later steps
-    reuse the rows instead of computing them again.
+    reuse the rows instead of computing them again. Nothing needs the shuffle files of
+    the write afterwards, so Spark removes them at its end.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _kept: dict = {}

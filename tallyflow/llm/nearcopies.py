@@ -1,14 +1,15 @@
 """Links documents that share most of their word n-grams, exactly.
 
-The incidence matrix of documents by n-grams is multiplied with itself in a form that
-leaves out what cannot matter. Two sets as similar as asked share one of each other's
-rarest n-grams, so only those columns meet in a join. Set sizes and places in the
-columns bound the overlap; pairs below the bound go. The overlap of the rest is
-counted on whole sets.
-
-Documents with equal sets are one row of the matrix. Each row is first compared with
-one hub, a document whose columns are the most widely shared. That joins large groups of near copies with
-one pair per copy; later only pairs that are not yet connected are compared.
+Documents are rows and n-grams columns of a sparse incidence matrix, and overlaps are its
+product with itself. Documents with equal sets are one row. Two sets as similar as asked
+share one of each other's rarest n-grams, so only these columns are multiplied: each column
+is a block whose rows meet in a join, and what they share is added up per pair. A pair
+goes as soon as its sizes and the overlap so far leave no room for enough in the other
+columns. The few pairs left are counted on whole sets.
+
+A column that thousands of near copies share would give millions of pairs. So each row is
+first multiplied with one hub, a row whose columns are the most widely shared. That joins
+large groups with one pair per copy; later only rows that are not yet connected are paired.
 """
 
 from __future__ import annotations
@@ -28,10 +29,6 @@ from tallyflow.sources.tables import read_table
 WORDS_KEPT = 300_000
 #: Buckets that estimate how common an n-gram is. They set the order of columns, not the result.
 FREQUENCIES = 1 << 20
-#: Buckets of the small histogram that bounds the difference of two sets.
-HISTOGRAM = 128
-#: Flags that mark documents whose whole sets are needed.
-FLAGS = 1 << 22
 
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -83,7 +80,10 @@ def _each_set(batches, n: int):
 
 
 def shingle_table(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """doc_id, n_shingles, set_id, histogram, and the rarest n-grams that a similar set must share."""
+    """doc_id, text_key, n_shingles, set_id, and the rarest n-grams that a similar set must share.
+
+    ``text_key`` is a hash of the text, ``set_id`` one of the set, null for texts without words.
+    """
     def count(batches):
         table = np.zeros(FREQUENCIES, np.int64)
         for _, sets in _each_set(batches, n):
@@ -95,51 +95,42 @@ def shingle_table(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
 
     def describe(batches):
         for rows, sets in _each_set(batches, n):
-            keys, rarest, histograms = [], [], []
+            keys, rarest = [], []
             for grams in sets:
-                keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
+                keys.append(int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True) if len(grams) else None)
                 order = np.lexsort((grams, shared.value[(grams & np.uint64(FREQUENCIES - 1)).astype(np.int64)]))
                 needed = -(-threshold.numerator * len(grams) // threshold.denominator)
                 rarest.append(grams[order[:len(grams) - needed + 1 if len(grams) else 0]].view(np.int64))
-                spread = np.bincount((grams >> np.uint64(40)).astype(np.int64) % HISTOGRAM, minlength=HISTOGRAM)
-                histograms.append(np.minimum(spread, 255).astype(np.uint8).tobytes())
             ends = np.concatenate([[0], np.cumsum([len(x) for x in rarest])]).astype(np.int32)
             yield pa.record_batch([
-                rows["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.binary()),
-                pa.array(histograms, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rarest)))],
-                ["doc_id", "n_shingles", "set_id", "histogram", "rarest"])
-
-    return materialize(map_batches(
-        docs, describe, "doc_id long, n_shingles long, set_id binary, histogram binary, rarest array<long>"), "shingles")
+                rows["doc_id"], rows["text_key"], pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rarest)))],
+                ["doc_id", "text_key", "n_shingles", "set_id", "rarest"])
 
+    return materialize(map_batches(docs.withColumn("text_key", F.xxhash64("text")), describe,
+                                   "doc_id long, text_key long, n_shingles long, set_id long, rarest array<long>"), "shingles")
 
-def whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """(doc_id, grams) of the documents in ``wanted`` (doc), and of a few others.
-
-    A table of flags of fixed size picks them while texts are read, so texts are not
-    shuffled. Where many documents are wanted, more others come along.
-    """
-    def mark(batches):
-        table = np.zeros(FLAGS, np.int64)
-        for batch in batches:
-            table[np.asarray(batch["doc"]) % FLAGS] = 1
-        return table
 
-    flags = docs.sparkSession.sparkContext.broadcast(summed_table(wanted.select("doc").distinct(), mark, FLAGS) > 0)
+def whole_sets(texts: DataFrame, n: int) -> DataFrame:
+    """(set_id, grams) for the rows of ``texts`` (set_id, text)."""
+    def encode(batches):
+        for rows, sets in _each_set(batches, n):
+            yield pa.record_batch([rows["set_id"], pa.array([grams.tobytes() for grams in sets], pa.binary())], ["set_id", "grams"])
 
-    def pick(batches):
-        chosen = (batch.filter(pa.array(flags.value[np.asarray(batch["doc_id"]) % FLAGS])) for batch in batches)
-        for rows, sets in _each_set(chosen, n):
-            yield pa.record_batch([rows["doc_id"], pa.array([grams.tobytes() for grams in sets], pa.binary())], ["doc_id", "grams"])
+    return materialize(map_batches(texts, encode, "set_id long, grams binary"), "sets")
 
-    return materialize(map_batches(docs.where("doc_id is not null"), pick, "doc_id long, grams binary"), "sets")
 
+def similar_pairs(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """The (a, b) of ``pairs`` whose whole sets reach the threshold.
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The (a, b) of ``pairs`` whose sets reach the threshold."""
-    sets = sets.dropDuplicates(["doc_id"])
-    both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")), "a"))
+    ``firsts`` (set_id, doc_id, text_key) names a document for each set. Only the texts of
+    documents in ``pairs`` are read again.
+    """
+    pairs = materialize(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(firsts, "set_id")
+    texts = docs.join(wanted.toDF("set_id", "id", "key"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key")))
+    sets = whole_sets(texts.select("set_id", "text"), n).dropDuplicates(["set_id"])
+    both = (pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a"))
 
     def compare(batches):
         for batch in batches:
@@ -150,89 +141,92 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
                 kept.append(common * threshold.denominator >= threshold.numerator * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return materialize(map_batches(both.select("a", "b", "left", "right"), compare, "a long, b long"), "links")
 
 
-def overlap_possible(a: str, b: str, threshold: Fraction) -> Column:
-    """Whether sizes, and what follows the first shared column, leave room for enough overlap.
+def sizes_fit(a: str, b: str, t: Fraction) -> Column:
+    """Whether two sets of these sizes can be similar at all."""
+    return F.least(a, b) * t.denominator >= F.greatest(a, b) * t.numerator
 
-    ``a`` and ``b`` name structs with n (set size) and at (place of the column).
-    """
-    t = threshold
-    least = (F.col(f"{a}.n") + F.col(f"{b}.n")) * t.numerator
-    room = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
-    return room * (t.numerator + t.denominator) >= least
 
+def overlaps(met: DataFrame, t: Fraction) -> DataFrame:
+    """Add up the product of two rows over their shared columns; (a, b, common) where enough can follow.
 
-def difference_possible(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Drop pairs (a, b, with sizes and histograms) whose histograms differ too much."""
-    t = threshold
+    ``met`` holds one row per pair and shared column: x and y, structs of row, n (set size)
+    and at (place of the column among the row's own, rarest first).
+    """
+    added = met.groupBy(F.col("x.row").alias("a"), F.col("y.row").alias("b"), F.col("x.n").alias("m"), F.col("y.n").alias("n")).agg(
+        F.count(F.lit(1)).alias("common"), F.min("x.at").alias("before_a"), F.min("y.at").alias("before_b"))
+    # What the multiplied columns don't hold lies beyond them in the larger row at most, and
+    # nothing is shared before the first common column.
+    beyond = F.ceil(F.greatest("m", "n") * t.numerator / t.denominator) - 1
+    most = F.least(F.col("common") + beyond, F.col("m") - F.col("before_a"), F.col("n") - F.col("before_b"))
+    return added.where(most * (t.numerator + t.denominator) >= (F.col("m") + F.col("n")) * t.numerator).select("a", "b", "common")
+
+
+def similar_sets(docs: DataFrame, table: DataFrame, n: int, t: Fraction) -> DataFrame:
+    """(member, component) for the sets of ``table`` that links connect with another one."""
+    rows = table.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "rarest")).alias("first"))
+    rows = materialize(rows.select("set_id", "first.*"), "rows")
+    firsts = rows.select("set_id", "doc_id", "text_key")
+    entries = rows.select(F.col("set_id").alias("row"), F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "gram"))
+    entries = entries.select("gram", F.struct("row", "n", "at").alias("x"))
+    shared = materialize(entries.withColumn("held", F.expr("count(*) over (partition by gram)")).where("held > 1"), "columns")
+
+    central = shared.groupBy("x.row").agg(F.sum("held").alias("weight"))
+    around = shared.join(central, shared["x.row"] == central["row"]).select("x", F.expr("max(struct(weight, x)) over (partition by gram).x").alias("y"))
+    hubs = overlaps(around.where("x.row != y.row").where(sizes_fit("x.n", "y.n", t)), t)
+    links = similar_pairs(hubs.groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")), docs, firsts, n, t)
 
-    def compare(batches):
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[side].to_pylist()), np.uint8).reshape(-1, HISTOGRAM).astype(np.int16)
-                           for side in ("left", "right"))
-            differ = np.abs(left - right).sum(axis=1, dtype=np.int64)
-            sizes = np.asarray(batch["size"])
-            kept = differ * (t.numerator + t.denominator) <= (t.denominator - t.numerator) * sizes
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
+    known = connected_components(links)
+    placed = shared.join(known, shared["x.row"] == known["member"], "left").select("gram", "x", F.coalesce("component", "x.row").alias("component"))
+    open_ = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = materialize(placed.join(open_.select("gram"), "gram"), "open-columns")
+    met = placed.toDF("gram", "x", "cx").join(placed.toDF("gram", "y", "cy"), "gram").where("x.row < y.row and cx != cy")
+    more = similar_pairs(overlaps(met.where(sizes_fit("x.n", "y.n", t)), t).select("a", "b"), docs, firsts, n, t)
+    return connected_components(links.union(more))
 
-    return pairs.select("a", "b", "size", "left", "right").mapInArrow(compare, "a long, b long")
+
+def grouped_rows(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """doc_id, text_key, n_shingles and group of each row; the group is null for texts without words."""
+    table = shingle_table(docs, n, threshold)
+    linked = similar_sets(docs, table, n, threshold).toDF("set_id", "component")
+    return table.select("doc_id", "text_key", "n_shingles", "set_id").join(linked, "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))
 
 
 def near_copies(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by shared word n-grams.
 
     One row per row of ``docs``: doc_id, n_shingles (distinct n-grams) and component_id,
-    the smallest doc_id that links reach. Two documents link when their Jaccard
-    similarity is at least ``threshold``. Documents without words link with nothing and
-    are their own component; so does a null doc_id, whose component is null. Rows that
-    repeat an id and a text share a component. Other columns are not read.
+    the smallest doc_id that links reach. Two texts link when their Jaccard similarity is
+    at least ``threshold``. Texts without words link with nothing and are their own
+    component. Rows without a doc_id take part; a component in which no row has one has a
+    null component_id. Other columns are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    table = shingle_table(docs, n, threshold)
-    classes = (table.where("doc_id is not null and set_id is not null")
-               .groupBy("set_id").agg(F.min("doc_id").alias("first")))
-    alone = table.select("set_id", F.col("doc_id").alias("first"), "n_shingles", "histogram", "rarest").join(
-        classes, ["set_id", "first"]).dropDuplicates(["set_id", "first"])
-    columns = alone.select(F.col("first").alias("doc"), F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("at", "gram"))
-
-    groups = columns.select("gram", F.struct(F.col("size").alias("n"), "at", "doc").alias("row"))
-    met = groups.withColumn("held", F.expr("count(*) over (partition by gram)"))
-    shared = materialize(met.where("held > 1"), "columns")
-    sets = whole_sets(docs, shared.select(F.col("row.doc").alias("doc")), n)
-
-    central = shared.groupBy(F.col("row.doc").alias("doc")).agg(F.sum("held").alias("weight"))
-    around = shared.join(central, shared["row.doc"] == central["doc"]).select(
-        "row", F.expr("max(struct(weight, row)) over (partition by gram).row").alias("hub"))
-    hubs = (around.where("row.doc != hub.doc").where(overlap_possible("row", "hub", threshold))
-            .groupBy(F.col("row.doc").alias("b"), F.col("hub.doc").alias("a")).agg(F.count(F.lit(1)).alias("columns"))
-            .groupBy("b").agg(F.max(F.struct("columns", "a")).alias("best")).select("best.a", "b"))
-    links = materialize(similar_pairs(hubs, sets, threshold), "links")
-
-    known = connected_components(links)
-    placed = shared.join(known.withColumnRenamed("member", "doc"), shared["row.doc"] == F.col("doc"), "left").select(
-        "gram", "row", F.coalesce("component", "row.doc").alias("component"))
-    open_ = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = placed.join(open_.select("gram"), "gram")
-    left = placed.select("gram", F.col("row").alias("x"), F.col("component").alias("cx"))
-    right = placed.select("gram", F.col("row").alias("y"), F.col("component").alias("cy"))
-    rest = (left.join(right, "gram").where("x.doc < y.doc and cx != cy").where(overlap_possible("x", "y", threshold))
-            .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), (F.col("x.n") + F.col("y.n")).alias("size")).distinct())
-    shapes = alone.select(F.col("first").alias("doc"), "histogram")
-    rest = (rest.join(shapes.toDF("a", "left"), "a").join(shapes.toDF("b", "right"), "b"))
-    more = similar_pairs(materialize(difference_possible(rest, threshold), "pairs"), sets, threshold)
-
-    final = connected_components(links.union(more)).toDF("first", "component")
-    grouped = table.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left").join(final, "first", "left")
-    return grouped.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
-        "component", "first", "doc_id")).alias("component_id"))
+    rows = materialize(grouped_rows(docs.select(F.col("doc_id").cast("long"), "text"), n, threshold), "groups")
+    names = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(names, "group", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def without_near_copies(docs: DataFrame, n: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    extra = near_copies(docs, n, threshold).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near copies: the smallest doc_id, null ids last.
+
+    Rows are told apart by id and text, so a text stays if only another one under its id is
+    a copy. Of rows that repeat both, one stays. Texts without words all stay.
+    """
+    key = ["doc_id", "text_key"]
+    rows = materialize(grouped_rows(docs.select(F.col("doc_id").cast("long"), "text"), n, threshold).where("group is not null"), "groups")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *key)).alias("first"))
+    held = rows.groupBy("group", *key).agg(F.count(F.lit(1)).alias("copies")).join(first, "group")
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    marked = materialize(held.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), kept.alias("kept"), "copies").where("not kept or copies > 1"), "copies")
+
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    same = keyed["doc_id"].cast("long").eqNullSafe(marked["id"]) & (keyed["_key"] == marked["key"])
+    repeated = keyed.join(marked.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return keyed.join(marked, same, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
