@@ -43,6 +43,12 @@ WORDS_AT_ONCE = 50_000
 NO_LANGUAGE = {"lang": "und", "score": 0.0, "spans": []}
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-cased runs of letters; signs such as ½ or ² count only beside a letter."""
+    words = WORD.findall(text.lower())
+    return words if text.isascii() else [word for word in words if word.isalpha() or any(map(str.isalpha, word))]
+
+
 def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed groups of one to three letters and whole words: (group, its word); and each word's script."""
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
@@ -127,7 +133,7 @@ def train_languages(docs: DataFrame) -> LanguageModel:
             for a, b in batches_of_texts(batch["text"], BATCH_BYTES):
                 slots.restart()
                 rows = batch.slice(a, b - a)
-                codes = [slots.codes(WORD.findall(text.lower())) for text in rows["text"].to_pylist()]
+                codes = [slots.codes(words_of(text)) for text in rows["text"].to_pylist()]
                 langs = np.array([languages.index(lang) for lang in rows["lang"].to_pylist()])
                 times = {lang: np.bincount(np.concatenate([codes[i] for i in np.flatnonzero(langs == lang)]),
                                            minlength=len(slots)) for lang in np.unique(langs)}
@@ -167,7 +173,7 @@ class Labeller:
             return [dict(NO_LANGUAGE) for _ in texts]
         if len(self.slots) * len(self.model.languages) > SCORES_KEPT:
             self.slots.restart()
-        codes = [self.slots.codes(WORD.findall(text.lower()) if text else ()) for text in texts]
+        codes = [self.slots.codes(words_of(text) if text else ()) for text in texts]
         fresh = self.slots.fresh
         known = len(self.slots) - len(fresh)
         parts = [self.model.score_words(fresh[i:i + WORDS_AT_ONCE]) for i in range(0, len(fresh), WORDS_AT_ONCE)]
@@ -198,14 +204,14 @@ class Labeller:
 LANGUAGE = "struct<lang:string,score:double,spans:array<struct<lang:string,words:bigint>>>"
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``docs`` with a struct column ``language``: main language, score and spans.
+def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY, column: str = "language") -> DataFrame:
+    """``docs`` with a struct column ``column``: main language, score and spans.
 
-    All rows and columns stay; an own column called ``language`` is replaced. A text
+    All rows and columns stay; an own column of that name is replaced. A text
     that is null or has no letter gets the language "und", score 0 and no spans. If
     the model knows no language, every text does.
     """
-    docs = docs.drop("language")
+    docs = docs.drop(column)
     place = docs.columns.index("text")
     shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
@@ -216,12 +222,11 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
             for a, b in batches_of_texts(texts, BATCH_BYTES):
                 part = texts.slice(a, b - a).to_pylist()
                 rows += labeller.label(part)
-            column = pa.array(rows, batch_type)
-            yield pa.record_batch([*batch.columns, column], [*batch.schema.names, "language"])
+            yield pa.record_batch([*batch.columns, pa.array(rows, batch_type)], [*batch.schema.names, column])
 
     batch_type = pa.struct({"lang": pa.string(), "score": pa.float64(),
                             "spans": pa.list_(pa.struct({"lang": pa.string(), "words": pa.int64()}))})
-    schema = docs.withColumn("language", F.lit(None).cast(LANGUAGE)).schema
+    schema = docs.withColumn(column, F.lit(None).cast(LANGUAGE)).schema
     return map_batches(docs, label, schema)
 
 

@@ -149,6 +149,11 @@ def sizes_fit(a: str, b: str, t: Fraction) -> Column:
     return F.least(a, b) * t.denominator >= F.greatest(a, b) * t.numerator
 
 
+def enough(common: Column, sizes: Column, t: Fraction) -> Column:
+    """Whether two sets that add up to ``sizes`` are similar with so many common n-grams."""
+    return common * (t.numerator + t.denominator) >= sizes * t.numerator
+
+
 def overlaps(met: DataFrame, t: Fraction) -> DataFrame:
     """Add up the product of two rows over their shared columns; (a, b, common) where enough can follow.
 
@@ -161,7 +166,7 @@ def overlaps(met: DataFrame, t: Fraction) -> DataFrame:
     # nothing is shared before the first common column.
     beyond = F.ceil(F.greatest("m", "n") * t.numerator / t.denominator) - 1
     most = F.least(F.col("common") + beyond, F.col("m") - F.col("before_a"), F.col("n") - F.col("before_b"))
-    return added.where(most * (t.numerator + t.denominator) >= (F.col("m") + F.col("n")) * t.numerator).select("a", "b", "common")
+    return added.where(enough(most, F.col("m") + F.col("n"), t)).select("a", "b", "common")
 
 
 def similar_sets(docs: DataFrame, table: DataFrame, n: int, t: Fraction) -> DataFrame:
@@ -181,8 +186,13 @@ def similar_sets(docs: DataFrame, table: DataFrame, n: int, t: Fraction) -> Data
     known = connected_components(links)
     placed = shared.join(known, shared["x.row"] == known["member"], "left").select("gram", "x", F.coalesce("component", "x.row").alias("component"))
     open_ = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = materialize(placed.join(open_.select("gram"), "gram"), "open-columns")
-    met = placed.toDF("gram", "x", "cx").join(placed.toDF("gram", "y", "cy"), "gram").where("x.row < y.row and cx != cy")
+    placed = placed.join(open_.select("gram"), "gram")
+    # A row shares none of its rarest columns but the open ones with rows of other components.
+    closed = F.col("n") - F.ceil(F.col("n") * t.numerator / t.denominator) + 1 - F.col("open")
+    room = placed.groupBy("x.row", "x.n").agg(F.count(F.lit(1)).alias("open")).select(F.col("row").alias("of"), (F.col("n") - closed).alias("room"))
+    placed = materialize(placed.join(room, F.col("x.row") == F.col("of")).select("gram", "x", "component", "room"), "open-columns")
+    met = (placed.toDF("gram", "x", "cx", "rx").join(placed.toDF("gram", "y", "cy", "ry"), "gram").where("x.row < y.row and cx != cy")
+           .where(enough(F.least("rx", "ry"), F.col("x.n") + F.col("y.n"), t)))
     more = similar_pairs(overlaps(met.where(sizes_fit("x.n", "y.n", t)), t).select("a", "b"), docs, firsts, n, t)
     return connected_components(links.union(more))
 

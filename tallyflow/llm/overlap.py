@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import batches_of_texts, map_batches, starts_of
+from tallyflow.llm.arrays import batches_of_texts, free_name, map_batches, starts_of
 from tallyflow.sources.tables import read_table
 
 WINDOW = 10
@@ -158,19 +158,19 @@ def benchmark_blocks(items: DataFrame, window: int, block_bytes: int = BLOCK_BYT
         yield Benchmark([tuple(row) for row in part.collect()], window)
 
 
-def find_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "overlap") -> DataFrame:
     """Look every window of the benchmark (item_id, text) up in every document.
 
-    Returns the documents with one more column, ``overlap``: n_words, the places of
+    Returns the documents with one more column, ``column``: n_words, the places of
     words inside any shared window, the items concerned, and the longest match with
-    its item and place. All rows and columns of ``docs`` stay; an own column called
-    ``overlap`` is replaced. Null and empty texts have no words and no overlap, as
+    its item and place. All rows and columns of ``docs`` stay; an own column of
+    that name is replaced. Null and empty texts have no words and no overlap, as
     have all documents if the benchmark is empty. Items without an id count like any
     other, but are not listed; a longest match with one has no item.
     """
-    docs = docs.drop("overlap")
+    docs = docs.drop(column)
     none = F.lit(None).cast(OVERLAP)
-    found = docs.withColumn("overlap", none)
+    found = docs.withColumn(column, none)
     for block in benchmark_blocks(items, window):
         scan = _scan(docs.sparkSession.sparkContext.broadcast(block), docs.columns.index("text"))
         found = map_batches(found, scan, found.schema)
@@ -223,7 +223,8 @@ def overlap_report(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
 
 def clean_of_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that share a window with the benchmark."""
-    return find_overlap(docs, items, window).where(F.size("overlap.hits") == 0).select(*docs.columns)
+    column = free_name(docs, "overlap")
+    return find_overlap(docs, items, window, column).where(F.size(f"{column}.hits") == 0).select(*docs.columns)
 
 
 def overlap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,21 @@ def test_languages_are_learned_and_mixed_texts_split(spark):
     assert {r.language.lang for r in untrained.collect()} == {"und"}
 
 
+def test_signs_are_no_letters(spark):
+    model = languages.train_languages(documents(spark, ["some plain words here"]))
+    asked = documents(spark, ["½ ²", "x² plain words", "３ ½"])
+    assert [r.language.lang for r in languages.label_languages(asked, model).orderBy("doc_id").collect()] == ["und", "en", "und"]
+
+
+def test_pipeline_keeps_texts_and_own_columns(spark, odd_dir):
+    texts = ["some plain words that nobody copied", "...", None, "другие слова"]
+    docs = documents(spark, texts, None).withColumnRenamed("source", "Language").withColumn("overlap", languages.F.lit("own"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd_dir)
+    kept = corpus_pipeline.drop_benchmark_passages(spark, kept, odd_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.Language, r.overlap) for r in kept.collect()) == [(0, "made-up", "own"), (3, "made-up", "own")]
+
+
 def test_held_out_accuracy(spark, sf001):
     labelled = languages.label_documents_job(spark, sf001).where("held_out").join(
         read_table(spark, sf001, "documents", ["doc_id", "lang"]), "doc_id").collect()
