@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import materialize
+from tallyflow.llm.arrays import free_name, materialize
 from tallyflow.llm.languages import label_languages, train_languages
 from tallyflow.llm.nearcopies import without_near_copies
 from tallyflow.llm.overlap import clean_of_overlap
@@ -24,9 +24,14 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those hardly written in any known language."""
-    labelled = label_languages(docs, train_languages(docs))
-    return labelled.where(F.col("language.score") >= LEAST_SCORE).select(*docs.columns)
+    """Drop documents without letters, and those hardly written in any known language.
+
+    If no document says its language, none is known, and all with letters stay.
+    """
+    model, column = train_languages(docs), free_name(docs, "language")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return label_languages(docs, model, column=column).where(F.col(f"{column}.score") >= LEAST_SCORE).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
