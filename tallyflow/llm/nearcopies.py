@@ -9,7 +9,8 @@ columns. The few pairs left are counted on whole sets.
 
 A column that thousands of near copies share would give millions of pairs. So each row is
 first multiplied with one hub, a row whose columns are the most widely shared. That joins
-large groups with one pair per copy; later only rows that are not yet connected are paired.
+large groups with one pair per copy. Later only rows that are not yet connected are paired,
+where a shared column comes early enough in both, and each such pair is multiplied once.
 """
 
 from __future__ import annotations
@@ -154,6 +155,11 @@ def enough(common: Column, sizes: Column, t: Fraction) -> Column:
     return common * (t.numerator + t.denominator) >= sizes * t.numerator
 
 
+def beyond(m: str, n: str, t: Fraction) -> Column:
+    """How much two sets can share at most outside their rarest columns: what the larger one has there."""
+    return F.ceil(F.greatest(m, n) * t.numerator / t.denominator) - 1
+
+
 def overlaps(met: DataFrame, t: Fraction) -> DataFrame:
     """Add up the product of two rows over their shared columns; (a, b, common) where enough can follow.
 
@@ -162,13 +168,19 @@ def overlaps(met: DataFrame, t: Fraction) -> DataFrame:
     """
     added = met.groupBy(F.col("x.row").alias("a"), F.col("y.row").alias("b"), F.col("x.n").alias("m"), F.col("y.n").alias("n")).agg(
         F.count(F.lit(1)).alias("common"), F.min("x.at").alias("before_a"), F.min("y.at").alias("before_b"))
-    # What the multiplied columns don't hold lies beyond them in the larger row at most, and
-    # nothing is shared before the first common column.
-    beyond = F.ceil(F.greatest("m", "n") * t.numerator / t.denominator) - 1
-    most = F.least(F.col("common") + beyond, F.col("m") - F.col("before_a"), F.col("n") - F.col("before_b"))
+    # Nothing is shared before the first common column.
+    most = F.least(F.col("common") + beyond("m", "n", t), F.col("m") - F.col("before_a"), F.col("n") - F.col("before_b"))
     return added.where(enough(most, F.col("m") + F.col("n"), t)).select("a", "b", "common")
 
 
+def multiplied(pairs: DataFrame, rows: DataFrame, t: Fraction) -> DataFrame:
+    """The (a, b) of ``pairs`` whose products over their rarest columns leave room for enough overlap."""
+    sides = [rows.select(F.col("set_id").alias(row), F.col("n_shingles").alias(size), F.col("rarest").alias(f"{row}_columns"))
+             for row, size in (("a", "m"), ("b", "n"))]
+    common = F.size(F.array_intersect("a_columns", "b_columns"))
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(enough(common + beyond("m", "n", t), F.col("m") + F.col("n"), t)).select("a", "b")
+
+
 def similar_sets(docs: DataFrame, table: DataFrame, n: int, t: Fraction) -> DataFrame:
     """(member, component) for the sets of ``table`` that links connect with another one."""
     rows = table.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "rarest")).alias("first"))
@@ -192,8 +204,9 @@ def similar_sets(docs: DataFrame, table: DataFrame, n: int, t: Fraction) -> Data
     room = placed.groupBy("x.row", "x.n").agg(F.count(F.lit(1)).alias("open")).select(F.col("row").alias("of"), (F.col("n") - closed).alias("room"))
     placed = materialize(placed.join(room, F.col("x.row") == F.col("of")).select("gram", "x", "component", "room"), "open-columns")
     met = (placed.toDF("gram", "x", "cx", "rx").join(placed.toDF("gram", "y", "cy", "ry"), "gram").where("x.row < y.row and cx != cy")
-           .where(enough(F.least("rx", "ry"), F.col("x.n") + F.col("y.n"), t)))
-    more = similar_pairs(overlaps(met.where(sizes_fit("x.n", "y.n", t)), t).select("a", "b"), docs, firsts, n, t)
+           .where(enough(F.least("rx", "ry", F.expr("x.n - x.at"), F.expr("y.n - y.at")), F.col("x.n") + F.col("y.n"), t)))
+    pairs = met.where(sizes_fit("x.n", "y.n", t)).select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
+    more = similar_pairs(multiplied(pairs, rows, t), docs, firsts, n, t)
     return connected_components(links.union(more))
 
 
