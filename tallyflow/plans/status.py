@@ -48,26 +48,50 @@ def expand_status_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_status_items(read_table(spark, data_dir, "service_status", ["status_id", "value"]))
 
 
-def line_delay_spells(status: DataFrame, word: str = "Delays") -> DataFrame:
+def _late_runs(records: DataFrame, parts: list[str]) -> DataFrame:
+    """Unbroken runs of late records (item, at, late, reports) within each part, in time order.
+
+    ``run`` is 0 for a part's opening run, with no other record before it. ``ended`` is
+    the next record's time. Each later run has a row even without late records, with
+    ``opened``, the time of the record on time that comes before it.
+    """
+    part = Window.partitionBy(*parts).orderBy("at")
+    marked = records.select("*", F.lead("at").over(part).alias("next"),
+                            F.sum(F.when(F.col("late"), 0).otherwise(1)).over(part).alias("run"))
+    late_at = F.when(F.col("late"), F.col("at"))
+    return marked.groupBy(*parts, "run").agg(
+        F.min(F.when(~F.col("late"), F.col("at"))).alias("opened"), F.min(late_at).alias("began"),
+        F.max_by("next", "at").alias("ended"), F.sum("reports").alias("reports"))
+
+
+def line_delay_spells(status: DataFrame, word: str = "Delays", block_days: int = 30) -> DataFrame:
     """Unbroken runs of delay reports per line: when each began and ended, and its reports.
 
     A record counts for every line it lists. Of several records of a line at one
     instant, the latest posted decides; records without an instant are left out. A
     spell ends with the line's next record, or not yet.
+
+    There are few lines with long histories, so each history is cut into blocks of
+    ``block_days``. Spells inside a block are settled there. Only what touches a border
+    goes on, at most three rows a block: the opening run, the first record on time and
+    the closing run.
     """
     halves = F.split(F.col("value"), SEPARATOR, -1)
     listed = (status.where((F.size(halves) == 2) & F.col("posted_at").isNotNull())
               .select("status_id", "posted_at", F.get(halves, 1).contains(word).alias("late"),
                       F.explode(F.split(F.get(halves, 0), ",", -1)).alias("piece"))
               .withColumn("item", strip_space("piece")).where("item != ''"))
-    records = listed.groupBy("item", "posted_at").agg(F.max_by("late", "status_id").alias("late"))
-    line = Window.partitionBy("item").orderBy("posted_at")
-    marked = records.select("item", "posted_at", "late", F.lead("posted_at").over(line).alias("next"),
-                            F.sum(F.when(F.col("late"), 0).otherwise(1)).over(line).alias("spell"))
-    return (marked.where("late").groupBy("item", "spell")
-            .agg(F.min("posted_at").alias("began"), F.max(F.struct("posted_at", "next")).alias("last"),
-                 F.count(F.lit(1)).alias("reports"))
-            .select("item", "began", F.col("last.next").alias("ended"), "reports"))
+    block = F.floor(F.unix_seconds("posted_at") / (block_days * 86_400)).alias("block")
+    records = (listed.groupBy("item", F.col("posted_at").alias("at"), block).agg(F.max_by("late", "status_id").alias("late"))
+               .withColumn("reports", F.when(F.col("late"), 1).otherwise(0)))
+    runs = _late_runs(records, ["item", "block"])
+    inside = (F.col("run") > 0) & F.col("ended").isNotNull()
+    on_time = F.when(F.col("run") == 1, F.struct(F.col("opened").alias("at"), F.lit(False).alias("late"), F.lit(0).cast("long").alias("reports")))
+    late = F.when(~inside & F.col("began").isNotNull(), F.struct(F.col("began").alias("at"), F.lit(True).alias("late"), "reports"))
+    borders = runs.select("item", F.explode(F.array_compact(F.array(on_time, late))).alias("piece")).select("item", "piece.*")
+    spells = ["item", "began", "ended", "reports"]
+    return (runs.where(inside & F.col("began").isNotNull()).select(*spells)
+            .unionByName(_late_runs(borders, ["item"]).where("began IS NOT NULL").select(*spells)))
 
 
 def line_delay_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:

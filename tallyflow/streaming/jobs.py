@@ -12,6 +12,7 @@ None of the jobs drops late rows. Their state grows with the number of keys, not
 * Trips by hour: a count per hour of day.
 * First trip per day: the first trip of each calendar day.
 * Peak active bikes and peak concurrent trips: one segment per hour (``streaming.peaks``).
+* Overdue bikes: the rentals and dockings of each bike and hour (``streaming.overdue``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.times import utc_date, utc_hour
 from tallyflow.operators.sequences import interval_deltas
 from tallyflow.plans.trips import FIRST_TRIP_ORDER, TRIP_COLUMNS, dock_delta
+from tallyflow.streaming.overdue import overdue_rentals, run_overdue
 from tallyflow.streaming.peaks import current_peak, run_peaks
 from tallyflow.streaming.runner import read_state, run_available, stream_checkpoint, table_stream
 
@@ -61,6 +63,12 @@ def peak_concurrent_trips_stream(trips: DataFrame, checkpoint_dir: str) -> DataF
     return current_peak(trips.sparkSession, checkpoint_dir)
 
 
+def overdue_bikes_stream(events: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """Bikes not docked within an hour of being taken out, from dock events in any order."""
+    run_overdue(events, checkpoint_dir)
+    return overdue_rentals(events.sparkSession, checkpoint_dir)
+
+
 def sales_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = table_stream(spark, data_dir, "purchases", ["product_id", "customer_id", "item_cost"])
     return sales_summary_stream(stream, stream_checkpoint(spark, "sales_summary"))
@@ -82,3 +90,8 @@ def peak_active_bikes_stream_job(spark: SparkSession, data_dir: str) -> DataFram
 def peak_concurrent_trips_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = table_stream(spark, data_dir, "trips", ["starttime", "stoptime"])
     return peak_concurrent_trips_stream(stream, stream_checkpoint(spark, "peak_concurrent_trips"))
+
+
+def overdue_bikes_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = table_stream(spark, data_dir, "dock_events", ["bikeid", "station_id", "event", "time"])
+    return overdue_bikes_stream(stream, stream_checkpoint(spark, "overdue_bikes"))

@@ -3,12 +3,14 @@
 All people, schools, streets, stations and complaints are made up for the tests.
 """
 
+import os
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tallyflow.plans import books, complaints, mail, sales, schools, segments, stations, status, tickets, trips
+from tallyflow.sources.tables import read_table
 
 
 def rows_of(df):
@@ -194,6 +196,15 @@ def test_dock_log_trips(spark):
 
 # ---- status feed ------------------------------------------------------------
 
+@pytest.mark.parametrize("table_dir", ["sf0.01", "odd"])
+def test_delay_spells_are_the_same_for_any_block_size(spark, table_dir):
+    feed = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], table_dir), "service_status")
+    whole = rows_of(status.line_delay_spells(feed, block_days=100_000))
+    assert whole
+    for days in (1, 2, 7):
+        assert rows_of(status.line_delay_spells(feed, block_days=days)) == whole
+
+
 def test_delay_spells_and_counts(spark):
     posts = [(1, at(0), "4, 5,4 : Delays"), (2, at(5), "4 : Big Delays "), (3, at(7), "4 : delays"), (4, at(7), "5 : Good Service"), (5, at(9), "4 : Delays"),
              (6, at(9), "4 : Good Service"), (7, at(11), "4 : Delays"), (8, at(12), "4 Delays"), (9, at(13), "4 : Delays : Delays"), (10, at(14), None)]

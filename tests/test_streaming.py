@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyflow.plans import sales, trips
-from tallyflow.streaming import jobs, peaks
+from tallyflow.streaming import jobs, overdue, peaks
 from tallyflow.streaming.runner import folder_stream, read_state
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck_frame
 
 
 def _split_into(folder, table_path, parts, start, stop, shuffle=False):
@@ -77,3 +77,32 @@ def test_a_late_change_updates_one_segment(spark, tmp_path):
     assert arrive(first) == ({(1, 2), (1, 1)}, 2)
     assert arrive([(hour + timedelta(minutes=1), 3), (hour + timedelta(minutes=1), -1)]) == ({(3, 4), (1, 1)}, 4)
     assert arrive([(hour - timedelta(days=400), -9)]) == ({(-9, -9), (3, 4), (1, 1)}, 0)
+
+
+@pytest.mark.parametrize("shuffle", [False, True])
+def test_overdue_bikes_stream_keeps_late_rows(spark, tmp_path, duck_sf001, shuffle):
+    final = _run_twice(spark, tmp_path, "dock_events", jobs.overdue_bikes_stream, ["bikeid", "station_id", "event", "time"], parts=4, shuffle=shuffle)
+    assert_same_rows(final, duck_frame(duck_sf001, overdue.OVERDUE_BIKES_SQL))
+
+
+def test_overdue_bikes_are_reported_once_and_taken_back(spark, tmp_path):
+    schema = StructType.fromDDL("bikeid long, station_id long, event string, time timestamp")
+    source, checkpoint = str(tmp_path / "in"), str(tmp_path / "checkpoint")
+    noon = datetime(2019, 6, 1, 12)
+
+    def arrive(*rows):
+        """What is reported after these (bike, station, event, minutes after noon) have arrived."""
+        told = []
+        events = [(bike, station, event, noon + timedelta(minutes=minute)) for bike, station, event, minute in rows]
+        spark.createDataFrame(events, schema).coalesce(1).write.mode("append").parquet(source)
+        overdue.run_overdue(folder_stream(spark, source, schema), checkpoint, lambda new, _: told.extend(map(tuple, new.collect())))
+        now = {(r.bikeid, (r.undocked_at - noon).seconds // 60) for r in overdue.overdue_rentals(spark, checkpoint).collect()}
+        return sorted((bike, (out - noon).seconds // 60, late) for bike, out, _, late in told), now
+
+    # Bike 1 is back after exactly an hour, bike 2 docked at the instant it was taken out, bike 3 has time left.
+    assert arrive((1, 7, "undock", 0), (1, 8, "dock", 60), (2, 7, "undock", 5), (2, 7, "dock", 5), (2, 7, "undock", 5),
+                  (3, 7, "undock", 20), (9, 7, "repair", 80)) == ([(2, 5, True)], {(2, 5)})
+    assert arrive((9, 7, "repair", 81)) == ([(3, 20, True)], {(2, 5), (3, 20)})
+    # Days later: a docking of bike 2 that took long to arrive, and a rental of bike 4 from before.
+    assert arrive((9, 7, "repair", 9000)) == ([], {(2, 5), (3, 20)})
+    assert arrive((2, 8, "dock", 65), (4, 7, "undock", 1)) == ([(2, 5, False), (4, 1, True)], {(3, 20), (4, 1)})
