@@ -76,10 +76,12 @@ def fit_lists(vectors: DataFrame, seed: int = 7) -> ListIndex:
     n, norm2 = vectors.agg(F.count(F.lit(1)), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_VECTORS).toArrow()
     values, random = matrix(sample["vector"].combine_chunks()), np.random.default_rng(seed)
+    ids, firsts = np.unique(np.asarray(sample["vec_id"]), return_index=True)
     rotation = np.linalg.qr(random.normal(size=(values.shape[1] + 1,) * 2))[0]
     few = min(SEED_VECTORS, max(2 * NEIGHBOURS + 24, n // 16))
+    seeds = np.argsort(firsts)[:few]
     index = ListIndex(np.zeros((1, len(rotation)), np.float32), rotation, float(np.sqrt(norm2)), np.zeros(1),
-                      np.asarray(sample["vec_id"])[:few], values[:few])
+                      ids[seeds], values[firsts[seeds]])
     points = index.points(values)
     count = max(1, min(int(np.sqrt(n)), len(points) // 8))
     centroids = points[random.permutation(len(points))[:count]]
@@ -115,8 +117,12 @@ def scan_list(points: np.ndarray, queries: np.ndarray, limits: np.ndarray) -> tu
 
 
 def best_rows(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """Positions of each query's k best rows: largest score, then smallest id."""
-    order = np.lexsort((vec, -score, query))
+    """Positions of each query's k best ids: largest score, then smallest id. An id counts once."""
+    order = np.lexsort((-score, vec, query))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(query[order]) != 0) | (np.diff(vec[order]) != 0)
+    order = order[new]
+    order = order[np.lexsort((vec[order], -score[order], query[order]))]
     ordered = query[order]
     first = np.searchsorted(ordered, ordered)
     return order[np.arange(len(order)) - first < k]
@@ -128,6 +134,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     Rows: query_id, rank from 1, vec_id, score (the inner product in double
     precision). Ties go to the smaller id. A vector is no neighbour of its own id.
     With k or fewer other vectors, all are returned; an empty table gives no rows.
+    An id that occurs more than once takes one place, with the best score of its vectors.
     Queries are answered in blocks of bounded size, each by one pass over the index.
     """
     spark, none = vectors.sparkSession, "query_id long, vec_id long, score double"
@@ -153,11 +160,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "vector").toArrow()
         if len(part):
             asked = spark.sparkContext.broadcast((np.asarray(part["vec_id"]), matrix(part["vector"].combine_chunks())))
-            found = found.union(stored.mapInArrow(_answer(shared, asked, sizes, k), none))
-            found = found.union(spark.range(0, len(part), 512).mapInArrow(_seed_answers(shared, asked, k), none))
+            answers = stored.mapInArrow(_answer(shared, asked, sizes, k), none)
+            answers = answers.union(spark.range(0, len(part), 512).mapInArrow(_seed_answers(shared, asked, k), none))
+            found = found.union(materialize(answers, "answers"))
+            asked.destroy()
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(ranked))
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
@@ -194,7 +203,7 @@ def _answer(shared, asked, sizes: np.ndarray, k: int):
             best = _against_seeds(index, ids[rows], vectors[rows], k)[1]
             if best.shape[1] == k:
                 limits[rows] = np.minimum(4, 2 - 2 * best[:, -1] / norms[rows])
-            near = (((queries[rows, None] - index.centroids) ** 2).sum(axis=2)).argsort(axis=1)
+            near = ((index.centroids ** 2).sum(axis=1) - 2 * queries[rows] @ index.centroids.T).argsort(axis=1)
             before = np.cumsum(sizes[near], axis=1) - sizes[near]
             np.put_along_axis(probes[rows], near, before < max(PROBED_SHARE * sizes.sum(), k + 1), axis=1)
 

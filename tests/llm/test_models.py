@@ -122,6 +122,20 @@ def test_nearest_vectors(spark):
     assert len(found) == 60 and hits >= 0.9 * 60 * 20
 
 
+def test_repeated_ids_take_one_place(spark):
+    values = np.random.default_rng(5).normal(size=(400, 8)).round(2)
+    near = (values[0] * 3).tolist()
+    rows = [(i, v) for i, v in enumerate(values.tolist())] + [(7, near)] * 41 + [(0, values[0].tolist())] * 3
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = nearest.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    scores = values @ values[0]
+    scores[7] = values[0] @ near
+    best = [i for i in np.lexsort((np.arange(400), -scores)).tolist() if i != 0][:20]
+    got = [r.vec_id for r in found]
+    assert [r["rank"] for r in found] == list(range(1, 21)) and got[0] == 7
+    assert len(set(got)) == 20 and len(set(got) & set(best)) >= 18
+
+
 def test_few_vectors_return_all_others(spark):
     table = spark.createDataFrame([(i, [1.0 + i, 2.0]) for i in range(5)], "vec_id long, vector array<double>")
     rows = nearest.nearest_neighbours(table, table).collect()
