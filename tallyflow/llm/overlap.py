@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,28 +34,26 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-class Suffixes:
-    """A sorted array of the suffixes of numbered words, compared by ``width`` words.
+def pack_words(words: np.ndarray, at: np.ndarray, width: int, bits: int) -> list[np.ndarray]:
+    """The ``width`` word numbers from each place on, packed into as few integers as hold them."""
+    each = 63 // bits
+    keys = []
+    for first in range(0, width, each):
+        key = np.zeros(len(at), np.int64)
+        for i in range(first, min(first + each, width)):
+            key = key << bits | words[at + i]
+        keys.append(key)
+    return keys
 
-    Words are packed into as few integers as hold them; number 0 never matches.
-    """
+
+class Suffixes:
+    """A sorted array of the suffixes of numbered words, compared by ``width`` words; 0 never matches."""
 
     def __init__(self, words: np.ndarray, at: np.ndarray, width: int, bits: int) -> None:
-        self.width, self.bits = width, bits
-        keys = self.pack(words, at)
+        keys = pack_words(words, at, width, bits)
         order = np.lexsort(keys[::-1])
         self.at, self.keys = at[order], [key[order] for key in keys]
 
-    def pack(self, words: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-        each = 63 // self.bits
-        keys = []
-        for first in range(0, self.width, each):
-            key = np.zeros(len(at), np.int64)
-            for i in range(first, min(first + each, self.width)):
-                key = key << self.bits | words[at + i]
-            keys.append(key)
-        return keys
-
     def search(self, wanted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The range of suffixes that open with each wanted key, by binary search."""
         ends = []
@@ -73,10 +72,27 @@ class Suffixes:
         return ends[0], ends[1]
 
 
+class Lists:
+    """For each of ``count`` keys, the values that go with it, in one array."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, count: int) -> None:
+        order = np.argsort(keys, kind="stable")
+        self.values = values[order]
+        self.starts = np.searchsorted(keys[order], np.arange(count + 1))
+
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(position in ``keys``, value) for every value of every key."""
+        counts = self.starts[keys + 1] - self.starts[keys]
+        rows = np.repeat(np.arange(len(keys)), counts)
+        return rows, self.values[np.arange(len(rows)) + np.repeat(self.starts[keys] - starts_of(counts), counts)]
+
+
 class Benchmark:
     """The words of benchmark items, numbered from 1, and the windows that count as a match.
 
     Items are numbered in the order of their ids; each one without an id has a number of its own.
+    Equal windows are looked up once. Of items with equal texts, the first stands for all when
+    the longest match is sought.
     """
 
     def __init__(self, items: list[tuple[int | None, str | None]], window: int) -> None:
@@ -93,16 +109,33 @@ class Benchmark:
         self.words = np.array(codes, np.int64)
         self.bits = max(1, (len(self.number) + 1).bit_length())
         lengths = np.array([len(words) for _, words in texts], np.int64)
-        width = np.minimum(lengths, window)
-        counts = lengths - width + 1
-        first = np.repeat(starts_of(lengths), counts)
+        widths = np.minimum(lengths, window)
+        counts = lengths - widths + 1
         self.place = np.arange(counts.sum()) - np.repeat(starts_of(counts), counts)
-        self.at = first + self.place
-        self.width = np.repeat(width, counts)
-        self.item = np.repeat(np.array([item for item, _ in texts], np.int64), counts)
+        at, width = np.repeat(starts_of(lengths), counts) + self.place, np.repeat(widths, counts)
+        self.text = np.repeat(np.arange(len(texts)), counts)
+        self.item = np.array([item for item, _ in texts], np.int64)
+
+        number, self.windows, distinct = np.zeros(len(at), np.int64), {}, 0
+        for size in np.unique(width).tolist():
+            own = np.flatnonzero(width == size)
+            keys = pack_words(self.words, at[own], size, self.bits)
+            order = np.lexsort(keys[::-1])
+            new = np.ones(len(own), bool)
+            new[1:] = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+            number[own[order]] = distinct + np.cumsum(new) - 1
+            self.windows[size] = distinct, at[own[order[new]]]
+            distinct += int(new.sum())
+        pairs = np.unique(number * len(self.ids) + self.item[self.text]) if len(at) else number
+        self.items = Lists(pairs // max(len(self.ids), 1), pairs % max(len(self.ids), 1), distinct)
+        first: dict[tuple, int] = {}
+        for text in np.argsort(self.item, kind="stable").tolist():
+            first.setdefault(tuple(texts[text][1]), text)
+        stands = np.flatnonzero(np.isin(self.text, list(first.values())))
+        self.places = Lists(number[stands], stands, distinct)
 
     def matches(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """(window, place of the match in ``words``, width) for all windows of a shard.
+        """(distinct window, place of the match in ``words``, width) for all windows of a shard.
 
         ``ends`` has, for each word, where its document ends.
         """
@@ -110,13 +143,12 @@ class Benchmark:
         stop = np.where(words == 0, places, len(words))
         stop = np.minimum.accumulate(stop[::-1])[::-1] if len(words) else stop
         run = np.minimum(stop, ends) - places
-        for width in np.unique(self.width):
-            windows = np.flatnonzero(self.width == width)
-            suffixes = Suffixes(words, np.flatnonzero(run >= width), int(width), self.bits)
-            low, high = suffixes.search(suffixes.pack(self.words, self.at[windows]))
+        for width, (number, at) in self.windows.items():
+            suffixes = Suffixes(words, np.flatnonzero(run >= width), width, self.bits)
+            low, high = suffixes.search(pack_words(self.words, at, width, self.bits))
             counts = high - low
             offset = np.arange(counts.sum()) - np.repeat(starts_of(counts), counts)
-            yield np.repeat(windows, counts), suffixes.at[np.repeat(low, counts) + offset], int(width)
+            yield np.repeat(number + np.arange(len(at)), counts), suffixes.at[np.repeat(low, counts) + offset], width
 
     def scan(self, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, list[int], tuple[int, int, int]]]:
         """For each text: word count, places of hit words, items, longest match (words, item, place)."""
@@ -125,27 +157,46 @@ class Benchmark:
         words, starts = np.concatenate(codes), starts_of(lengths)
         doc = np.repeat(np.arange(len(codes)), lengths)
         hit = np.zeros(len(words) + 1, np.int64)
-        found = []
+        found = [(words[:0], words[:0], words[:0])]
         for window, at, width in self.matches(words, (starts + lengths)[doc]):
             np.add.at(hit, at, 1)
             np.add.at(hit, at + width, -1)
-            found.append((doc[at], self.item[window], at - self.place[window], at, np.full(len(at), width)))
+            found.append((window, at, np.full(len(at), width)))
         hits = np.flatnonzero(np.cumsum(hit[:-1]))
         per_doc = np.split(hits, np.searchsorted(hits, starts[1:]))
-        doc_, item, shift, at, width = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [hits[:0]] * 5
-        order = np.lexsort((at, shift, item, doc_))
-        doc_, item, shift, at, width = (x[order] for x in (doc_, item, shift, at, width))
+        window, at, width = (np.concatenate(x) for x in zip(*found, strict=True))
+        items = self._items_of(doc[at], window, len(codes))
+        longest = self._longest(doc, window, at, width, len(codes))
+        for i, (item, at) in enumerate(longest[:, 1:].tolist()):
+            size = int(longest[i, 0])
+            yield int(lengths[i]), per_doc[i] - starts[i], items[i], (size, self.ids[item] if size else None, int(at - starts[i]) if size else 0)
+
+    def _items_of(self, doc: np.ndarray, window: np.ndarray, n: int) -> list[list[int]]:
+        """The sorted ids of the items that each of ``n`` documents shares a window with."""
+        distinct = len(self.items.starts)
+        pairs = np.unique(doc * distinct + window)
+        row, item = self.items.of(pairs % distinct)
+        listed = np.unique((pairs // distinct)[row] * max(len(self.ids), 1) + item)
+        doc, item = np.divmod(listed, max(len(self.ids), 1))
+        bounds = np.searchsorted(doc, np.arange(n + 1))
+        return [[self.ids[x] for x in item[a:b].tolist() if self.ids[x] is not None] for a, b in pairwise(bounds)]
+
+    def _longest(self, doc: np.ndarray, window: np.ndarray, at: np.ndarray, width: np.ndarray, n: int) -> np.ndarray:
+        """Per document, the longest match (words, item, place): the first item's, then the first place's."""
+        row, stands = self.places.of(window)
+        at, width, text = at[row], width[row], self.text[stands]
+        shift = at - self.place[stands]
+        order = np.lexsort((at, shift, text, doc[at]))
+        at, width, text, shift = (x[order] for x in (at, width, text, shift))
         new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) != 1) | (np.diff(shift) != 0) | (np.diff(item) != 0) | (np.diff(doc_) != 0)
+        new[1:] = (np.diff(at) != 1) | (np.diff(shift) != 0) | (np.diff(text) != 0) | (np.diff(doc[at]) != 0)
         first = np.flatnonzero(new)
-        size = np.diff(first, append=len(at)) - 1 + width[first]
-        bounds = np.searchsorted(doc_[first], np.arange(len(codes) + 1))
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            rows = first[a:b]
-            best = max(((int(n), -int(item[r]), -int(at[r] - starts[i])) for n, r in zip(size[a:b], rows, strict=True)),
-                       default=(0, 0, 0))
-            known = sorted({self.ids[x] for x in item[rows].tolist()} - {None})
-            yield int(lengths[i]), per_doc[i] - starts[i], known, (best[0], self.ids[-best[1]] if best[0] else None, -best[2])
+        size, item, at = np.diff(first, append=len(at)) - 1 + width[first], self.item[text[first]], at[first]
+        order = np.lexsort((at, item, -size, doc[at]))
+        docs, best = np.unique(doc[at][order], return_index=True)
+        longest = np.zeros((n, 3), np.int64)
+        longest[docs] = np.column_stack([size, item, at])[order[best]]
+        return longest
 
 
 def benchmark_blocks(items: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> Iterator[Benchmark]:
