@@ -128,7 +128,8 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY,
 
     held = pieces.groupBy("share", "part").agg(F.count(F.lit(1)).alias("held"))
     earlier = Window.partitionBy("share").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = held.select("share", "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+    # One row per class and task. It is written first, so Spark knows its size when it picks the join.
+    before = materialize(held.select("share", "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before")), "before")
     classes = sorted((row.share, row.n) for row in held.groupBy("share").agg(F.sum("held").alias("n")).collect())
 
     firsts, sequences = [], 0
@@ -136,7 +137,7 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY,
         firsts.append((share, n // share, sequences))
         sequences += n // share
     table = spark.createDataFrame(firsts, "share long, full long, first long")
-    numbered = (pieces.join(F.broadcast(before), ["share", "part"]).join(F.broadcast(table), "share")
+    numbered = (pieces.join(before, ["share", "part"]).join(F.broadcast(table), "share")
                 .withColumn("number", F.col("before") + F.col("rank"))
                 .withColumn("bin", F.floor(F.col("number") / F.col("share"))))
 
