@@ -12,7 +12,7 @@ None of the jobs drops late rows. Their state grows with the number of keys, not
 * Trips by hour: a count per hour of day.
 * First trip per day: the first trip of each calendar day.
 * Peak active bikes and peak concurrent trips: one segment per hour (``streaming.peaks``).
-* Overdue bikes: the rentals and dockings of each bike and hour (``streaming.overdue``).
+* Overdue bikes: the open rentals and dockings of a group of bikes over a day (``streaming.overdue``).
 """
 
 from __future__ import annotations

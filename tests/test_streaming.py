@@ -106,3 +106,15 @@ def test_overdue_bikes_are_reported_once_and_taken_back(spark, tmp_path):
     # Days later: a docking of bike 2 that took long to arrive, and a rental of bike 4 from before.
     assert arrive((9, 7, "repair", 9000)) == ([], {(2, 5), (3, 20)})
     assert arrive((2, 8, "dock", 65), (4, 7, "undock", 1)) == ([(2, 5, False), (4, 1, True)], {(3, 20), (4, 1)})
+
+
+def test_overdue_state_keeps_many_bikes_in_few_rows(spark, tmp_path):
+    source, checkpoint = str(tmp_path / "in"), str(tmp_path / "checkpoint")
+    # 2,000 bikes go out at 23:30. Those below 1,000 are back after exactly an hour, the next day; the others a minute later.
+    bikes = spark.range(2000).selectExpr("id AS bikeid", "id % 7 AS station_id")
+    out = bikes.selectExpr("*", "'undock' AS event", "timestamp '2019-06-01 23:30:00' AS time")
+    back = bikes.selectExpr("*", "'dock' AS event", "timestamp '2019-06-02 00:30:00' + if(bikeid < 1000, 0, 1) * interval 1 minute AS time")
+    out.union(back).write.parquet(source)
+    overdue.run_overdue(folder_stream(spark, source, out.schema), checkpoint)
+    assert {r.bikeid for r in overdue.overdue_rentals(spark, checkpoint).collect()} == set(range(1000, 2000))
+    assert read_state(spark, checkpoint, overdue.RENTALS).count() <= 2 * overdue.BIKE_GROUPS
