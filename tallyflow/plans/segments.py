@@ -211,15 +211,20 @@ def street_name_repairs(violations: DataFrame, centerline: DataFrame, years: Seq
 
     Rows: street, borocode, tickets, suggestion and its edit distance (ties: the smallest
     name); both are NULL if the borough has no known street. Names are compared once each,
-    however many tickets they have.
+    however many tickets they have. A name meets each part of the known streets as one list
+    and keeps the best of it, so that pairs of names never become rows.
     """
     street = ["street", "borocode"]
     known = centerline_sides(centerline).select(*street).distinct()
     unknown = violations_clean(violations, years).groupBy(*street).agg(F.count(F.lit(1)).alias("tickets")).join(known, street, "left_anti")
-    dealt = known.select("borocode", F.col("street").alias("suggestion"), F.pmod(F.xxhash64("street"), F.lit(STREET_PARTS)).cast("int").alias("part"))
-    asked = unknown.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(STREET_PARTS - 1))))
-    near = (asked.join(dealt, ["borocode", "part"]).groupBy(*street)
-            .agg(F.min(F.struct(F.levenshtein("street", "suggestion").alias("distance"), "suggestion")).alias("best")))
+    part = ["borocode", "part"]
+    dealt = (known.select("*", F.pmod(F.xxhash64("street"), F.lit(STREET_PARTS)).cast("int").alias("part"))
+             .repartition(STREET_PARTS, *part).groupBy(*part).agg(F.collect_list("street").alias("names")))
+    asked = (unknown.select(*street, F.explode(F.sequence(F.lit(0), F.lit(STREET_PARTS - 1))).alias("part"))
+             .repartition(STREET_PARTS, *part))
+    nearest = F.array_min(F.transform("names", lambda name: F.struct(
+        F.levenshtein("street", name).alias("distance"), name.alias("suggestion"))))
+    near = asked.join(dealt, part).select(*street, nearest.alias("best")).groupBy(*street).agg(F.min("best").alias("best"))
     return unknown.join(near, street, "left").select(*street, "tickets", "best.suggestion", "best.distance")
 
 
