@@ -1,16 +1,18 @@
 """How many different customers a product reached in any span of months, from stored monthly sets.
 
 Distinct counts of months can't be added up, but sets of customers can be united. So each
-product and month keeps its customers as bitmaps. A bitmap covers a block of 32,768 ids, and
-blocks without a customer have none. A new month is appended to the stored table; answering
-a span reads bitmaps only, never old purchases.
+product and month keeps the set of its customers, one row per member: a set takes as much
+room as it has members, however far apart their ids lie. A new month is appended to the stored
+table; answering a span reads these sets only, never old purchases.
+
+A customer of several months of a span counts in the first of them. That is a month whose
+last one before, if any, lies before the span. So it is enough to count the customers of each
+month by the month in which they bought last; every span adds up some of these few counts.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.session import scratch_path
@@ -19,7 +21,6 @@ from tallyflow.sources.tables import read_table
 
 FIRST_MONTH = "2017-01-01"
 MONTHS = 24
-BITMAP_BYTES = 4096
 
 
 def month_number(date, first_month: str = FIRST_MONTH):
@@ -29,56 +30,42 @@ def month_number(date, first_month: str = FIRST_MONTH):
 
 
 def customer_sets(purchases: DataFrame) -> DataFrame:
-    """(product_id, block, customers, month): the customers of each product and month as bitmaps.
+    """(product_id, customer_id, month): the distinct customers of each product and month.
 
     ``month`` is the month's first day. Purchases without a real date like 2018/02/28 are left out.
     """
     date = F.when(F.col("purchase_date").rlike(r"^\d{4}/\d{2}/\d{2}\z"), F.try_to_date("purchase_date", "yyyy/MM/dd"))
-    dated = purchases.select("product_id", F.trunc(date, "month").alias("month"), F.bitmap_bucket_number("customer_id").alias("block"),
-                             F.bitmap_bit_position("customer_id").alias("bit")).where("month IS NOT NULL AND bit IS NOT NULL")
-    return dated.groupBy("product_id", "month", "block").agg(F.bitmap_construct_agg("bit").alias("customers")).select(
-        "product_id", "block", "customers", "month")
+    return (purchases.select("product_id", "customer_id", F.trunc(date, "month").alias("month"))
+            .where("month IS NOT NULL AND customer_id IS NOT NULL").distinct())
 
 
 def add_months(purchases: DataFrame, path: str) -> int:
-    """Add the months of new purchases to the stored sets; return the number of bitmaps written.
+    """Add the months of new purchases to the stored sets; return the number of members written.
 
     Purchases of a month may arrive in parts, and repeated ones change nothing.
     """
     return write_table(customer_sets(purchases), path, mode="append", partition_by=["month"])["rows"]
 
 
-def _span_counts(months: int):
-    """Count, for every span of months, the customers in the union of a block's bitmaps."""
-    def count(batches):
-        for batch in batches:
-            totals = []
-            for sets in batch["sets"].to_pylist():
-                held = np.zeros((months, BITMAP_BYTES), np.uint8)
-                for one in sets:
-                    held[one["month"]] |= np.frombuffer(one["customers"], np.uint8)
-                held = held[:, held.any(axis=0)]
-                spans = np.zeros((months, months), np.int64)  # by first and last month
-                for first in range(months):
-                    spans[first, first:] = np.bitwise_count(np.bitwise_or.accumulate(held[first:], axis=0)).sum(axis=1, dtype=np.int64)
-                totals.append(spans.reshape(-1))
-            yield pa.record_batch([batch["product_id"], pa.array(totals, pa.list_(pa.int64()))], ["product_id", "customers"])
-    return count
-
-
 def product_reach(sets: DataFrame, first_month: str = FIRST_MONTH, months: int = MONTHS) -> DataFrame:
     """Distinct customers per product for every span among ``months`` months, from stored ``sets``.
 
     Rows: product_id, from_month, to_month (first days) and customers, where that isn't zero.
     """
-    number = month_number(F.col("month"), first_month)
-    within = sets.select("product_id", "block", number.alias("month"), "customers").where(F.col("month").between(0, months - 1))
-    blocks = within.groupBy("product_id", "block").agg(F.collect_list(F.struct("month", "customers")).alias("sets"))
-    counted = blocks.select("product_id", "sets").mapInArrow(_span_counts(months), "product_id string, customers array<long>")
-    totals = (counted.select("product_id", F.posexplode("customers").alias("span", "n")).where("n > 0")
-              .groupBy("product_id", "span").agg(F.sum("n").alias("customers")))
-    first, last = (F.add_months(F.to_date(F.lit(first_month)), number.cast("int")) for number in (F.floor(F.col("span") / months), F.col("span") % months))
-    return totals.select("product_id", first.alias("from_month"), last.alias("to_month"), "customers")
+    def month_of(number: str):
+        return F.add_months(F.to_date(F.lit(first_month)), F.col(number))
+
+    number = month_number(F.col("month"), first_month).cast("int")
+    within = sets.select("product_id", "customer_id", number.alias("month")).where(F.col("month").between(0, months - 1))
+    before = F.lag("month", 1, -1).over(Window.partitionBy("product_id", "customer_id").orderBy("month"))
+    # A member that was stored twice has its own month before it, and so opens no span.
+    bought = within.withColumn("before", before).where("before < month")
+    counts = bought.groupBy("product_id", "before", "month").agg(F.count(F.lit(1)).alias("n"))
+    opened = (counts.select("product_id", F.explode(F.sequence(F.col("before") + 1, "month")).alias("first"), "month", "n")
+              .groupBy("product_id", "first", "month").agg(F.sum("n").alias("n")))
+    totals = (opened.select("product_id", "first", F.explode(F.sequence("month", F.lit(months - 1))).alias("last"), "n")
+              .groupBy("product_id", "first", "last").agg(F.sum("n").alias("customers")))
+    return totals.select("product_id", month_of("first").alias("from_month"), month_of("last").alias("to_month"), "customers")
 
 
 def product_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
